@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds one unique sub-folder; its parent is the shared folder.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        # Single-machine session: one process sees every file, so a fresh
+        # scratch folder is as shared as it needs to be.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return checkpoint_root(spark)
     raise RuntimeError(
         f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
 
