@@ -48,3 +48,38 @@ def season_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_cost_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.lowest_ratio(season_cost_report(spark, data_dir))
+
+
+# Reference SQL (DuckDB).
+
+SALARY_PER_HOME_RUN_SQL = """
+SELECT s.player_id, s.year_id, s.team_id, b.stint, s.salary, b.hr, s.salary / b.hr AS ratio
+FROM salaries s JOIN batting b
+  ON s.player_id = b.player_id AND s.year_id = b.year_id AND s.team_id = b.team_id
+WHERE s.salary <> 0 AND b.hr IS NOT NULL AND b.hr <> 0
+"""
+
+CHEAPEST_STINTS_WITH_NAMES_SQL = f"""
+WITH r AS ({SALARY_PER_HOME_RUN_SQL}),
+top AS (SELECT *, row_number() OVER (ORDER BY ratio, player_id, year_id, team_id, stint) AS rank
+        FROM r QUALIFY rank <= 5)
+SELECT rank::INTEGER AS rank, t.player_id, t.year_id, t.team_id, t.stint, t.ratio,
+       p.name_first, p.name_last
+FROM top t JOIN players p ON p.player_id = t.player_id
+"""
+
+SEASON_COST_SQL = """
+WITH pay AS (SELECT player_id, year_id, sum(salary) AS salary,
+                    min(CASE WHEN salary > 0 THEN team_id END) AS team
+             FROM salaries GROUP BY 1, 2),
+hits AS (SELECT player_id, year_id, sum(hr)::BIGINT AS hr FROM batting WHERE hr IS NOT NULL GROUP BY 1, 2)
+SELECT p.player_id, p.year_id, m.name_given || ' ' || m.name_last AS name, p.salary, h.hr, p.team,
+       p.salary / h.hr AS ratio
+FROM pay p JOIN hits h ON p.player_id = h.player_id AND p.year_id = h.year_id
+LEFT JOIN players m ON m.player_id = p.player_id
+WHERE p.salary > 0 AND h.hr > 0
+"""
+
+LOWEST_COST_SEASON_SQL = f"""
+SELECT * FROM ({SEASON_COST_SQL}) ORDER BY ratio, player_id, year_id LIMIT 1
+"""

@@ -57,3 +57,50 @@ def divisible_length_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.approx_distinct_words(_words(spark, data_dir))
+
+
+# Reference SQL (DuckDB). WORDS_SQL is the shared word extraction.
+
+WORDS_SQL = """
+words AS (
+  SELECT w AS word FROM (
+    SELECT lower(regexp_replace(regexp_replace(piece, '[^A-Za-z'']', '', 'g'), '^''+|''+$', '', 'g')) AS w
+    FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS piece FROM text_lines))
+  WHERE w <> '')
+"""
+
+WORD_COUNT_SQL = f"WITH {WORDS_SQL} SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word"
+
+WORDS_BY_FREQUENCY_SQL = f"""
+WITH {WORDS_SQL}, counts AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word)
+SELECT word, n, row_number() OVER (ORDER BY n DESC, word)::BIGINT AS position FROM counts
+"""
+
+WORD_FREQUENCY_BANDS_SQL = f"""
+WITH {WORDS_SQL}, counts AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word),
+banded AS (SELECT CASE WHEN n < 10 THEN 0 ELSE 1 END AS band, word, n FROM counts)
+SELECT band::INTEGER AS band, word, n,
+       row_number() OVER (PARTITION BY band ORDER BY n, word)::BIGINT AS position
+FROM banded
+"""
+
+FREQUENT_WORDS_SQL = f"""
+WITH {WORDS_SQL} SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word HAVING count(*) >= 100
+"""
+
+LONGEST_WORD_PER_LETTER_SQL = f"""
+WITH {WORDS_SQL}, d AS (SELECT DISTINCT word FROM words),
+r AS (SELECT substr(word, 1, 1) AS letter, word, length(word)::INTEGER AS length,
+             row_number() OVER (PARTITION BY substr(word, 1, 1) ORDER BY length(word) DESC, word) AS k
+      FROM d)
+SELECT letter, word, length FROM r WHERE k = 1
+"""
+
+LONGEST_PALINDROMES_SQL = f"""
+WITH {WORDS_SQL}, p AS (SELECT DISTINCT word FROM words WHERE word = reverse(word))
+SELECT row_number() OVER (ORDER BY length(word) DESC, word)::INTEGER AS position, word,
+       length(word)::INTEGER AS length
+FROM p ORDER BY length(word) DESC, word LIMIT 5
+"""
+
+SHORT_WORD_OCCURRENCES_SQL = f"WITH {WORDS_SQL} SELECT word FROM words WHERE length(word) <= 2"

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def format_examples(df: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
+def format_examples(df: DataFrame, label: str = "label", features: str = "features",
+                    keep=()) -> DataFrame:
     """``(label, features map)`` to ``0:label,idx:val,...`` text in column ``value``."""
     entries = F.array_sort(F.map_entries(F.col(features)))
     pairs = F.transform(entries, lambda e: F.concat(e["key"].cast("string"), F.lit(":"),
                                                     e["value"].cast("string")))
     head = F.concat(F.lit("0:"), F.col(label).cast("string"))
-    return df.select(F.concat_ws(",", head, F.array_join(pairs, ",")).alias("value"))
+    body = F.when(F.size(pairs) > 0, F.concat(F.lit(","), F.array_join(pairs, ","))).otherwise(F.lit(""))
+    return df.select(*keep, F.concat(head, body).alias("value"))
 
 
 def parse_examples(lines: DataFrame, col: str = "value") -> DataFrame:
