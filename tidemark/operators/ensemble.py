@@ -224,11 +224,12 @@ def train_ensemble(bagged: DataFrame, settings: SvrSettings | None = None) -> tu
 def svr_objectives(bagged: DataFrame, weights: DataFrame, c: float = 1.0,
                    epsilon: float = 0.1) -> DataFrame:
     """Each bag's objective value for the given weights: ``(bag, objective)``."""
-    ex = bagged.select("bag", "label", F.explode("features").alias("feature", "x"),
-                       F.monotonically_increasing_id().alias("_r"))
+    ex = (bagged.withColumn("_r", F.monotonically_increasing_id())
+          .select("bag", "label", "_r", F.explode_outer("features").alias("feature", "x")))
     scored = (ex.join(weights, ["bag", "feature"], "left")
               .groupBy("bag", "_r", "label")
-              .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0)) * F.col("x")).alias("p")))
+              .agg(F.coalesce(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))
+                                 * F.coalesce(F.col("x"), F.lit(0.0))), F.lit(0.0)).alias("p")))
     loss = scored.groupBy("bag").agg(
         F.sum(F.greatest(F.abs(F.col("label") - F.col("p")) - epsilon, F.lit(0.0))).alias("loss"))
     reg = weights.groupBy("bag").agg((0.5 * F.sum(F.col("weight") ** 2)).alias("reg"))
