@@ -67,6 +67,18 @@ def is_complete(checklist: str = "checklist") -> Column:
     return date_known & loc.isNotNull() & (F.trim(loc) != F.lit(""))
 
 
+def line_is_complete(line: str = "line") -> Column:
+    """:func:`is_complete` evaluated on the raw line.
+
+    ``split_part`` stops at the wanted field, so this is cheap enough to run
+    as a pushed-down filter before the line is cut into blocks.
+    """
+    def part(pos: int) -> Column:
+        return F.split_part(F.col(line), F.lit(","), F.lit(pos + 1))
+    known = (part(4) != F.lit("?")) & (part(5) != F.lit("?")) & (part(6) != F.lit("?"))
+    return known & (F.trim(part(1)) != F.lit(""))
+
+
 def presence_label(checklist: str = "checklist", target: int = TARGET_SPECIES) -> Column:
     """1.0 unless the target species field is '?' or '0' ('X' counts as present)."""
     v = _field(checklist, target)
@@ -132,6 +144,13 @@ def assemble_examples(blocks: DataFrame) -> DataFrame:
                     feature_map().alias("features")))
 
 
+def examples_from_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Raw lines to ``(row_id, event_id, label, features)``, dropping incomplete lines first."""
+    blocks = split_blocks(lines.where(line_is_complete(line)), line)
+    return blocks.select("row_id", "event_id", presence_label().alias("label"),
+                         feature_map().alias("features"))
+
+
 def train_test_split(df: DataFrame, train: float = 0.75, seed: int = 17, key: str = "row_id") -> DataFrame:
     """Add ``split``: TRAIN with probability ``train``, else TEST, keyed on the row."""
     u = keyed_uniform(seed, "split", key)

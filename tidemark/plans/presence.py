@@ -25,7 +25,7 @@ BAG_SEED = 7
 
 def examples_of(lines: DataFrame) -> DataFrame:
     """Raw checklist lines (``row_id``, ``line``) to cleaned sparse examples."""
-    return M.assemble_examples(M.split_blocks(lines))
+    return M.examples_from_lines(lines)
 
 
 def split_checklist_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
