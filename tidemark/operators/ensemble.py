@@ -37,8 +37,8 @@ class SvrSettings:
     epsilon: float = 0.1
     dimension: int = 963
     bags: int = 10
-    smoothing: tuple[float, ...] = (0.1, 0.01, 0.001)
-    max_iter: int = 60
+    smoothing: tuple[float, ...] = (0.1, 0.01, 0.001, 0.0001)
+    max_iter: int = 50
     tol: float = 1e-6
     history: int = 10
     objectives: list[float] = field(default_factory=list)
@@ -108,17 +108,28 @@ def prepare_training_rows(bagged: DataFrame, dimension: int = 963) -> DataFrame:
 
 
 def feature_scales(rows: DataFrame, dimension: int = 963) -> np.ndarray:
-    """Largest absolute value of each feature (1 where a feature never occurs)."""
+    """Root mean square of each feature over all rows (1 where a feature never occurs).
+
+    Dividing by it puts a year column and 0/1 flags on comparable footing,
+    which the optimiser needs to make progress on both.
+    """
+    n = rows.count()
     per = (rows.select(F.explode(F.arrays_zip("idx", "val")).alias("e"))
-           .groupBy(F.col("e.idx").alias("f")).agg(F.max(F.abs(F.col("e.val"))).alias("m"))
+           .groupBy(F.col("e.idx").alias("f")).agg(F.sum(F.col("e.val") * F.col("e.val")).alias("sq"))
            .collect())
     scale = np.ones(dimension + 1)
     for r in per:
-        if r["m"] and r["m"] > 0:
-            scale[r["f"]] = r["m"]
+        if r["sq"] and r["sq"] > 0:
+            scale[r["f"]] = float(np.sqrt(r["sq"] / max(n, 1)))
     return scale
 
 
+# Up to this many input partitions, per-task partial sums go straight to the
+# driver (at most partitions x bags x features numbers); beyond it they are
+# first added up by an aggregation.
+DIRECT_COLLECT_PARTITIONS = 64
+
+
 class _Objective:
     """Distributed evaluation of the smoothed objective over all bags."""
 
@@ -126,6 +137,7 @@ class _Objective:
         self.rows, self.scale, self.s = rows, scale, s
         self.width = s.dimension + 1
         self.evaluations = 0
+        self.partitions = rows.rdd.getNumPartitions()
 
     def __call__(self, v: np.ndarray, mu: float):
         weights = v.reshape(self.s.bags, self.width)
@@ -133,18 +145,19 @@ class _Objective:
         parts = self.rows.mapInArrow(
             lambda it: _partial_sums(it, weights, scale, c, eps, mu),
             "bag int, feature int, value double")
-        sums = parts.groupBy("bag", "feature").agg(F.sum("value").alias("value")).collect()
+        if self.partitions > DIRECT_COLLECT_PARTITIONS:
+            parts = parts.groupBy("bag", "feature").agg(F.sum("value").alias("value"))
+        got = parts.collect()
         self.evaluations += 1
-        loss = np.zeros(self.s.bags)
-        exact = np.zeros(self.s.bags)
-        grad = np.zeros((self.s.bags, self.width))
-        for r in sums:
-            if r["feature"] == LOSS:
-                loss[r["bag"]] = r["value"]
-            elif r["feature"] == EXACT_LOSS:
-                exact[r["bag"]] = r["value"]
-            else:
-                grad[r["bag"], r["feature"]] = r["value"]
+        bag = np.array([r[0] for r in got], dtype=np.int64)
+        feature = np.array([r[1] for r in got], dtype=np.int64)
+        value = np.array([r[2] for r in got], dtype=np.float64)
+        loss = np.bincount(bag[feature == LOSS], weights=value[feature == LOSS], minlength=self.s.bags)
+        exact = np.bincount(bag[feature == EXACT_LOSS], weights=value[feature == EXACT_LOSS],
+                            minlength=self.s.bags)
+        keep = feature >= 0
+        grad = np.bincount(bag[keep] * self.width + feature[keep], weights=value[keep],
+                           minlength=self.s.bags * self.width).reshape(self.s.bags, self.width)
         inv2 = 1.0 / (scale * scale)
         reg = 0.5 * (weights * weights * inv2).sum(axis=1)
         grad += weights * inv2
