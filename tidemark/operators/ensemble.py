@@ -152,12 +152,13 @@ class _Objective:
         bag = np.array([r[0] for r in got], dtype=np.int64)
         feature = np.array([r[1] for r in got], dtype=np.int64)
         value = np.array([r[2] for r in got], dtype=np.float64)
-        loss = np.bincount(bag[feature == LOSS], weights=value[feature == LOSS], minlength=self.s.bags)
+        loss = np.bincount(bag[feature == LOSS], weights=value[feature == LOSS],
+                           minlength=self.s.bags).astype(np.float64)
         exact = np.bincount(bag[feature == EXACT_LOSS], weights=value[feature == EXACT_LOSS],
-                            minlength=self.s.bags)
+                            minlength=self.s.bags).astype(np.float64)
         keep = feature >= 0
         grad = np.bincount(bag[keep] * self.width + feature[keep], weights=value[keep],
-                           minlength=self.s.bags * self.width).reshape(self.s.bags, self.width)
+                           minlength=self.s.bags * self.width).astype(np.float64).reshape(self.s.bags, self.width)
         inv2 = 1.0 / (scale * scale)
         reg = 0.5 * (weights * weights * inv2).sum(axis=1)
         grad += weights * inv2
