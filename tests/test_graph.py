@@ -90,3 +90,14 @@ def test_transition_weights_sum_to_one(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("a", "a"), ("c", "a")], "src string, dst string")
     got = sorted(tuple(r) for r in G.transition_matrix(edges).collect())
     assert got == [("a", "a", pytest.approx(1 / 3)), ("a", "b", pytest.approx(2 / 3)), ("c", "a", 1.0)]
+
+
+def test_lenient_mode_reads_tag_soup(spark):
+    from tidemark.operators import links as L
+    pages = spark.createDataFrame(
+        [("p", '<nav id="Menu"><ul><li><a href="/a">x</a><br><li><a href="/b&c">y</a></ul></nav>'
+               '<a href="/outside">z</a>')], "page string, html string")
+    got = L.extract_hrefs(pages, scope=("nav", "id", "menu"), strict=False).first()
+    assert list(got.hrefs) == ["/a", "/b&c"] and got.well_formed
+    strict = L.extract_hrefs(pages, scope=("nav", "id", "menu")).first()
+    assert list(strict.hrefs) == [] and not strict.well_formed

@@ -10,6 +10,7 @@ matching, trimming - stays in JVM expressions.
 
 from __future__ import annotations
 
+import html.parser
 import xml.parsers.expat
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def filter_page_names(pages: DataFrame, forbidden: str = FORBIDDEN_NAME_CHARS,
     return pages.where((F.col(name) != F.lit("")) & ~F.col(name).rlike(klass))
 
 
-def scoped_hrefs(html: str, tag: str = "div", attr: str = "id",
+def scoped_hrefs(doc: str, tag: str = "div", attr: str = "id",
                  value: str = "bodyContent") -> list[str] | None:
     """``href`` values of ``a`` elements inside the scope element, in document order.
 
@@ -69,17 +70,69 @@ def scoped_hrefs(html: str, tag: str = "div", attr: str = "id",
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     try:
-        parser.Parse(html or "", True)
+        parser.Parse(doc or "", True)
     except xml.parsers.expat.ExpatError:
         return None
     return found
 
 
-def _parse_batches(batches, keep: list[str], html_col: str):
+class _LenientScope(html.parser.HTMLParser):
+    """Tag-soup version of :func:`scoped_hrefs`: never rejects a page.
+
+    Void elements (``<br>``, ``<img>``...) do not open a level, and an end tag
+    closes the innermost open element of that name.
+    """
+
+    VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
+            "param", "source", "track", "wbr"}
+
+    def __init__(self, tag: str, attr: str, value: str):
+        super().__init__(convert_charrefs=True)
+        self.tag, self.attr, self.value = tag.lower(), attr, value.lower()
+        self.stack: list[tuple[str, bool]] = []
+        self.found: list[str] = []
+
+    def _inside(self) -> bool:
+        return any(scope for _, scope in self.stack)
+
+    def handle_starttag(self, name, attrs):
+        values = dict(attrs)
+        if self._inside() and name == "a" and values.get("href") is not None:
+            self.found.append(values["href"])
+        if name in self.VOID:
+            return
+        opens = name == self.tag and (values.get(self.attr) or "").lower() == self.value
+        self.stack.append((name, opens and not self._inside()))
+
+    def handle_startendtag(self, name, attrs):
+        values = dict(attrs)
+        if self._inside() and name == "a" and values.get("href") is not None:
+            self.found.append(values["href"])
+
+    def handle_endtag(self, name):
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == name:
+                del self.stack[i:]
+                return
+
+
+def lenient_scoped_hrefs(doc: str, tag: str = "div", attr: str = "id",
+                         value: str = "bodyContent") -> list[str]:
+    """Anchor targets inside the scope element of possibly ill-formed HTML."""
+    parser = _LenientScope(tag, attr, value)
+    parser.feed(doc or "")
+    parser.close()
+    return parser.found
+
+
+def _parse_batches(batches, keep: list[str], html_col: str, scope: tuple[str, str, str], strict: bool):
     for batch in batches:
         hrefs, ok = [], []
         for doc in batch.column(html_col).to_pylist():
-            links = scoped_hrefs(doc) if doc is not None else None
+            if strict:
+                links = scoped_hrefs(doc, *scope) if doc is not None else None
+            else:
+                links = lenient_scoped_hrefs(doc, *scope)
             ok.append(links is not None)
             hrefs.append(links or [])
         cols = [batch.column(c) for c in keep]
@@ -88,12 +141,20 @@ def _parse_batches(batches, keep: list[str], html_col: str):
             names=keep + ["hrefs", "well_formed"])
 
 
-def extract_hrefs(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Replace ``html`` by ``hrefs`` (raw anchor targets in scope) and ``well_formed``."""
+def extract_hrefs(pages: DataFrame, html_col: str = "html",
+                  scope: tuple[str, str, str] = ("div", "id", "bodyContent"),
+                  strict: bool = True) -> DataFrame:
+    """Replace ``html`` by ``hrefs`` (raw anchor targets in scope) and ``well_formed``.
+
+    ``scope`` is (tag, attribute, value) of the element whose anchors count,
+    compared ignoring case. With ``strict`` the page must be well-formed XML
+    (``well_formed`` is false and ``hrefs`` empty otherwise); without it a
+    tag-soup parser reads any page and ``well_formed`` is always true.
+    """
     keep = [c for c in pages.columns if c != html_col]
     fields = [f.simpleString() for f in pages.schema.fields if f.name != html_col]
     schema = ", ".join(fields + ["hrefs array<string>", "well_formed boolean"])
-    return pages.mapInArrow(lambda it: _parse_batches(it, keep, html_col), schema)
+    return pages.mapInArrow(lambda it: _parse_batches(it, keep, html_col, scope, strict), schema)
 
 
 def normalize_links(hrefs, pattern: str = ARTICLE_LINK_PATTERN):
