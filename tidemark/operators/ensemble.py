@@ -11,8 +11,9 @@ gradient sums, which one small aggregation adds up. The driver holds only
 the bags x features weights and runs L-BFGS on them. The piecewise-linear
 loss is smoothed (a Huber-style rounding of width mu at the kink) and mu is
 lowered in stages, each stage warm-started from the previous one; features
-are rescaled to [-1, 1] internally so that a year column and 0/1 flags are
-equally easy to fit. All bags are trained in the same jobs.
+are rescaled and the dense ones decorrelated (on the driver only, see
+:func:`preconditioner`) so that a year column and 0/1 flags are equally easy
+to fit. All bags are trained in the same jobs.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _rows(batch):
     return bag, y, flat_idx, flat_val, row_of
 
 
-def _partial_sums(batches, weights, scale, c, eps, mu):
+def _partial_sums(batches, weights, c, eps, mu):
     """Per task: smoothed loss, exact loss and gradient sums for every bag."""
     import pyarrow as pa
 
@@ -71,7 +72,7 @@ def _partial_sums(batches, weights, scale, c, eps, mu):
         if batch.num_rows == 0:
             continue
         bag, y, flat_idx, flat_val, row_of = _rows(batch)
-        z = flat_val / scale[flat_idx]
+        z = flat_val
         pred = np.bincount(row_of, weights=weights[bag[row_of], flat_idx] * z, minlength=len(y))
         r = y - pred
         t = np.abs(r) - eps
@@ -107,21 +108,48 @@ def prepare_training_rows(bagged: DataFrame, dimension: int = 963) -> DataFrame:
     return rows.checkpoint()
 
 
-def feature_scales(rows: DataFrame, dimension: int = 963) -> np.ndarray:
-    """Root mean square of each feature over all rows (1 where a feature never occurs).
+def preconditioner(rows: DataFrame, dimension: int = 963, dense_share: float = 0.5) -> np.ndarray:
+    """A change of variables ``w = T v`` that makes the problem easier for L-BFGS.
 
-    Dividing by it puts a year column and 0/1 flags on comparable footing,
-    which the optimiser needs to make progress on both.
+    Sparse features are divided by their root mean square. Features present
+    in more than ``dense_share`` of the rows (year, date parts, effort,
+    covariates - a few dozen at most) are also decorrelated: their block of
+    ``T`` is the inverse square root of their second-moment matrix, which
+    removes the near-collinearity of columns that are almost constant.
+    The statistics come from two aggregations; the matrix is
+    (dimension + 1)^2 numbers on the driver.
     """
-    n = rows.count()
-    per = (rows.select(F.explode(F.arrays_zip("idx", "val")).alias("e"))
-           .groupBy(F.col("e.idx").alias("f")).agg(F.sum(F.col("e.val") * F.col("e.val")).alias("sq"))
+    n = max(rows.count(), 1)
+    entries = rows.select(F.explode(F.arrays_zip("idx", "val")).alias("e"))
+    per = (entries.groupBy(F.col("e.idx").alias("f"))
+           .agg(F.sum(F.col("e.val") * F.col("e.val")).alias("sq"), F.count(F.lit(1)).alias("cnt"))
            .collect())
-    scale = np.ones(dimension + 1)
+    width = dimension + 1
+    rms = np.ones(width)
+    dense = []
     for r in per:
         if r["sq"] and r["sq"] > 0:
-            scale[r["f"]] = float(np.sqrt(r["sq"] / max(n, 1)))
-    return scale
+            rms[r["f"]] = float(np.sqrt(r["sq"] / n))
+        if r["cnt"] > dense_share * n:
+            dense.append(int(r["f"]))
+    t = np.diag(1.0 / rms)
+    if dense:
+        dense = sorted(dense)
+        pairs = (rows.select(F.filter(F.arrays_zip("idx", "val"),
+                                      lambda e: e["idx"].isin(dense)).alias("d"))
+                 .select(F.explode(F.col("d")).alias("a"), F.col("d"))
+                 .select("a", F.explode("d").alias("b"))
+                 .groupBy(F.col("a.idx").alias("i"), F.col("b.idx").alias("j"))
+                 .agg(F.sum(F.col("a.val") * F.col("b.val")).alias("s"))
+                 .collect())
+        pos = {f: k for k, f in enumerate(dense)}
+        m = np.zeros((len(dense), len(dense)))
+        for r in pairs:
+            m[pos[r["i"]], pos[r["j"]]] = r["s"] / n
+        vals, vecs = np.linalg.eigh(m)
+        vals = np.maximum(vals, 1e-12 * max(vals.max(), 1e-300))
+        t[np.ix_(dense, dense)] = vecs @ np.diag(vals ** -0.5) @ vecs.T
+    return t
 
 
 # Up to this many input partitions, per-task partial sums go straight to the
@@ -133,17 +161,18 @@ DIRECT_COLLECT_PARTITIONS = 64
 class _Objective:
     """Distributed evaluation of the smoothed objective over all bags."""
 
-    def __init__(self, rows: DataFrame, scale: np.ndarray, s: SvrSettings):
-        self.rows, self.scale, self.s = rows, scale, s
+    def __init__(self, rows: DataFrame, transform: np.ndarray, s: SvrSettings):
+        self.rows, self.t, self.s = rows, transform, s
         self.width = s.dimension + 1
         self.evaluations = 0
         self.partitions = rows.rdd.getNumPartitions()
 
     def __call__(self, v: np.ndarray, mu: float):
-        weights = v.reshape(self.s.bags, self.width)
-        scale, c, eps = self.scale, self.s.c, self.s.epsilon
+        """Objective and gradient in the transformed variables ``v`` (``w = T v``)."""
+        weights = v.reshape(self.s.bags, self.width) @ self.t.T
+        c, eps = self.s.c, self.s.epsilon
         parts = self.rows.mapInArrow(
-            lambda it: _partial_sums(it, weights, scale, c, eps, mu),
+            lambda it: _partial_sums(it, weights, c, eps, mu),
             "bag int, feature int, value double")
         if self.partitions > DIRECT_COLLECT_PARTITIONS:
             parts = parts.groupBy("bag", "feature").agg(F.sum("value").alias("value"))
@@ -159,11 +188,9 @@ class _Objective:
         keep = feature >= 0
         grad = np.bincount(bag[keep] * self.width + feature[keep], weights=value[keep],
                            minlength=self.s.bags * self.width).astype(np.float64).reshape(self.s.bags, self.width)
-        inv2 = 1.0 / (scale * scale)
-        reg = 0.5 * (weights * weights * inv2).sum(axis=1)
-        grad += weights * inv2
-        per_bag = reg + loss
-        return per_bag.sum(), grad.ravel(), reg + exact
+        reg = 0.5 * (weights * weights).sum(axis=1)
+        grad_v = (grad + weights) @ self.t
+        return (reg + loss).sum(), grad_v.ravel(), reg + exact
 
 
 def _lbfgs(fun, x0, mu, max_iter, tol, m):
@@ -221,13 +248,13 @@ def train_ensemble(bagged: DataFrame, settings: SvrSettings | None = None) -> tu
     """
     s = settings or SvrSettings()
     rows = prepare_training_rows(bagged, s.dimension)
-    scale = feature_scales(rows, s.dimension)
-    fun = _Objective(rows, scale, s)
+    transform = preconditioner(rows, s.dimension)
+    fun = _Objective(rows, transform, s)
     v = np.zeros(s.bags * (s.dimension + 1))
     exact = None
     for mu in s.smoothing:
         v, exact = _lbfgs(fun, v, mu, s.max_iter, s.tol, s.history)
-    weights = v.reshape(s.bags, s.dimension + 1) / scale
+    weights = v.reshape(s.bags, s.dimension + 1) @ transform.T
     s.objectives = [float(x) for x in exact]
     out = [(b, f, float(weights[b, f])) for b in range(s.bags)
            for f in np.nonzero(weights[b])[0].tolist() if f >= 1]
