@@ -84,6 +84,21 @@ def dangling_mass(ranks: DataFrame, dangling: DataFrame) -> DataFrame:
     return held.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"))
 
 
+def _with_jump_and_dangling(ranks_ids: DataFrame, inflow: DataFrame, mass: DataFrame, n: int,
+                            alpha: float) -> DataFrame:
+    """Every vertex's new rank from its inflow and the one-row dangling mass.
+
+    The mass stays a one-row DataFrame joined on a constant key (a broadcast
+    of one row), so a step is a single Spark job with no driver round trip.
+    """
+    one = mass.select(F.lit(1).alias("_k"), F.col("mass"))
+    scaled = (F.lit(alpha / n) + F.lit(1.0 - alpha)
+              * (F.col("mass") / F.lit(float(n)) + F.coalesce(F.col("inflow"), F.lit(0.0))))
+    return (ranks_ids.join(inflow, "id", "left").withColumn("_k", F.lit(1))
+            .join(F.broadcast(one), "_k")
+            .select("id", scaled.alias("rank")))
+
+
 def pagerank_step(weights: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n: int,
                   alpha: float = ALPHA) -> DataFrame:
     """One update of every vertex's rank.
@@ -91,14 +106,11 @@ def pagerank_step(weights: DataFrame, ranks: DataFrame, dangling_ids: DataFrame,
     ``weights`` is ``(src, dst, weight)``, ``ranks`` is ``(id, rank)`` for every
     vertex and ``dangling_ids`` lists the vertices without out-links.
     """
-    delta = dangling_mass(ranks, dangling_ids).first()["mass"]
     spread = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
               .groupBy(F.col("dst").alias("id"))
               .agg(F.sum(F.col("rank") * F.col("weight")).alias("inflow")))
-    base = alpha / n + (1.0 - alpha) * delta / n
-    return (ranks.select("id").join(spread, "id", "left")
-            .select("id", (F.lit(base) + F.lit(1.0 - alpha) * F.coalesce(F.col("inflow"), F.lit(0.0)))
-                    .alias("rank")))
+    return _with_jump_and_dangling(ranks.select("id"), spread, dangling_mass(ranks, dangling_ids),
+                                   n, alpha)
 
 
 class RankGraph:
@@ -113,6 +125,8 @@ class RankGraph:
         checkpoint_root(spark)
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         adj = adj.select("id", "links", "out_degree")
+        if persist:
+            adj = adj.checkpoint()
         self.vertices = adj.select("id").repartition(self.partitions, "id")
         if persist:
             self.vertices = self.vertices.checkpoint()
@@ -145,13 +159,11 @@ def matrix_step(matrix: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n:
     ``row`` copies the rank vector to every task (broadcast, size-checked);
     ``column`` joins matrix and vector on the shared index with a shuffle.
     """
-    delta = dangling_mass(ranks, dangling_ids).first()["mass"]
     vector = ranks.select(F.col("id").alias("k"), F.col("rank").alias("x"))
     product = matvec(matrix, vector, "replicate" if strategy == "row" else "join")
-    base = alpha / n + (1.0 - alpha) * delta / n
-    return (ranks.select("id").join(product.withColumnRenamed("i", "id"), "id", "left")
-            .select("id", (F.lit(base) + F.lit(1.0 - alpha) * F.coalesce(F.col("v"), F.lit(0.0)))
-                    .alias("rank")))
+    inflow = product.select(F.col("i").alias("id"), F.col("v").alias("inflow"))
+    return _with_jump_and_dangling(ranks.select("id"), inflow, dangling_mass(ranks, dangling_ids),
+                                   n, alpha)
 
 
 def pagerank_matrix(matrix: DataFrame, dangling_ids: DataFrame, ranks: DataFrame,

@@ -52,7 +52,9 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    pl = _links(spark, data_dir)
+    # Links are read twice (pages and targets); keep them once instead of parsing twice.
+    checkpoint_root(spark)
+    pl = _links(spark, data_dir).checkpoint()
     return G.adjacency_lists(pl, G.vertex_set(pl))
 
 
