@@ -160,7 +160,7 @@ def matrix_step(matrix: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n:
     ``column`` joins matrix and vector on the shared index with a shuffle.
     """
     vector = ranks.select(F.col("id").alias("k"), F.col("rank").alias("x"))
-    product = matvec(matrix, vector, "replicate" if strategy == "row" else "join")
+    product = matvec(matrix, vector, "replicate" if strategy == "row" else "join", x_size=n)
     inflow = product.select(F.col("i").alias("id"), F.col("v").alias("inflow"))
     return _with_jump_and_dangling(ranks.select("id"), inflow, dangling_mass(ranks, dangling_ids),
                                    n, alpha)
