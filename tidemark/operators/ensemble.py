@@ -41,7 +41,7 @@ class SvrSettings:
     smoothing: tuple[float, ...] = (0.1, 0.01, 0.001, 0.0001)
     max_iter: int = 50
     tol: float = 1e-6
-    history: int = 10
+    history: int = 30
     objectives: list[float] = field(default_factory=list)
 
     def as_dict(self) -> dict:
