@@ -55,3 +55,18 @@ def test_yearly_series_matches_per_year_means(spark, sf01):
     distinct_pairs = (obs.where(F.col("element").isin("TMIN", "TMAX") & F.col("value").isNotNull())
                       .select("station_id", "source_file").distinct().count())
     assert n_entries == distinct_pairs
+
+
+def test_sample_sort_balance_and_order(spark, sf01):
+    from tidemark.plans import sorting
+    rows = sorting.sample_sort_lines(spark, sf01).collect()
+    lines = spark.read.parquet(f"{sf01}/text_lines.parquet")
+    assert len(rows) == lines.count()
+    assert len({r.line_id for r in rows}) == len(rows)
+    ordered = [r.text.encode() for r in sorted(rows, key=lambda r: (r.part, r.pos))]
+    assert ordered == sorted(ordered)
+    sizes = {}
+    for r in rows:
+        sizes[r.part] = sizes.get(r.part, 0) + len(r.text.encode()) + 1
+    mean = sum(sizes.values()) / 10
+    assert len(sizes) == 10 and max(sizes.values()) <= 2 * mean
