@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import ensemble as E
 from tidemark.operators import features as M

@@ -164,7 +164,7 @@ def build_matrix_datasets(page_links_df: DataFrame, out: str) -> dict[str, str]:
     ``names``: ``name TAB id``; ``matrix``: ``src TAB (dst,weight)~...`` rows;
     ``dangling``: ``id TAB 1/N``; ``ranks``: ``id TAB 1/N``.
     """
-    spark = page_links_df.sparkSession
+    checkpoint_root(page_links_df.sparkSession)
     vertices = G.vertex_set(page_links_df)
     names = G.assign_vertex_ids(vertices).checkpoint()
     n = names.count()
@@ -184,7 +184,6 @@ def build_matrix_datasets(page_links_df: DataFrame, out: str) -> dict[str, str]:
         .write.mode("overwrite").text(f"{out}/dangling")
     matrix_io.format_vector(ids.select("id").withColumn("v", F.lit(1.0 / n)), "id", "v") \
         .write.mode("overwrite").text(f"{out}/ranks")
-    del spark
     return {k: f"{out}/{k}" for k in ("names", "matrix", "dangling", "ranks")}
 
 
