@@ -7,8 +7,8 @@
 3. In each bucket every text is paired with one centre only, the text that has
    most company over all its buckets, so a bucket of n texts gives n - 1 pairs.
 4. Pairs are confirmed on the full shingle sets of the whole texts.
-5. Texts that their bucket's centre did not reach are compared with the texts
-   of the other groups in that bucket, so no link is lost to the star shape.
+5. Buckets that still hold several groups go through an exact set-similarity
+   join, so no link is lost to the star shape.
 
 Exact copies are collapsed before step 2 and so never make pairs.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
 from tidemark.llm.components import components
+from tidemark.llm.set_join import candidates, prefix, rarity, sketch
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, shingle_set
 
@@ -58,7 +59,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.col("text_key").alias("a"), F.col("centre").alias("b")).where("a != b").distinct()
     links = written(confirm(stars, bodies, shingle_words, percent), "links")
     groups = components(links)
-    rest = _left_over(members, groups)
+    rest = written(_left_over(members, groups, bodies, shingle_words, percent), "rest")
     links = links.union(written(confirm(rest, bodies, shingle_words, percent), "links"))
     groups = components(links)
 
@@ -159,19 +160,36 @@ def _centres(members: DataFrame) -> DataFrame:
         F.max(F.struct("company", "text_key"))["text_key"].alias("centre"))
 
 
-def _left_over(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a text outside its bucket's main group with texts of other groups."""
+def _left_over(members: DataFrame, groups: DataFrame, bodies: DataFrame, shingle_words: int,
+               percent: int) -> DataFrame:
+    """Pairs that the stars may have missed: texts of different groups that share a bucket.
+
+    These texts go through an exact set-similarity join, whose bounds rule out
+    most pairs without looking at them.
+    """
     labelled = members.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "bucket", "text_key", F.coalesce("component", "text_key").alias("part"))
-    parts = labelled.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    main = parts.groupBy("bucket").agg(F.max(F.struct("n", "part"))["part"].alias("main"),
-                                       F.count("*").alias("parts")).where("parts > 1")
-    open_members = labelled.join(main.drop("parts"), "bucket")
-    outside = open_members.where("part != main").select(
-        "bucket", F.col("text_key").alias("a"), F.col("part").alias("a_part"))
-    return (outside.join(open_members, "bucket").where("part != a_part")
-            .select(F.greatest("a", "text_key").alias("a"), F.least("a", "text_key").alias("b"))
-            .distinct())
+    mixed = labelled.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
+        "low != high").select("bucket")
+    texts = written(labelled.join(mixed, "bucket").select("text_key", "part").distinct().join(
+        bodies, "text_key"), "open-texts")
+    sets_of = lambda text: [shingle_set(text, shingle_words)]
+    counts = texts.sparkSession.sparkContext.broadcast(rarity(texts, sets_of))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sets_of(text.as_py())[0] for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"], batch["part"], pa.array([len(x) for x in found], pa.int32()),
+                 pa.array([sketch(x) for x in found], pa.int64()),
+                 pa.array([prefix(x, counts.value, percent) for x in found], pa.list_(pa.int64()))],
+                ["text_key", "part", "n", "sketch", "prefix"])
+
+    sets = texts.select("text_key", "part", "text").mapInArrow(
+        describe, "text_key binary, part binary, n int, sketch long, prefix array<long>")
+    pairs = candidates(sets.withColumn("id", F.struct("text_key", "part")), percent)
+    return pairs.where("a.part != b.part").select(
+        F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct()
 
 
 def _bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
