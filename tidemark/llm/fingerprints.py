@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.shipping import ship_by_value
 from tidemark.llm.words import mix
@@ -74,13 +75,13 @@ def likeness_of(a: str, b: str) -> float:
     return sum(abs(move - middle) <= K for move in moves) / len(low)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """Fingerprint of each text; null counts as empty."""
     return text.map(fingerprint_of, na_action=None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Likeness of each pair of fingerprints."""
     return pd.Series([likeness_of(x or "", y or "") for x, y in zip(a, b)], dtype=float)

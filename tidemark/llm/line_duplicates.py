@@ -13,14 +13,16 @@ exact set-similarity join of the distinct lines and are confirmed on their words
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
-from tidemark.llm.set_join import candidates, prefix, rarity, sketch
+from tidemark.llm.set_join import candidates, described, hub_candidates, rarity
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, word_hashes
 
@@ -28,15 +30,26 @@ ship_by_value(__name__)
 
 MIN_WORDS = 5
 PERCENT = 90
-
-
-def line_sets(text: str | None) -> list[np.ndarray]:
-    """The distinct words of each line, as sorted hashes."""
-    return [np.unique(word_hashes(line)) for line in (text or "").encode("utf-8", "replace").split(b"\n")]
-
-
-def _long_line_sets(text: str | None) -> list[np.ndarray]:
-    return [items for items in line_sets(text) if len(items) >= MIN_WORDS]
+# A list of wanted lines is broadcast up to so many documents, a few megabytes.
+BROADCAST_ROWS = 100_000
+
+
+def _line_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row and number of each line that has words enough; owner and hash of each distinct word."""
+    lines = [(row, number, line.split()) for row, text in enumerate(texts)
+             for number, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n"))]
+    sizes = np.array([len(words) for _, _, words in lines], np.int64)
+    flat = chain.from_iterable(words for _, _, words in lines)
+    words = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, sizes.sum())
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    order = np.lexsort((words, owner))
+    owner, words = owner[order], words[order]
+    new = (np.diff(owner, prepend=-1) != 0) | (words != np.roll(words, 1))
+    owner, words = owner[new], words[new]
+    kept = np.bincount(owner, minlength=len(lines)) >= MIN_WORDS
+    inside = kept[owner]
+    at = np.array([line[:2] for line in lines], np.int64).reshape(-1, 2)[kept]
+    return at[:, 0], at[:, 1], (np.cumsum(kept) - 1)[owner[inside]], words[inside]
 
 
 def described_lines(docs: DataFrame, percent: int) -> DataFrame:
@@ -45,25 +58,22 @@ def described_lines(docs: DataFrame, percent: int) -> DataFrame:
     ``doc_id``, ``line`` (from 0), ``same`` (128 bits that stand for the word set),
     ``n`` (its size), ``sketch`` and ``prefix``.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(rarity(docs, _long_line_sets))
+    counts = docs.sparkSession.sparkContext.broadcast(rarity(docs, word_hashes))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, lines, same, sizes, sketches, prefixes = [], [], [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                for line, items in enumerate(line_sets(text.as_py())):
-                    if len(items) >= MIN_WORDS:
-                        ids.append(doc_id)
-                        lines.append(line)
-                        same.append(np.array([mix(items).sum(), mix(items ^ np.uint64(77)).sum()]).tobytes())
-                        sizes.append(len(items))
-                        sketches.append(sketch(items))
-                        prefixes.append(prefix(items, counts.value, percent))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(lines, pa.int32()), pa.array(same, pa.binary()),
-                 pa.array(sizes, pa.int32()), pa.array(sketches, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "line", "same", "n", "sketch", "prefix"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                row, line, owner, words = _line_words(batch["text"].to_pylist())
+                begin = np.flatnonzero(np.diff(owner, prepend=-1))
+                sums = [np.add.reduceat(mix(words ^ np.uint64(salt)), begin) if len(begin) else words
+                        for salt in (0, 77)]
+                same = np.stack(sums, axis=1).tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(row)), pa.array(line.astype(np.int32)),
+                     pa.array([same[k:k + 16] for k in range(0, len(same), 16)], pa.binary()),
+                     *described(owner, words, len(row), counts.value, percent)],
+                    ["doc_id", "line", "same", "n", "sketch", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         describe, "doc_id long, line int, same binary, n int, sketch long, prefix array<long>")
@@ -81,18 +91,22 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = written(lines.groupBy("same", "n").agg(
         F.min(first).alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"),
         F.first("prefix").alias("prefix")), "line-classes")
-    pairs = written(candidates(classes, percent).distinct(), "line-pairs")
-    near = _confirmed(pairs, docs, percent).select("a").distinct().select(
-        F.col("a").alias("id"), F.lit(True).alias("near"))
+    # Most variants of a line are near its most frequent form; only the rest is compared with all.
+    close = written(_confirmed(hub_candidates(classes, percent), docs, percent), "lines-near-hubs")
+    rest = classes.join(close, "id", "left_anti")
+    near = close.union(_confirmed(candidates(classes, percent, rest), docs, percent)).withColumn("near", F.lit(True))
     gone = classes.drop("prefix", "sketch").join(near, "id", "left").where("copies > 1 or near")
     return lines.select("doc_id", "line", "same", "n").join(gone, ["same", "n"]).where(
         F.col("near").isNotNull() | (first != F.col("id"))).select("doc_id", "line")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of lines that are similar on their full word sets."""
+def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``id`` of the later lines of those pairs that are similar on their full word sets."""
+    pairs = written(candidate_pairs.distinct(), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = ends.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines"))
+    wanted = written(ends.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines")), "wanted-lines")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("doc_id"), "text")
     found = keyed.join(wanted, "doc_id").withColumn("_all", F.split("text", "\n", -1)).select(
         "doc_id", "_all", F.explode("lines").alias("line")).select(
@@ -110,7 +124,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     end = lambda name, text: texts.select(F.col("id").alias(name), F.col("text").alias(text))
     return pairs.join(end("a", "x"), "a").join(end("b", "y"), "b").select("a", "x", "y").mapInArrow(
-        check, "a struct<doc_id: long, line: int>")
+        check, "a struct<doc_id: long, line: int>").select(F.col("a").alias("id")).distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
 from tidemark.llm.components import components
-from tidemark.llm.set_join import candidates, prefix, rarity, sketch
+from tidemark.llm.set_join import candidates, described, rarity
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, shingle_set
 
@@ -173,16 +173,16 @@ def _left_over(members: DataFrame, groups: DataFrame, bodies: DataFrame, shingle
         "low != high").select("bucket")
     texts = written(labelled.join(mixed, "bucket").select("text_key", "part").distinct().join(
         bodies, "text_key"), "open-texts")
-    sets_of = lambda text: [shingle_set(text, shingle_words)]
-    counts = texts.sparkSession.sparkContext.broadcast(rarity(texts, sets_of))
+    items_of = lambda text: shingle_set(text, shingle_words)
+    counts = texts.sparkSession.sparkContext.broadcast(rarity(texts, items_of))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sets_of(text.as_py())[0] for text in batch["text"]]
+            found = [items_of(text.as_py()) for text in batch["text"]]
+            owner = np.repeat(np.arange(len(found)), [len(items) for items in found])
+            items = np.concatenate([*found, np.empty(0, np.uint64)])
             yield pa.RecordBatch.from_arrays(
-                [batch["text_key"], batch["part"], pa.array([len(x) for x in found], pa.int32()),
-                 pa.array([sketch(x) for x in found], pa.int64()),
-                 pa.array([prefix(x, counts.value, percent) for x in found], pa.list_(pa.int64()))],
+                [batch["text_key"], batch["part"], *described(owner, items, len(found), counts.value, percent)],
                 ["text_key", "part", "n", "sketch", "prefix"])
 
     sets = texts.select("text_key", "part", "text").mapInArrow(

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
@@ -26,18 +26,17 @@ ship_by_value(__name__)
 SLOTS = 1 << 18
 
 
-def rarity(rows: DataFrame, sets_of: Callable) -> np.ndarray:
-    """How many items of all sets fall in each slot.
+def rarity(rows: DataFrame, items_of: Callable) -> np.ndarray:
+    """How many items fall in each slot.
 
-    ``sets_of`` gives the item sets (sorted 64-bit hashes) behind a row's ``text``.
+    ``items_of`` gives all items (64-bit hashes) behind a row's ``text``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                for items in sets_of(text.as_py()):
-                    np.add.at(total, (items % np.uint64(SLOTS)).astype(np.int64), 1)
+            items = np.concatenate([items_of(text.as_py()) for text in batch["text"]] or [np.empty(0, np.uint64)])
+            total += np.bincount(slot(items), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
@@ -48,32 +47,65 @@ def rarity(rows: DataFrame, sets_of: Callable) -> np.ndarray:
     return out
 
 
-def prefix(items: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest items of a set, enough to meet every set that is ``percent`` % similar."""
-    length = len(items) - -(-percent * len(items) // 100) + 1
-    order = np.lexsort((items, counts[(items % np.uint64(SLOTS)).astype(np.int64)]))
-    return items[order[:length]].view(np.int64)
+def slot(items: np.ndarray) -> np.ndarray:
+    """The counter of each item."""
+    return (items & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def sketch(items: np.ndarray) -> int:
-    """64 parities; each item in one set only changes one bit at most."""
+def described(owner: np.ndarray, items: np.ndarray, n_sets: int, counts: np.ndarray, percent: int) -> tuple:
+    """``n``, ``sketch`` and ``prefix`` of many sets at once.
+
+    ``owner`` (ascending) tells the set of each of the distinct ``items``. The
+    prefix holds the rarest items, enough to meet every set that is ``percent`` %
+    similar. In the sketch, an item that only one set has changes one bit at most.
+    """
+    size = np.bincount(owner, minlength=n_sets)
+    begin = np.cumsum(size) - size
     bits = np.left_shift(np.uint64(1), (items >> np.uint64(20)) & np.uint64(63))
-    return int(np.bitwise_xor.reduce(bits).view(np.int64)) if len(items) else 0
+    sketches = np.zeros(n_sets, np.uint64)
+    sketches[size > 0] = np.bitwise_xor.reduceat(bits, begin[size > 0]) if len(items) else 0
+    length = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
+    order = np.lexsort((items, counts[slot(items)], owner))
+    taken = order[np.arange(len(items)) - begin[owner] < length[owner]]
+    offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+    return (pa.array(size.astype(np.int32)), pa.array(sketches.view(np.int64)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(items[taken].view(np.int64))))
 
 
-def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``sets`` rows that may be similar, as columns ``a`` and ``b``.
+def _places(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "n", "sketch", F.posexplode("prefix").alias("place", "item"))
 
-    ``sets`` has ``id`` (unique, comparable), ``n`` (size), ``sketch`` and
-    ``prefix``. ``a`` is the larger id. A pair may come more than once.
-    """
-    places = sets.select("id", "n", "sketch", F.posexplode("prefix").alias("place", "item"))
-    left, right = places.alias("l"), places.alias("r")
+
+def _fits(percent: int) -> Column:
+    """Whether the sets ``l`` and ``r``, which meet on an item, can be similar enough."""
     both = F.col("l.n") + F.col("r.n")
     need = F.ceil(percent * both / F.lit(100 + percent))
-    fits = ((F.col("l.id") > F.col("r.id"))
-            & (F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= need)
+    return ((F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= need)
             & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
             & (F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= both - 2 * need))
-    return left.join(right, (F.col("l.item") == F.col("r.item")) & fits).select(
-        F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+
+
+def candidates(sets: DataFrame, percent: int, of: DataFrame | None = None) -> DataFrame:
+    """Pairs of ``sets`` rows that may be similar, as columns ``a`` and ``b``.
+
+    ``sets`` has ``id`` (unique, comparable), ``n`` (size), ``sketch`` and
+    ``prefix``. ``a`` is the larger id, taken from ``of`` if that is given. A pair
+    may come more than once.
+    """
+    left, right = _places(sets if of is None else of).alias("l"), _places(sets).alias("r")
+    return left.join(right, (F.col("l.item") == F.col("r.item")) & (F.col("l.id") > F.col("r.id")) & _fits(percent)
+                     ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+
+
+def hub_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Like ``candidates``, but each item only pairs with its most frequent set.
+
+    ``sets`` also has ``copies``. One pair per place in a prefix at most, so a
+    large group of variants of one set stays linear.
+    """
+    places = _places(sets)
+    hubs = sets.select("id", "n", "sketch", "copies", F.posexplode("prefix").alias("place", "item")).groupBy(
+        "item").agg(F.max(F.struct("copies", "id", "n", "sketch", "place")).alias("hub"), F.count("*").alias("sets")
+                    ).where("sets > 1").select("item", "hub.*")
+    return places.alias("l").join(hubs.alias("r"), (F.col("l.item") == F.col("r.item")) & (
+        F.col("l.id") > F.col("r.id")) & _fits(percent)).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
