@@ -32,22 +32,26 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
     if len(codes) < K:
         return mix(np.array([_runs(codes, len(codes))[0]], np.uint64)), np.zeros(1, np.int64)
     inner = mix(_runs(codes, S))
-    n = len(codes) - K + 1
-    lowest = inner[:n]
-    for shift in range(1, K - S + 1):
-        lowest = np.minimum(lowest, inner[shift:shift + n])
+    n, lowest, size = len(codes) - K + 1, inner, 1
+    while size <= K - S:  # smallest of K - S + 1 neighbours, by windows of doubling size
+        step = min(size, K - S + 1 - size)
+        lowest, size = np.minimum(lowest[:len(lowest) - step], lowest[step:]), size + step
     at = np.flatnonzero((lowest == inner[:n]) | (lowest == inner[K - S:K - S + n]))
     # K is twice S, so the two halves' hashes stand for the whole window.
     return mix(mix(inner[at]) + inner[at + S]), at
 
 
 def _runs(codes: np.ndarray, length: int) -> np.ndarray:
-    """A number for each run of ``length`` characters."""
-    n = len(codes) - length + 1
-    total = np.zeros(n, np.uint64)
-    for k in range(length):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + n] + np.uint64(1)
-    return total
+    """A number for each run of ``length`` characters, put together from runs of doubling size."""
+    power, size, found, have = codes + np.uint64(1), 1, None, 0
+    join = lambda x, y, gap: x[:len(y) - gap] * np.uint64(0x9E3779B97F4A7C15 + 2 * gap) + y[gap:]
+    while size <= length:
+        if length & size:
+            found, have = (power, size) if found is None else (join(found, power, have), have + size)
+        if 2 * size <= length:
+            power = join(power, power, size)
+        size *= 2
+    return found
 
 
 def fingerprint_of(text: str | None) -> str:
