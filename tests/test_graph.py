@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import same_rows
 from tidemark.operators import graph as G
+from tidemark.operators.linalg import matvec
 from tidemark.plans import graph as plans
 from tidemark.sources import adjacency_io
 
@@ -71,10 +72,27 @@ def test_snapshot_round_trip(spark, links, scratch):
     assert sorted((r.id, list(r.links), r.rank) for r in back.collect()) == \
         [("A", ["B", "C"], None), ("B", ["C"], None), ("C", [], None), ("D", [], None)]
     brackets = spark.createDataFrame([("A\t0.5\t[B, C]",), ("D\t-1\t[]",)], "value string")
-    parsed = sorted((r.id, list(r.links), r.rank) for r in adjacency_io.parse_adjacency(brackets).collect())
+    parsed = sorted((r.id, list(r.links), r.rank) for r in adjacency_io.parse_adjacency(
+        brackets, bracketed=True).collect())
     assert parsed == [("A", ["B", "C"], 0.5), ("D", [], None)]
 
 
+def test_snapshot_keeps_names_with_marks(spark, scratch):
+    names = ["[x]", "tab\there", "line\r\nbreak", "a~b", "100%7E", "[a, b]"]
+    adj = spark.createDataFrame([(name, [name, names[0]]) for name in names], "id string, links array<string>")
+    adjacency_io.write_adjacency(adj, scratch + "/marks", rank_col=None)
+    back = adjacency_io.read_adjacency(spark, scratch + "/marks").collect()
+    assert {r.id: r.links for r in back} == {name: [name, names[0]] for name in names}
+
+
+def test_ranks_agree_if_the_vector_comes_in_blocks(spark):
+    cells = spark.range(0, 400).selectExpr("id % 40 as i", "(id * 7) % 90 as j", "1.0 / (id + 1) as v")
+    x = spark.range(0, 90).selectExpr("id as k", "id / 3.0 as x")
+    whole, blocks = (matvec(cells, x, "replicate", block=size).collect() for size in (1000, 20))
+    assert same_rows(whole, blocks, rel=1e-12) is None
+    assert same_rows(whole, matvec(cells, x, "join").collect(), rel=1e-12) is None
+
+
 def test_top_pages_from_snapshots(spark, links, scratch):
     top = plans.top_pages_by_snapshots(links, scratch + "/top", k=2).collect()
     assert [r.page for r in top] == ["C", "B"]

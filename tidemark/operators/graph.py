@@ -35,9 +35,7 @@ def edges_of(page_links: DataFrame, page: str = "page", links: str = "links") ->
 
 def vertex_set(page_links: DataFrame, page: str = "page", links: str = "links") -> DataFrame:
     """Distinct union of page names and link targets: ``(id)``."""
-    pages = page_links.select(F.col(page).alias("id"))
-    targets = page_links.select(F.explode(links).alias("id"))
-    return pages.unionByName(targets).distinct()
+    return page_links.select(F.explode(F.concat(F.array(page), links)).alias("id")).distinct()
 
 
 def adjacency_lists(page_links: DataFrame, vertices: DataFrame,

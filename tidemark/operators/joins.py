@@ -67,14 +67,13 @@ def lowest_ratio(report: DataFrame, order: Sequence[str] = ("ratio", "player_id"
 
 def top_with_names(ranks: DataFrame, names: DataFrame, k: int = 100, id_col: str = "id",
                    rank_col: str = "rank", name_col: str = "name") -> DataFrame:
-    """Top ``k`` ids by rank turned back into names (ties by name).
+    """Top ``k`` ids by rank turned back into names (ties by id).
 
-    Ranks are joined to the dictionary first only for tie-breaking by name;
-    the join is a shuffle join on the id, and the top-k keeps at most ``k``
-    rows per task.
+    Ids number the names in ascending order, so ties follow the names, and only
+    the ``k`` rows found are joined to the dictionary.
     """
-    named = ranks.join(names.select(id_col, name_col), id_col, "inner")
-    top = top_k(named, [F.col(rank_col).desc(), F.col(name_col)], k, position="position")
+    best = top_k(ranks.select(id_col, rank_col), [F.col(rank_col).desc(), F.col(id_col)], k, position="position")
+    top = names.select(id_col, name_col).join(F.broadcast(best), id_col, "inner").orderBy("position")
     return top.select(F.col("position").cast("int"), F.col(name_col).alias("page"), rank_col)
 
 

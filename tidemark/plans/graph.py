@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import graph as G
 from tidemark.operators import links as L
 from tidemark.operators.joins import top_with_names
 from tidemark.operators.ordering import top_k
 from tidemark.plans.tables import table
-from tidemark.session import checkpoint_root, work_dir
+from tidemark.session import checkpoint_root, cut_lineage, work_dir
 from tidemark.sources import adjacency_io, matrix_io
 from tidemark.sources.pages import split_page_lines
+from tidemark.sources.tables import read_if_there
 
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
@@ -115,11 +115,8 @@ def pagerank_ranks(spark: SparkSession, data_dir: str, iterations: int = 10) ->
 # ---- resumable ranking -------------------------------------------------------
 
 def _last_saved_step(spark: SparkSession, state_dir: str) -> int:
-    try:
-        row = spark.read.parquet(f"{state_dir}/progress").agg(F.max("step")).first()
-    except AnalysisException:
-        return 0
-    return int(row[0] or 0)
+    progress = read_if_there(spark, f"{state_dir}/progress")
+    return 0 if progress is None else int(progress.agg(F.max("step")).first()[0] or 0)
 
 
 def resumable_pagerank(adj: DataFrame, state_dir: str, iterations: int = 10,
@@ -164,7 +161,8 @@ def build_matrix_datasets(page_links_df: DataFrame, out: str) -> dict[str, str]:
     ``names``: ``name TAB id``; ``matrix``: ``src TAB (dst,weight)~...`` rows;
     ``dangling``: ``id TAB 1/N``; ``ranks``: ``id TAB 1/N``.
     """
-    checkpoint_root(page_links_df.sparkSession)
+    # Vertices and weights both read the links; pages are parsed once.
+    page_links_df = cut_lineage(page_links_df)
     vertices = G.vertex_set(page_links_df)
     names = G.assign_vertex_ids(vertices).checkpoint()
     n = names.count()
@@ -237,6 +235,7 @@ def top_pages_by_snapshots(page_links_df: DataFrame, out: str, k: int = 100,
                            iterations: int = 10, alpha: float = G.ALPHA) -> DataFrame:
     """Raw links to the top ``k`` pages, writing an adjacency snapshot per step."""
     spark = page_links_df.sparkSession
+    page_links_df = cut_lineage(page_links_df)
     adj = G.adjacency_lists(page_links_df, G.vertex_set(page_links_df))
     adjacency_io.write_adjacency(adj, f"{out}/snapshot-0", rank_col=None)
     n = spark.read.text(f"{out}/snapshot-0").count()

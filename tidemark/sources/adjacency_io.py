@@ -1,20 +1,37 @@
 """Graph snapshots: ``page TAB rank TAB links`` lines.
 
-Links are written joined with ``~`` (names may contain commas); the reader also
-accepts the bracketed ``[a, b]`` form. A negative rank means "not set yet".
+Links are written joined with ``~`` (names may contain commas); the reader takes
+the bracketed ``[a, b]`` form if asked to. Tabs, line breaks, ``~`` and ``%`` inside
+names are written as percent codes. A negative rank means "not set yet".
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Characters with a meaning in a snapshot line; "%" is escaped first and restored last.
+CODES = {"%": "%25", "\t": "%09", "\n": "%0A", "\r": "%0D", "~": "%7E"}
+
+
+def _escaped(name: Column) -> Column:
+    for char, code in CODES.items():
+        name = F.replace(name, F.lit(char), F.lit(code))
+    return name
+
+
+def _restored(name: Column) -> Column:
+    for char, code in reversed(CODES.items()):
+        name = F.replace(name, F.lit(code), F.lit(char))
+    return name
+
+
 def format_adjacency(adj: DataFrame, id_col: str = "id", links_col: str = "links",
                      rank_col: str | None = "rank") -> DataFrame:
     rank = F.col(rank_col).cast("string") if rank_col else F.lit("-1.0")
-    return adj.select(F.concat_ws("\t", F.col(id_col), F.coalesce(rank, F.lit("-1.0")),
-                                  F.array_join(F.col(links_col), "~")).alias("value"))
+    return adj.select(F.concat_ws("\t", _escaped(F.col(id_col)), F.coalesce(rank, F.lit("-1.0")),
+                                  F.array_join(F.transform(links_col, _escaped), "~")).alias("value"))
 
 
 def write_adjacency(adj: DataFrame, path: str, id_col: str = "id", links_col: str = "links",
@@ -23,18 +40,20 @@ def write_adjacency(adj: DataFrame, path: str, id_col: str = "id", links_col: st
     format_adjacency(adj, id_col, links_col, rank_col).write.mode("overwrite").text(path)
 
 
-def parse_adjacency(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Parse snapshot lines to ``(id, rank, links, out_degree)``; rank null when unset."""
+def parse_adjacency(lines: DataFrame, col: str = "value", bracketed: bool = False) -> DataFrame:
+    """Parse snapshot lines to ``(id, rank, links, out_degree)``; rank null when unset.
+
+    ``bracketed``: links are written as ``[a, b]``, without percent codes.
+    """
     parts = F.split(F.col(col), "\t", 3)
     raw_links = F.coalesce(F.get(parts, 2), F.lit(""))
-    bracketed = raw_links.startswith("[") & raw_links.endswith("]")
     inner = F.regexp_extract(raw_links, r"^\[(.*)\]$", 1)
-    links = (F.when(bracketed, F.when(inner == F.lit(""), F.array().cast("array<string>"))
-                    .otherwise(F.split(inner, ", ")))
-             .when(raw_links == F.lit(""), F.array().cast("array<string>"))
-             .otherwise(F.split(raw_links, "~")))
+    text, found = (inner, F.split(inner, ", ")) if bracketed else (
+        raw_links, F.transform(F.split(raw_links, "~"), _restored))
+    links = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(found)
+    name = F.get(parts, 0) if bracketed else _restored(F.get(parts, 0))
     rank = F.get(parts, 1).cast("double")
-    return (lines.select(F.get(parts, 0).alias("id"),
+    return (lines.select(name.alias("id"),
                          F.when(rank >= 0, rank).alias("rank"),
                          links.alias("links"))
             .withColumn("out_degree", F.size("links")))

@@ -1,9 +1,10 @@
-"""Headed CSV tables read by field position."""
+"""Headed CSV tables read by field position, and Parquet tables that may not exist yet."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +39,13 @@ def read_table(spark: SparkSession, paths: str | Sequence[str],
 def write_table(df: DataFrame, path: str) -> None:
     """Write a table as headed CSV (one header line per part file)."""
     df.write.mode("overwrite").option("header", "true").csv(path)
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None if nothing is there. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

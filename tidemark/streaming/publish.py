@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tidemark.sources.tables import read_if_there
 
 
 def publisher(out: str, finish=None):
@@ -21,9 +22,8 @@ def publisher(out: str, finish=None):
 
 def latest(spark: SparkSession, out: str) -> DataFrame | None:
     """The most recent published version, or None before the first batch."""
-    try:
-        versions = spark.read.parquet(out)
-    except AnalysisException:
+    versions = read_if_there(spark, out)
+    if versions is None:
         return None
     last = versions.agg(F.max("batch")).first()[0]
     return spark.read.parquet(f"{out}/batch={last}")
