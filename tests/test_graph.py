@@ -93,6 +93,14 @@ def test_ranks_agree_if_the_vector_comes_in_blocks(spark):
     assert same_rows(whole, matvec(cells, x, "join").collect(), rel=1e-12) is None
 
 
+def test_ranks_settle(spark, links):
+    adj = G.adjacency_lists(links, G.vertex_set(links))
+    rows = G.settled_pagerank(adj, 1e-4).collect()
+    steps = rows[0].steps
+    assert {(r.steps, r.change) for r in rows} == {(steps, rows[0].change)} and rows[0].change < 1e-4
+    assert same_rows([(r.id, r.rank) for r in rows], G.pagerank(adj, steps).collect(), rel=1e-12) is None
+
+
 def test_top_pages_from_snapshots(spark, links, scratch):
     top = plans.top_pages_by_snapshots(links, scratch + "/top", k=2).collect()
     assert [r.page for r in top] == ["C", "B"]

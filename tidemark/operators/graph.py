@@ -17,6 +17,8 @@ the plan from growing with the number of steps.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -27,6 +29,8 @@ from tidemark.session import checkpoint_root
 
 ALPHA = 0.15
 
+log = logging.getLogger(__name__)
+
 
 def edges_of(page_links: DataFrame, page: str = "page", links: str = "links") -> DataFrame:
     """One ``(src, dst)`` row per link occurrence."""
@@ -150,6 +154,23 @@ def pagerank(adj: DataFrame, iterations: int = 10, alpha: float = ALPHA) -> Data
     return ranks
 
 
+def settled_pagerank(adj: DataFrame, tolerance: float = 1e-6, alpha: float = ALPHA) -> DataFrame:
+    """Ranks after the first step that changes them by less than ``tolerance`` in total.
+
+    Returns ``(id, rank, steps, change)``, the last two the same in every row. Each
+    step shrinks the change to ``1 - alpha`` of the one before at most, so the loop ends.
+    """
+    graph = RankGraph(adj)
+    ranks, steps, change = graph.start(), 0, float("inf")
+    while graph.n and change >= tolerance:
+        new = graph.step(ranks, alpha).checkpoint()
+        change = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
+            F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks, steps = new, steps + 1
+        log.info("rank step %d changed the ranks by %g", steps, change)
+    return ranks.select("id", "rank", F.lit(steps).alias("steps"), F.lit(change).alias("change"))
+
+
 def matrix_step(matrix: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n: int,
                 strategy: str = "row", alpha: float = ALPHA) -> DataFrame:
     """One rank update from a weighted matrix ``(i = dst id, j = src id, v = weight)``.

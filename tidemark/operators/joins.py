@@ -82,3 +82,27 @@ def align_predictions(inputs: DataFrame, predictions: DataFrame, key: str = "row
     """Every input row with its prediction (null where none), in input order."""
     return (inputs.join(predictions.select(key, "prediction"), key, "left")
             .orderBy(order_col))
+
+
+def player_careers(players: DataFrame, batting: DataFrame, salaries: DataFrame) -> DataFrame:
+    """One row per player of any of the three tables, with career sums and bests.
+
+    Each table is brought to one row per player before the join, so no row counts
+    twice. Nulls add nothing; sums and counts without rows are 0, years and the best
+    year's pay are null.
+    """
+    known = F.col("h").isNotNull() & F.col("ab").isNotNull()
+    at_bats = F.sum(F.when(known, F.col("ab")))
+    played = batting.groupBy("player_id").agg(
+        F.min("year_id").alias("first_year"), F.max("year_id").alias("last_year"),
+        F.count_distinct("year_id").alias("seasons"), F.count_distinct("team_id").alias("teams"),
+        F.sum("g").alias("games"), F.sum("hr").alias("home_runs"),
+        F.when(at_bats != 0, F.sum(F.when(known, F.col("h"))) / at_bats).alias("average"))
+    paid = (salaries.groupBy("player_id", "year_id").agg(F.sum("salary").alias("year"))
+            .groupBy("player_id").agg(F.sum("year").alias("paid"), F.max("year").alias("best_paid")))
+    names = players.groupBy("player_id").agg(F.max(F.concat("name_given", F.lit(" "), "name_last")).alias("name"))
+    zero = lambda column, kind: F.coalesce(F.col(column), F.lit(0)).cast(kind).alias(column)
+    return names.join(played, "player_id", "full").join(paid, "player_id", "full").where(
+        "player_id is not null").select(
+        "player_id", "name", "first_year", "last_year", *[zero(c, "bigint") for c in (
+            "seasons", "teams", "games", "home_runs")], "average", zero("paid", "double"), "best_paid")

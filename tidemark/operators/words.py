@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import words_of
@@ -68,3 +68,31 @@ def divisible_length_words(words: DataFrame) -> DataFrame:
 def approx_distinct_words(words: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (one row)."""
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, source, n, lines)``: occurrences and distinct line numbers of each word in each source.
+
+    Occurrences are counted per line first, so a frequent word moves one row per line at most.
+    """
+    per_line = (lines.select("source", "line_no", F.explode(words_of(F.col("text"))).alias("word"))
+                .groupBy("word", "source", "line_no").agg(F.count(F.lit(1)).alias("n")))
+    return per_line.groupBy("word", "source").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_set("line_no")).alias("lines"))
+
+
+def distinctive_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` best words of each source by ``n * ln(sources / sources with the word)``.
+
+    Words found in every source score 0 and are left out; ties go by word. Sources
+    without any word still count among the sources.
+    """
+    counts = (lines.select("source", F.explode(words_of(F.col("text"))).alias("word"))
+              .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")))
+    books = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    total = lines.agg((F.count_distinct("source") + F.max(F.col("source").isNull().cast("int"))).alias("total"))
+    scored = counts.join(books, "word").crossJoin(F.broadcast(total)).withColumn(
+        "score", F.round(F.col("n") * F.log(F.col("total") / F.col("books")), 6)).where("score > 0")
+    best = Window.partitionBy("source").orderBy(F.desc("score"), "word")
+    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "source", F.col("position").cast("int"), "word", "n", "books", "score")

@@ -41,6 +41,12 @@ def cheapest_home_run_seasons(spark: SparkSession, data_dir: str, k: int = 5) ->
         "rank", "player_id", "year_id", "team_id", "stint", "ratio", "name_first", "name_last")
 
 
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career line of every player, also of those missing from one of the tables."""
+    salaries, batting, players = _inputs(spark, data_dir)
+    return joins.player_careers(players, batting, salaries)
+
+
 def season_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     salaries, batting, players = _inputs(spark, data_dir)
     return joins.season_report(players, salaries, batting)
@@ -83,3 +89,21 @@ WHERE p.salary > 0 AND h.hr > 0
 LOWEST_COST_SEASON_SQL = f"""
 SELECT * FROM ({SEASON_COST_SQL}) ORDER BY ratio, player_id, year_id LIMIT 1
 """
+
+
+PLAYER_CAREERS_SQL = """
+WITH b AS (SELECT player_id, min(year_id) AS first_year, max(year_id) AS last_year,
+                  count(DISTINCT year_id) AS seasons, count(DISTINCT team_id) AS teams,
+                  sum(g) AS games, sum(hr) AS home_runs,
+                  sum(CASE WHEN ab IS NOT NULL THEN h END)::DOUBLE
+                      / nullif(sum(CASE WHEN h IS NOT NULL THEN ab END), 0) AS average
+           FROM batting WHERE player_id IS NOT NULL GROUP BY player_id),
+y AS (SELECT player_id, year_id, sum(salary) AS year FROM salaries WHERE player_id IS NOT NULL GROUP BY ALL),
+s AS (SELECT player_id, sum(year) AS paid, max(year) AS best_paid FROM y GROUP BY player_id),
+p AS (SELECT player_id, max(name_given || ' ' || name_last) AS name FROM players
+      WHERE player_id IS NOT NULL GROUP BY player_id),
+ids AS (SELECT player_id FROM b UNION SELECT player_id FROM s UNION SELECT player_id FROM p)
+SELECT player_id, name, first_year, last_year, coalesce(seasons, 0)::BIGINT, coalesce(teams, 0)::BIGINT,
+       coalesce(games, 0)::BIGINT, coalesce(home_runs, 0)::BIGINT, average, coalesce(paid, 0)::DOUBLE, best_paid
+FROM ids LEFT JOIN p USING (player_id) LEFT JOIN b USING (player_id) LEFT JOIN s USING (player_id)
+"""

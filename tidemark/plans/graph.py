@@ -112,6 +112,11 @@ def pagerank_ranks(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     return G.pagerank(_adjacency(spark, data_dir), iterations)
 
 
+def pagerank_convergence(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Ranks iterated until they settle, with the number of steps taken."""
+    return G.settled_pagerank(_adjacency(spark, data_dir), tolerance)
+
+
 # ---- resumable ranking -------------------------------------------------------
 
 def _last_saved_step(spark: SparkSession, state_dir: str) -> int:

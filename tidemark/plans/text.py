@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import words as W
 from tidemark.plans.tables import table
+from tidemark.session import work_dir
 
 
 def _words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,23 @@ def write_bands(banded: DataFrame, out: str) -> None:
      .write.mode("overwrite").partitionBy("band").text(out))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word and book: how often it occurs and on which lines.
+
+    The index is stored in files clustered by word, so a lookup reads few of them.
+    """
+    lines = table(spark, data_dir, "text_lines")
+    found = W.word_index(lines)
+    out = work_dir(spark, "word_index")
+    found.repartitionByRange("word", "source").sortWithinPartitions("word", "source").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def distinctive_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For each book the ``k`` words that set it apart from the others."""
+    return W.distinctive_words(table(spark, data_dir, "text_lines"), k)
+
+
 def frequent_words(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     return W.frequent_words(word_count(spark, data_dir), min_count)
 
@@ -104,3 +122,26 @@ FROM p ORDER BY length(word) DESC, word LIMIT 5
 """
 
 SHORT_WORD_OCCURRENCES_SQL = f"WITH {WORDS_SQL} SELECT word FROM words WHERE length(word) <= 2"
+
+SOURCE_WORDS_SQL = """
+words AS (
+  SELECT source, line_no, w AS word FROM (
+    SELECT source, line_no,
+           lower(regexp_replace(regexp_replace(piece, '[^A-Za-z'']', '', 'g'), '^''+|''+$', '', 'g')) AS w
+    FROM (SELECT source, line_no, unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS piece FROM text_lines))
+  WHERE w <> '')
+"""
+
+WORD_INDEX_SQL = f"""
+WITH {SOURCE_WORDS_SQL}
+SELECT word, source, count(*)::BIGINT AS n, list_sort(list(DISTINCT line_no)) AS lines FROM words GROUP BY ALL
+"""
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH {SOURCE_WORDS_SQL}, c AS (SELECT source, word, count(*)::BIGINT AS n FROM words GROUP BY ALL),
+b AS (SELECT word, count(*)::BIGINT AS books FROM c GROUP BY word),
+t AS (SELECT count(DISTINCT source) + max(CAST(source IS NULL AS INTEGER)) AS total FROM text_lines),
+s AS (SELECT source, word, n, books, round(n * ln(total / books), 6) AS score FROM c JOIN b USING (word), t)
+SELECT * FROM (SELECT source, row_number() OVER (PARTITION BY source ORDER BY score DESC, word)::INTEGER AS position,
+                      word, n, books, score FROM s WHERE score > 0) WHERE position <= 20
+"""
