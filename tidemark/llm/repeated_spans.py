@@ -37,7 +37,7 @@ ship_by_value(__name__)
 
 LENGTH = 100
 K = 36
-PLACES = "key long, around long, id long, tie int, start int, last int, known boolean"
+PLACES = "key long, around long, id long, tie int, start int, more int, known boolean"
 
 
 def run_hashes(raw: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
@@ -86,22 +86,24 @@ def _identity() -> tuple[Column, Column]:
             F.hash("text").alias("tie"))
 
 
-def _batch(columns: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of ``PLACES``; what repeats an earlier row of this batch is known and dealt anywhere."""
+def _batch(columns: list[np.ndarray], single: bool) -> pa.RecordBatch:
+    """Rows of ``PLACES``, with ``more`` strings after the first; what repeats an earlier row of this batch is known and dealt anywhere."""
     key, around, id_, tie, start, last = columns
     order = np.lexsort((start, tie, id_, around))
     same = np.diff(around[order], prepend=~around[order[:1]]) == 0
     group = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
     first, known = order[group], np.zeros(len(order), bool)
     known[order] = (id_[order] != id_[first]) | (tie[order] != tie[first]) | (start[order] != start[first])
+    if single:  # single strings have no surroundings of their own to send
+        around = np.zeros_like(key)
     key = np.where(known, mix(key + id_.view(np.uint64) + start.astype(np.uint64)), key)
     return pa.RecordBatch.from_arrays(
         [pa.array(key.view(np.int64)), pa.array(around.view(np.int64)), pa.array(id_), pa.array(tie),
-         pa.array(start.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(known)],
+         pa.array(start.astype(np.int32)), pa.array((last - start).astype(np.int32)), pa.array(known)],
         [field.split()[0] for field in PLACES.split(", ")])
 
 
-def _gathered(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+def _gathered(found: Iterator[tuple], single: bool = False) -> Iterator[pa.RecordBatch]:
     """Batches of about a million rows from the rows of single documents."""
     held, size = [], 0
     for id_, tie, (key, around, start, last) in found:
@@ -109,10 +111,10 @@ def _gathered(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
             held.append((key, around, np.full(len(key), id_), np.full(len(key), tie, np.int32), start, last))
             size += len(key)
         if size >= 1_000_000:
-            yield _batch([np.concatenate(column) for column in zip(*held)])
+            yield _batch([np.concatenate(column) for column in zip(*held)], single)
             held, size = [], 0
     if held:
-        yield _batch([np.concatenate(column) for column in zip(*held)])
+        yield _batch([np.concatenate(column) for column in zip(*held)], single)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -133,27 +135,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     places = keyed.where(F.octet_length("text") >= LENGTH).mapInArrow(find, PLACES)
     sorted_places = places.withColumn("edge", F.min("around").over(alike) != F.max("around").over(alike))
     settled = written(sorted_places.withColumn("known", F.col("known") | (here != first)).where(
-        "known or edge").select("id", "tie", "start", "last", "known"), "anchors")
+        "known or edge").select("id", "tie", "start", "more", "known"), "anchors")
 
     edges = settled.where("not known").groupBy("id", "tie").agg(
-        F.collect_set(F.struct("start", "last")).alias("edges"))
+        F.collect_set(F.struct("start", "more")).alias("edges"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def strings(text, edges):
-            at = np.unique(np.concatenate([np.arange(e["start"], e["last"] + 1) for e in edges]))
+            at = np.unique(np.concatenate([np.arange(e["start"], e["start"] + e["more"] + 1) for e in edges]))
             key = run_hashes(_bytes(text), [LENGTH])[0][at]
             return key, key, at, at
 
-        return _gathered((id_, tie, strings(text, edges)) for batch in batches for id_, tie, text, edges in zip(
-            batch["id"].to_pylist(), batch["tie"].to_pylist(), batch["text"], batch["edges"].to_pylist()))
+        return _gathered(((id_, tie, strings(text, edges)) for batch in batches for id_, tie, text, edges in zip(
+            batch["id"].to_pylist(), batch["tie"].to_pylist(), batch["text"], batch["edges"].to_pylist())), single=True)
 
     single = keyed.join(edges, ["id", "tie"]).select("id", "tie", "text", "edges").mapInArrow(compare, PLACES)
     first = F.first(here).over(Window.partitionBy("key").orderBy("id", "tie", "start"))
     late = single.withColumn("known", F.col("known") | (here != first)).where("known")
-    spans = settled.where("known").select("id", "tie", "start", "last").union(
-        late.select("id", "tie", "start", "last"))
+    spans = settled.where("known").select("id", "tie", "start", "more").union(
+        late.select("id", "tie", "start", "more"))
     return spans.groupBy("id", "tie").agg(F.collect_list(F.struct(
-        "start", (F.col("last") + LENGTH).alias("end"))).alias("spans"))
+        "start", (F.col("start") + F.col("more") + LENGTH).alias("end"))).alias("spans"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
