@@ -105,3 +105,17 @@ def test_training_reaches_tube_on_separable_data(spark):
     assert check == pytest.approx(dict(enumerate(settings.objectives)), rel=1e-6)
     zero = E.svr_objectives(bagged, weights.limit(0)).collect()
     assert all(r.objective > max(settings.objectives) for r in zero)
+
+
+def test_thresholds_match_counting(spark):
+    rows = [(float(i % 3 == 0), (i * 7 % 11) / 10) for i in range(40)]
+    got = E.threshold_table(spark.createDataFrame(rows, "label double, score double")).collect()
+    assert {r.threshold for r in got} == {score for _, score in rows}
+    for r in got:
+        called = [label for label, score in rows if score >= r.threshold]
+        missed = [label for label, score in rows if score < r.threshold]
+        assert (r.hits, r.false_alarms, r.misses, r.correct_absences) == (
+            called.count(1), called.count(0), missed.count(1), missed.count(0))
+        assert r.percent == pytest.approx(100 * (r.hits + r.correct_absences) / 40)
+    absent = E.threshold_table(spark.createDataFrame([(0.0, 0.5)], "label double, score double")).first()
+    assert (absent.precision, absent.recall, absent.percent) == (0.0, None, 0.0)

@@ -5,6 +5,7 @@ from tests.helpers import same_rows
 from tidemark.operators import graph as G
 from tidemark.operators.linalg import matvec
 from tidemark.plans import graph as plans
+from tidemark.plans.page_store import PageStore
 from tidemark.sources import adjacency_io
 
 # Invented pages; E is not well-formed and Talk~A has a rejected name.
@@ -127,3 +128,27 @@ def test_lenient_mode_reads_tag_soup(spark):
     assert list(got.hrefs) == ["/a", "/b&c"] and got.well_formed
     strict = L.extract_hrefs(pages, scope=("nav", "id", "menu")).first()
     assert list(strict.hrefs) == [] and not strict.well_formed
+
+
+def test_frontier_and_pages_are_all_vertices(spark, sf01):
+    frontier = plans.crawl_frontier(spark, sf01).collect()
+    pages = {r.page for r in plans.page_links(spark, sf01).select("page").collect()}
+    assert {r.id for r in frontier} | pages == {r.id for r in plans.graph_vertices(spark, sf01).collect()}
+    assert not {r.id for r in frontier} & pages and len({r.id for r in frontier}) == len(frontier)
+    assert all(1 <= r.citing_pages <= r.links and r.rank > 0 for r in frontier)
+    assert {r.status for r in frontier} == {"dropped", "missing"}
+
+
+def test_page_store_does_not_depend_on_order_or_repeats(spark, scratch):
+    page = '{}:<div id="bodyContent"><a href="./{}.html"/></div>'
+    rows = [("b", 1, page.format("A", "New")), ("a", 9, page.format("A", "Old")), ("a", 2, page.format("B", "X")),
+            ("a", 3, page.format("B", "Y")), ("c", 4, "A:<div"), ("c", 5, "no colon")]
+    lines = spark.createDataFrame(rows, "dump_file string, line_id long, line string")
+    expected = {("A", ("New",), "b", 1, 2), ("B", ("Y",), "a", 3, 2)}
+    for name, merges in {"one": [["a"], ["b"], ["c"]], "other": [["c", "b"], ["b", "a"], ["a"]]}.items():
+        store = PageStore(spark, f"{scratch}/{name}")
+        for files in merges:
+            store.merge(lines.where(F.col("dump_file").isin(files)))
+        assert {(r.page, tuple(r.links), r.dump_file, r.line_id, r.versions) for r in store.pages().collect()} == expected
+        assert {(r.dump_file, r["lines"], r.kept) for r in store.merged_files().collect()} == {
+            ("a", 3, 3), ("b", 1, 1), ("c", 2, 0)}

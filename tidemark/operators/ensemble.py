@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
+from tidemark.operators.ordering import running_totals
 from tidemark.session import checkpoint_root
 
 ship_by_value(__name__)
@@ -317,3 +318,25 @@ def accuracy(scores: DataFrame, threshold: float = 0.48) -> DataFrame:
     agg = scores.agg(F.count(F.lit(1)).alias("total"), F.count_if(hit).alias("correct"))
     return agg.select(F.col("total").cast("bigint"), F.col("correct").cast("bigint"),
                       (F.lit(100.0) * F.col("correct") / F.col("total")).alias("percent"))
+
+
+def threshold_table(scores: DataFrame) -> DataFrame:
+    """What each distinct score would mean as the threshold for calling a row present.
+
+    Columns: ``threshold``, the counts ``hits``, ``false_alarms``, ``misses`` and
+    ``correct_absences``, then ``precision``, ``recall`` (null if no row is
+    present) and ``percent`` of rows called rightly.
+    """
+    present = F.col("label") == 1.0
+    steps = scores.groupBy(F.col("score").alias("threshold")).agg(
+        F.count_if(present).alias("hits"), F.count_if(~present).alias("false_alarms"))
+    totals = scores.agg(F.count_if(present).alias("present"), F.count_if(~present).alias("absent"))
+    counts = running_totals(steps, [F.desc("threshold")], ["hits", "false_alarms"]).crossJoin(
+        F.broadcast(totals)).withColumns({
+            "misses": F.col("present") - F.col("hits"),
+            "correct_absences": F.col("absent") - F.col("false_alarms")})
+    return counts.select(
+        "threshold", "hits", "false_alarms", "misses", "correct_absences",
+        (F.col("hits") / (F.col("hits") + F.col("false_alarms"))).alias("precision"),
+        F.when(F.col("present") > 0, F.col("hits") / F.col("present")).alias("recall"),
+        (100.0 * (F.col("hits") + F.col("correct_absences")) / (F.col("present") + F.col("absent"))).alias("percent"))

@@ -162,3 +162,35 @@ def bag_samples(df: DataFrame, bags: int = 10, rate: float = 0.63, seed: int = 1
     """Each row joins each bag independently with probability ``rate``: ``+bag``."""
     exploded = df.withColumn("bag", F.explode(F.sequence(F.lit(0), F.lit(bags - 1))))
     return exploded.where(keyed_uniform(seed, "bag", key, "bag") < F.lit(rate))
+
+
+def species_by_month(lines: DataFrame, line: str = "line") -> DataFrame:
+    """How often each species is reported, by month: one row per species field and month with complete lines.
+
+    Columns: ``species`` (field number), ``month``, ``name`` (from the header
+    lines, the smallest if they differ), ``checklists``, ``reported`` (neither
+    '0' nor '?') and ``frequency``. Each line sends only the species it reports.
+    """
+    everywhere = F.sequence(F.lit(SPECIES_FIRST), F.lit(SPECIES_LAST))
+
+    def species_fields(fields: Column) -> Column:
+        return F.slice(fields, SPECIES_FIRST + 1, SPECIES_LAST - SPECIES_FIRST + 1)
+
+    month = F.when(_field("checklist", 5).rlike("^[0-9]+$"), _field("checklist", 5).try_cast("int"))
+    reported = F.filter(F.transform(species_fields(F.col("checklist")), lambda value, i: F.when(
+        ~value.isin("0", "?"), i + SPECIES_FIRST)), lambda species: species.isNotNull())
+    # Each line also counts once under field -1, which gives the checklists of its month.
+    counts = split_blocks(lines.where(line_is_complete(line)), line).select(
+        month.alias("month"), F.explode(F.concat(F.array(F.lit(-1)), reported)).alias("species")).where(
+        "month is not null").groupBy("month", "species").agg(F.count("*").alias("reported"))
+    months = counts.where("species = -1").select(
+        "month", F.col("reported").alias("checklists"), F.explode(everywhere).alias("species"))
+
+    fields = F.split(F.col(line), ",", -1)
+    names = lines.where(F.get(fields, 0) == HEADER_FIRST_FIELD).select(
+        F.posexplode(species_fields(fields)).alias("at", "name")).groupBy(
+        (F.col("at") + SPECIES_FIRST).alias("species")).agg(F.min("name").alias("name"))
+    filled = F.coalesce("reported", F.lit(0))
+    return months.join(counts, ["month", "species"], "left").join(names, "species", "left").select(
+        "species", "month", "name", "checklists", filled.alias("reported"),
+        (filled / F.col("checklists")).alias("frequency"))

@@ -42,6 +42,20 @@ def vertex_set(page_links: DataFrame, page: str = "page", links: str = "links")
     return page_links.select(F.explode(F.concat(F.array(page), links)).alias("id")).distinct()
 
 
+def uncrawled_targets(page_links: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Link targets that are not pages themselves: ``id``, ``status``, ``citing_pages``, ``links``.
+
+    ``status`` is 'dropped' for the names in ``dropped`` (column ``page``), whose
+    page was fetched but not kept, else 'missing'. Links are counted per citing
+    page first, so a target that every page links to is no hot key.
+    """
+    cited = edges_of(page_links).groupBy("dst", "src").agg(F.count("*").alias("links")).groupBy(
+        F.col("dst").alias("id")).agg(F.count("*").alias("citing_pages"), F.sum("links").alias("links"))
+    seen = dropped.select(F.col("page").alias("id")).distinct().withColumn("status", F.lit("dropped"))
+    return cited.join(page_links.select(F.col("page").alias("id")), "id", "left_anti").join(seen, "id", "left").select(
+        "id", F.coalesce("status", F.lit("missing")).alias("status"), "citing_pages", "links")
+
+
 def adjacency_lists(page_links: DataFrame, vertices: DataFrame,
                     page: str = "page", links: str = "links") -> DataFrame:
     """``(id, links, out_degree)`` for every vertex; links sorted, repeats kept."""

@@ -117,6 +117,14 @@ def pagerank_convergence(spark: SparkSession, data_dir: str, tolerance: float =
     return G.settled_pagerank(_adjacency(spark, data_dir), tolerance)
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """All link targets without a usable page, with their citations and rank."""
+    lines = table(spark, data_dir, "page_dump")
+    links = cut_lineage(page_links_of(lines))
+    ranks = G.pagerank(G.adjacency_lists(links, G.vertex_set(links)), iterations)
+    return G.uncrawled_targets(links, split_page_lines(lines).select("page")).join(ranks, "id")
+
+
 # ---- resumable ranking -------------------------------------------------------
 
 def _last_saved_step(spark: SparkSession, state_dir: str) -> int:

@@ -15,7 +15,7 @@ from tidemark.operators import ensemble as E
 from tidemark.operators import features as M
 from tidemark.operators.joins import align_predictions as align
 from tidemark.plans.tables import table
-from tidemark.session import work_dir
+from tidemark.session import cut_lineage, work_dir
 from tidemark.sources.ensemble_io import load_ensemble, save_ensemble
 from tidemark.sources.examples_io import format_examples
 
@@ -95,6 +95,16 @@ def presence_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.accuracy(score_presence_ensemble(spark, data_dir))
 
 
+def presence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every possible decision threshold would mean on the TEST rows."""
+    return E.threshold_table(cut_lineage(score_presence_ensemble(spark, data_dir)))
+
+
+def species_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of checklists that report each species, month by month."""
+    return M.species_by_month(table(spark, data_dir, "checklists"))
+
+
 def predict_lines(lines: DataFrame, ensemble_path: str) -> DataFrame:
     """Clean unlabelled lines and predict: ``(row_id, event_id, prediction)``."""
     weights, settings = load_ensemble(lines.sparkSession, ensemble_path)
@@ -153,3 +163,20 @@ def presence_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_presence_job(table(spark, data_dir, "checklists"),
                             table(spark, data_dir, "checklists_unlabelled"),
                             work_dir(spark, "presence_end_to_end"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SPECIES_BY_MONTH_SQL = """
+WITH f AS (SELECT string_split(line, ',') AS f FROM checklists),
+kept AS (SELECT f, CAST(f[6] AS INTEGER) AS month FROM f
+         WHERE f[1] <> 'SAMPLING_EVENT_ID' AND f[5] <> '?' AND f[7] <> '?' AND trim(f[2]) <> ''
+           AND regexp_full_match(f[6], '[0-9]+')),
+fields AS (SELECT month, unnest(range(19, 953)) AS species, unnest(f[20:953]) AS value FROM kept),
+names AS (SELECT species, min(name) AS name
+          FROM (SELECT unnest(range(19, 953)) AS species, unnest(f[20:953]) AS name
+                FROM f WHERE f[1] = 'SAMPLING_EVENT_ID') GROUP BY species)
+SELECT species::INTEGER, month, any_value(name), count(*),
+       count(*) FILTER (value NOT IN ('0', '?')) AS reported, reported / count(*)
+FROM fields LEFT JOIN names USING (species) GROUP BY species, month
+"""
