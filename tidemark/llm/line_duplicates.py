@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
-from tidemark.llm.set_join import candidates, described, hub_candidates, rarity
+from tidemark.llm.set_join import candidates, described, hub_candidates, rarest_first, rarity
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, word_hashes
 
@@ -34,22 +34,26 @@ PERCENT = 90
 BROADCAST_ROWS = 100_000
 
 
-def _line_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row and number of each line that has words enough; owner and hash of each distinct word."""
+def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row and number of each line that has words enough; owner and hash of each distinct word, rarest first."""
     lines = [(row, number, line.split()) for row, text in enumerate(texts)
              for number, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n"))]
     sizes = np.array([len(words) for _, _, words in lines], np.int64)
     flat = chain.from_iterable(words for _, _, words in lines)
-    words = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, sizes.sum())
-    owner = np.repeat(np.arange(len(lines)), sizes)
-    order = np.lexsort((words, owner))
-    owner, words = owner[order], words[order]
-    new = (np.diff(owner, prepend=-1) != 0) | (words != np.roll(words, 1))
-    owner, words = owner[new], words[new]
+    hashes, at = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, sizes.sum()), return_inverse=True)
+    order = rarest_first(hashes, counts)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    # One number holds a word's line and rank, so a single sort orders all lines.
+    words = np.repeat(np.arange(len(lines)) << 32, sizes) | rank[at]
+    words.sort()
+    words = words[np.diff(words, prepend=-1) != 0]
+    owner = words >> 32
     kept = np.bincount(owner, minlength=len(lines)) >= MIN_WORDS
     inside = kept[owner]
-    at = np.array([line[:2] for line in lines], np.int64).reshape(-1, 2)[kept]
-    return at[:, 0], at[:, 1], (np.cumsum(kept) - 1)[owner[inside]], words[inside]
+    places = np.array([line[:2] for line in lines], np.int64).reshape(-1, 2)[kept]
+    return (places[:, 0], places[:, 1], (np.cumsum(kept) - 1)[owner[inside]],
+            hashes[order][words[inside] & 0xFFFFFFFF])
 
 
 def described_lines(docs: DataFrame, percent: int) -> DataFrame:
@@ -58,13 +62,13 @@ def described_lines(docs: DataFrame, percent: int) -> DataFrame:
     ``doc_id``, ``line`` (from 0), ``same`` (128 bits that stand for the word set),
     ``n`` (its size), ``sketch`` and ``prefix``.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(rarity(docs, word_hashes))
+    counts = docs.sparkSession.sparkContext.broadcast(rarity(docs, lambda texts: word_hashes("\n".join(text or "" for text in texts))))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                row, line, owner, words = _line_words(batch["text"].to_pylist())
+                row, line, owner, words = _line_words(batch["text"].to_pylist(), counts.value)
                 begin = np.flatnonzero(np.diff(owner, prepend=-1))
                 sums = [np.add.reduceat(mix(words ^ np.uint64(salt)), begin) if len(begin) else words
                         for salt in (0, 77)]
@@ -72,7 +76,7 @@ def described_lines(docs: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(row)), pa.array(line.astype(np.int32)),
                      pa.array([same[k:k + 16] for k in range(0, len(same), 16)], pa.binary()),
-                     *described(owner, words, len(row), counts.value, percent)],
+                     *described(owner, words, len(row), percent)],
                     ["doc_id", "line", "same", "n", "sketch", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

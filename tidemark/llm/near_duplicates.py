@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
 from tidemark.llm.components import components
-from tidemark.llm.set_join import candidates, described, rarity
+from tidemark.llm.set_join import candidates, described, rarest_first, rarity
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, shingle_set
 
@@ -174,15 +174,16 @@ def _left_over(members: DataFrame, groups: DataFrame, bodies: DataFrame, shingle
     texts = written(labelled.join(mixed, "bucket").select("text_key", "part").distinct().join(
         bodies, "text_key"), "open-texts")
     items_of = lambda text: shingle_set(text, shingle_words)
-    counts = texts.sparkSession.sparkContext.broadcast(rarity(texts, items_of))
+    counts = texts.sparkSession.sparkContext.broadcast(rarity(
+        texts, lambda texts: np.concatenate([*map(items_of, texts), np.empty(0, np.uint64)])))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [items_of(text.as_py()) for text in batch["text"]]
+            found = [items[rarest_first(items, counts.value)] for items in map(items_of, batch["text"].to_pylist())]
             owner = np.repeat(np.arange(len(found)), [len(items) for items in found])
             items = np.concatenate([*found, np.empty(0, np.uint64)])
             yield pa.RecordBatch.from_arrays(
-                [batch["text_key"], batch["part"], *described(owner, items, len(found), counts.value, percent)],
+                [batch["text_key"], batch["part"], *described(owner, items, len(found), percent)],
                 ["text_key", "part", "n", "sketch", "prefix"])
 
     sets = texts.select("text_key", "part", "text").mapInArrow(

@@ -29,14 +29,15 @@ SLOTS = 1 << 18
 def rarity(rows: DataFrame, items_of: Callable) -> np.ndarray:
     """How many items fall in each slot.
 
-    ``items_of`` gives all items (64-bit hashes) behind a row's ``text``.
+    ``items_of`` gives all items (64-bit hashes) behind a list of ``text`` values.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            items = np.concatenate([items_of(text.as_py()) for text in batch["text"]] or [np.empty(0, np.uint64)])
-            total += np.bincount(slot(items), minlength=SLOTS)
+            for start in range(0, batch.num_rows, 500):
+                items = items_of(batch["text"].slice(start, 500).to_pylist())
+                total += np.bincount(slot(items), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
@@ -52,10 +53,16 @@ def slot(items: np.ndarray) -> np.ndarray:
     return (items & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def described(owner: np.ndarray, items: np.ndarray, n_sets: int, counts: np.ndarray, percent: int) -> tuple:
+def rarest_first(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places of the items in ascending order of rarity, the order that all sets share."""
+    return np.lexsort((items, counts[slot(items)]))
+
+
+def described(owner: np.ndarray, items: np.ndarray, n_sets: int, percent: int) -> tuple:
     """``n``, ``sketch`` and ``prefix`` of many sets at once.
 
-    ``owner`` (ascending) tells the set of each of the distinct ``items``. The
+    ``owner`` (ascending) tells the set of each of the distinct ``items``, which
+    come in the order of :func:`rarest_first` within their set. The
     prefix holds the rarest items, enough to meet every set that is ``percent`` %
     similar. In the sketch, an item that only one set has changes one bit at most.
     """
@@ -65,8 +72,7 @@ def described(owner: np.ndarray, items: np.ndarray, n_sets: int, counts: np.ndar
     sketches = np.zeros(n_sets, np.uint64)
     sketches[size > 0] = np.bitwise_xor.reduceat(bits, begin[size > 0]) if len(items) else 0
     length = np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
-    order = np.lexsort((items, counts[slot(items)], owner))
-    taken = order[np.arange(len(items)) - begin[owner] < length[owner]]
+    taken = np.arange(len(items)) - begin[owner] < length[owner]
     offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
     return (pa.array(size.astype(np.int32)), pa.array(sketches.view(np.int64)),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(items[taken].view(np.int64))))
