@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tidemark.operators import ensemble as E
@@ -101,10 +103,31 @@ def test_training_reaches_tube_on_separable_data(spark):
         pred_pos = w.get((bag, 1), 0) + w.get((bag, 2), 0)
         pred_neg = w.get((bag, 1), 0) + w.get((bag, 3), 0)
         assert pred_pos > 0.5 > pred_neg
-    check = {r.bag: r.objective for r in E.svr_objectives(bagged, weights).collect()}
-    assert check == pytest.approx(dict(enumerate(settings.objectives)), rel=1e-6)
-    zero = E.svr_objectives(bagged, weights.limit(0)).collect()
-    assert all(r.objective > max(settings.objectives) for r in zero)
+    for gap in E.training_gaps(bagged, weights, settings).collect():
+        off = [abs(label - sum(w.get((bag, k), 0) * v for k, v in f.items()))
+               for bag, label, f in rows if bag == gap.bag]
+        objective = (sum(v * v for (bag, _), v in w.items() if bag == gap.bag) / 2
+                     + sum(max(0, r - 0.1) for r in off))
+        assert gap.examples == 120
+        assert gap.objective == pytest.approx(objective)
+        assert gap.objective == pytest.approx(settings.objectives[gap.bag])
+        assert 0 < gap.lower_bound <= gap.objective
+        assert gap.gap <= 0.01
+
+
+def test_training_an_empty_bag_and_unequal_scales(spark):
+    draw = random.Random(3)
+    rows = [(1, float(draw.random() < 0.4), {1: 2000.0 + i % 9, 2: draw.random(), 3 + i % 20: 1e-3})
+            for i in range(300)]
+    bagged = spark.createDataFrame(rows, "bag int, label double, features map<int,double>")
+    weights, settings = E.train_ensemble(bagged, E.SvrSettings(dimension=30, bags=2))
+    empty, full = E.training_gaps(bagged, weights, settings).orderBy("bag").collect()
+    assert settings.zero_models == [0]
+    assert tuple(empty) == (0, 0, 0.0, 0.0, 0.0)
+    assert full.examples == 300 and full.gap <= 0.01
+    zero = E.training_gaps(bagged, weights.limit(0), settings).orderBy("bag").collect()[1]
+    assert zero.objective > full.objective >= zero.lower_bound
+    assert zero.gap > 0.01
 
 
 def test_thresholds_match_counting(spark):

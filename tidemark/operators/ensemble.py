@@ -1,23 +1,27 @@
-"""Bagged linear support vector regression: training, scoring, thresholds.
+"""Bagged linear support vector regression: training, proven gaps, scoring, thresholds.
 
 Training minimises, for every bag b independently,
 
     f_b(w) = 1/2 ||w||^2 + C * sum_i max(0, |y_i - w . x_i| - epsilon)
 
-(L2-regularised, L1-loss SVR without intercept; Ho and Lin, JMLR 2012). The
-examples never leave the executors: every optimisation step is one Spark job
-in which each task scores its rows for every bag and returns partial loss and
-gradient sums, which one small aggregation adds up. The driver holds only
-the bags x features weights and runs L-BFGS on them. The piecewise-linear
-loss is smoothed (a Huber-style rounding of width mu at the kink) and mu is
-lowered in stages, each stage warm-started from the previous one; features
-are rescaled and the dense ones decorrelated (on the driver only, see
-:func:`preconditioner`) so that a year column and 0/1 flags are equally easy
-to fit. All bags are trained in the same jobs.
+(L2-regularised, L1-loss SVR without intercept; Ho and Lin, JMLR 2012) by an
+interior-point method. The loss is smoothed by a logarithmic barrier of width
+mu, which gives every example a number a in (-C, C), and
+
+    sum a*y - epsilon * sum |a| - 1/2 ||sum a*x||^2
+
+is then a proven lower bound of the minimum. Newton steps lower f while mu
+shrinks, until the bound shows that a bag is close enough to its minimum. Newton
+steps don't depend on the features' scales, so a year and a 0/1 flag fit equally well.
+
+The examples never leave the executors. A step is two Spark jobs for all bags
+together: one adds up gradients and second derivatives, one tries step lengths.
+The driver holds (dimension + 1)^2 numbers a bag, whatever the number of examples.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,254 +34,216 @@ from tidemark.session import checkpoint_root
 
 ship_by_value(__name__)
 
-LOSS, EXACT_LOSS = -1, -2
+DENSE_ROWS = 2048       # examples turned into a dense block at a time
+BLOCK = 1 << 16         # numbers of a bag's sums that travel as one row
+STEPS = np.append(0.0, 0.5 ** np.arange(16))
+WIDEST, NARROWEST = 0.1, 1e-12  # smoothing widths; below the second, rounding ends the search
 
 
 @dataclass
 class SvrSettings:
+    """``target_gap`` is the proven relative distance from the minimum that ends the training."""
+
     c: float = 1.0
     epsilon: float = 0.1
     dimension: int = 963
     bags: int = 10
-    smoothing: tuple[float, ...] = (0.1, 0.01, 0.001, 0.0001)
-    max_iter: int = 50
-    tol: float = 1e-6
-    history: int = 30
+    target_gap: float = 0.005
     objectives: list[float] = field(default_factory=list)
+    gaps: list[float] = field(default_factory=list)
+    zero_models: list[int] = field(default_factory=list)
+    smoothing: list[float] = field(default_factory=list)
 
     def as_dict(self) -> dict:
         return {"c": self.c, "epsilon": self.epsilon, "dimension": self.dimension,
-                "bags": self.bags, "loss": "l1_svr_no_intercept"}
-
-
-def _rows(batch):
-    bag = batch.column("bag").to_numpy(zero_copy_only=False).astype(np.int64)
-    y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-    idx_col, val_col = batch.column("idx"), batch.column("val")
-    lengths = idx_col.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    flat_idx = idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    flat_val = val_col.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    row_of = np.repeat(np.arange(len(bag)), lengths)
-    return bag, y, flat_idx, flat_val, row_of
-
-
-def _partial_sums(batches, weights, c, eps, mu):
-    """Per task: smoothed loss, exact loss and gradient sums for every bag."""
-    import pyarrow as pa
-
-    n_bags, width = weights.shape
-    loss = np.zeros(n_bags)
-    exact = np.zeros(n_bags)
-    grad = np.zeros(n_bags * width)
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        bag, y, flat_idx, flat_val, row_of = _rows(batch)
-        z = flat_val
-        pred = np.bincount(row_of, weights=weights[bag[row_of], flat_idx] * z, minlength=len(y))
-        r = y - pred
-        t = np.abs(r) - eps
-        quad = (t > 0) & (t <= mu)
-        lin = t > mu
-        h = np.where(lin, t - mu / 2.0, np.where(quad, t * t / (2.0 * mu), 0.0))
-        dh = np.where(lin, 1.0, np.where(quad, t / mu, 0.0))
-        loss += np.bincount(bag, weights=c * h, minlength=n_bags)
-        exact += np.bincount(bag, weights=c * np.maximum(t, 0.0), minlength=n_bags)
-        coef = -c * dh * np.sign(r)
-        grad += np.bincount(bag[row_of] * width + flat_idx, weights=coef[row_of] * z,
-                            minlength=n_bags * width)
-    g = grad.reshape(n_bags, width)
-    bags_out, feats_out, vals_out = [], [], []
-    for b in range(n_bags):
-        nz = np.nonzero(g[b])[0]
-        bags_out += [b, b] + [b] * len(nz)
-        feats_out += [LOSS, EXACT_LOSS] + nz.tolist()
-        vals_out += [loss[b], exact[b]] + g[b, nz].tolist()
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(bags_out, pa.int32()), pa.array(feats_out, pa.int32()),
-         pa.array(vals_out, pa.float64())], names=["bag", "feature", "value"])
+                "bags": self.bags, "target_gap": self.target_gap, "smoothing": self.smoothing,
+                "zero_models": self.zero_models, "loss": "l1_svr_no_intercept"}
 
 
 def prepare_training_rows(bagged: DataFrame, dimension: int = 963) -> DataFrame:
-    """``(bag, label, features map)`` to ``(bag, label, idx, val)`` arrays, persisted reliably."""
+    """``(bag, label, features map)`` to ``(bag, label, idx, val)`` arrays, stored reliably.
+
+    Rows of a bag lie together, so a task sends the sums of one or two bags only.
+    """
     checkpoint_root(bagged.sparkSession)
     entries = F.filter(F.map_entries("features"),
                        lambda e: (e["key"] >= 1) & (e["key"] <= dimension) & (e["value"] != 0))
     rows = bagged.select(F.col("bag").cast("int"), F.col("label").cast("double"),
                          F.transform(entries, lambda e: e["key"]).alias("idx"),
                          F.transform(entries, lambda e: e["value"].cast("double")).alias("val"))
-    return rows.checkpoint()
+    return rows.repartitionByRange("bag", F.xxhash64("label", "idx", "val")).checkpoint()
 
 
-def preconditioner(rows: DataFrame, dimension: int = 963, dense_share: float = 0.5) -> np.ndarray:
-    """A change of variables ``w = T v`` that makes the problem easier for L-BFGS.
+def _blocks(totals: dict):
+    import pyarrow as pa
+
+    for (bag, block), values in totals.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([bag], pa.int32()), pa.array([block], pa.int32()),
+             pa.array([values.tobytes()], pa.binary())], names=["bag", "block", "sums"])
+
+
+def _measured(batches, width: int, measure: Callable):
+    """One task's sums of ``measure(bag, x, y)`` over dense blocks ``x`` of its examples."""
+    sums: dict[int, np.ndarray] = {}
+    for whole in batches:
+        for start in range(0, whole.num_rows, DENSE_ROWS):
+            batch = whole.slice(start, DENSE_ROWS)
+            bags = batch.column("bag").to_numpy()
+            labels = batch.column("label").to_numpy()
+            idx, val = batch.column("idx"), batch.column("val")
+            x = np.zeros((len(bags), width))
+            row = np.repeat(np.arange(len(bags)), np.diff(idx.offsets.to_numpy()))
+            x[row, idx.flatten().to_numpy()] = val.flatten().to_numpy()
+            for bag in np.unique(bags).tolist():
+                got = measure(bag, x[bags == bag], labels[bags == bag])
+                sums[bag] = sums[bag] + got if bag in sums else got
+    yield from _blocks({(bag, start): values[start:start + BLOCK] for bag, values in sums.items()
+                        for start in range(0, len(values), BLOCK)})
+
+
+def _added(batches):
+    """Add up equal blocks of different tasks."""
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        for bag, block, raw in zip(*(column.to_pylist() for column in batch.columns)):
+            values = np.frombuffer(raw)
+            totals[bag, block] = totals[bag, block] + values if (bag, block) in totals else values
+    yield from _blocks(totals)
+
 
-    Sparse features are divided by their root mean square. Features present
-    in more than ``dense_share`` of the rows (year, date parts, effort,
-    covariates - a few dozen at most) are also decorrelated: their block of
-    ``T`` is the inverse square root of their second-moment matrix, which
-    removes the near-collinearity of columns that are almost constant.
-    The statistics come from two aggregations; the matrix is
-    (dimension + 1)^2 numbers on the driver.
+def _sums(rows: DataFrame, width: int, measure: Callable) -> dict[int, np.ndarray]:
+    """Per bag, the sum of ``measure`` over all its examples; bags without examples are absent."""
+    schema = "bag int, block int, sums binary"
+    got = (rows.mapInArrow(lambda batches: _measured(batches, width, measure), schema)
+           .repartition("bag", "block").mapInArrow(_added, schema).toArrow().sort_by("block"))
+    parts: dict[int, list] = {}
+    for bag, raw in zip(got["bag"].to_pylist(), got["sums"].to_pylist()):
+        parts.setdefault(bag, []).append(np.frombuffer(raw))
+    return {bag: np.concatenate(blocks) for bag, blocks in parts.items()}
+
+
+def _smooth(z: np.ndarray, c: float, mu: float):
+    """``max over 0 < a < c of a*z + mu*(log a + log(c - a))``, its slope ``a`` and curvature."""
+    small = 2 * mu * c / (2 * mu + np.sqrt((z * c) ** 2 + 4 * mu * mu) + np.abs(z) * c)
+    a = np.where(z > 0, c - small, small)
+    value = a * z + mu * (np.log(small) + np.log(c - small))
+    return value, a, 1 / (mu * (small ** -2 + (c - small) ** -2))
+
+
+def _multipliers(residual: np.ndarray, s: SvrSettings, mu: float):
+    """Each example's number a in (-C, C), and the curvature of its smoothed loss."""
+    _, over, bend_over = _smooth(residual - s.epsilon, s.c, mu)
+    _, under, bend_under = _smooth(-residual - s.epsilon, s.c, mu)
+    return over - under, bend_over + bend_under
+
+
+def _lower_bound(ay: float, a_abs: float, ax: np.ndarray, epsilon: float) -> float:
+    """The proven bound for multipliers a, scaled by the best factor in [0, 1]."""
+    gain, square = ay - epsilon * a_abs, float(ax @ ax)
+    scale = min(max(gain / square, 0.0), 1.0) if square > 0 else float(gain > 0)
+    return scale * gain - scale * scale * square / 2
+
+
+def _loss(residual: np.ndarray, s: SvrSettings) -> float:
+    return s.c * np.maximum(np.abs(residual) - s.epsilon, 0).sum()
+
+
+def _newton_direction(gradient: np.ndarray, second: np.ndarray) -> np.ndarray:
+    scale = 1 / np.sqrt(np.diag(second))
+    return -scale * np.linalg.solve(second * np.outer(scale, scale), scale * gradient)
+
+
+def _relative_gap(objective: float, bound: float) -> float:
+    return max(objective - bound, 0.0) / objective if objective > 0 else 0.0
+
+
+def _minimise(rows: DataFrame, s: SvrSettings, weights: np.ndarray, mu: np.ndarray, keep: bool = False):
+    """Lower each bag's objective and raise its bound until they are close enough.
+
+    Changes ``weights`` and ``mu`` in place; with ``keep`` the objective of the given
+    weights is the one to be matched by the bound. Returns ``(examples, objectives, bounds)``.
     """
-    n = max(rows.count(), 1)
-    entries = rows.select(F.explode(F.arrays_zip("idx", "val")).alias("e"))
-    per = (entries.groupBy(F.col("e.idx").alias("f"))
-           .agg(F.sum(F.col("e.val") * F.col("e.val")).alias("sq"), F.count(F.lit(1)).alias("cnt"))
-           .collect())
-    width = dimension + 1
-    rms = np.ones(width)
-    dense = []
-    for r in per:
-        if r["sq"] and r["sq"] > 0:
-            rms[r["f"]] = float(np.sqrt(r["sq"] / n))
-        if r["cnt"] > dense_share * n:
-            dense.append(int(r["f"]))
-    t = np.diag(1.0 / rms)
-    if dense:
-        dense = sorted(dense)
-        pairs = (rows.select(F.filter(F.arrays_zip("idx", "val"),
-                                      lambda e: e["idx"].isin(dense)).alias("d"))
-                 .select(F.explode(F.col("d")).alias("a"), F.col("d"))
-                 .select("a", F.explode("d").alias("b"))
-                 .groupBy(F.col("a.idx").alias("i"), F.col("b.idx").alias("j"))
-                 .agg(F.sum(F.col("a.val") * F.col("b.val")).alias("s"))
-                 .collect())
-        pos = {f: k for k, f in enumerate(dense)}
-        m = np.zeros((len(dense), len(dense)))
-        for r in pairs:
-            m[pos[r["i"]], pos[r["j"]]] = r["s"] / n
-        vals, vecs = np.linalg.eigh(m)
-        vals = np.maximum(vals, 1e-12 * max(vals.max(), 1e-300))
-        t[np.ix_(dense, dense)] = vecs @ np.diag(vals ** -0.5) @ vecs.T
-    return t
-
-
-# Up to this many input partitions, per-task partial sums go straight to the
-# driver (at most partitions x bags x features numbers); beyond it they are
-# first added up by an aggregation.
-DIRECT_COLLECT_PARTITIONS = 64
-
-
-class _Objective:
-    """Distributed evaluation of the smoothed objective over all bags."""
-
-    def __init__(self, rows: DataFrame, transform: np.ndarray, s: SvrSettings):
-        self.rows, self.t, self.s = rows, transform, s
-        self.width = s.dimension + 1
-        self.evaluations = 0
-        self.partitions = rows.rdd.getNumPartitions()
-
-    def __call__(self, v: np.ndarray, mu: float):
-        """Objective and gradient in the transformed variables ``v`` (``w = T v``)."""
-        weights = v.reshape(self.s.bags, self.width) @ self.t.T
-        c, eps = self.s.c, self.s.epsilon
-        parts = self.rows.mapInArrow(
-            lambda it: _partial_sums(it, weights, c, eps, mu),
-            "bag int, feature int, value double")
-        if self.partitions > DIRECT_COLLECT_PARTITIONS:
-            parts = parts.groupBy("bag", "feature").agg(F.sum("value").alias("value"))
-        got = parts.collect()
-        self.evaluations += 1
-        bag = np.array([r[0] for r in got], dtype=np.int64)
-        feature = np.array([r[1] for r in got], dtype=np.int64)
-        value = np.array([r[2] for r in got], dtype=np.float64)
-        loss = np.bincount(bag[feature == LOSS], weights=value[feature == LOSS],
-                           minlength=self.s.bags).astype(np.float64)
-        exact = np.bincount(bag[feature == EXACT_LOSS], weights=value[feature == EXACT_LOSS],
-                            minlength=self.s.bags).astype(np.float64)
-        keep = feature >= 0
-        grad = np.bincount(bag[keep] * self.width + feature[keep], weights=value[keep],
-                           minlength=self.s.bags * self.width).astype(np.float64).reshape(self.s.bags, self.width)
-        reg = 0.5 * (weights * weights).sum(axis=1)
-        grad_v = (grad + weights) @ self.t
-        return (reg + loss).sum(), grad_v.ravel(), reg + exact
-
-
-def _lbfgs(fun, x0, mu, max_iter, tol, m):
-    """Limited-memory BFGS with a backtracking (Armijo) line search."""
-    x = x0.copy()
-    f, g, exact = fun(x, mu)
-    s_hist, y_hist = [], []
-    for _ in range(max_iter):
-        q = g.copy()
-        alphas = []
-        for s_k, y_k in reversed(list(zip(s_hist, y_hist))):
-            rho = 1.0 / y_k.dot(s_k)
-            a = rho * s_k.dot(q)
-            alphas.append((rho, a))
-            q -= a * y_k
-        if y_hist:
-            q *= s_hist[-1].dot(y_hist[-1]) / y_hist[-1].dot(y_hist[-1])
-        else:
-            q /= max(np.linalg.norm(g), 1.0)
-        for (s_k, y_k), (rho, a) in zip(zip(s_hist, y_hist), reversed(alphas)):
-            b = rho * y_k.dot(q)
-            q += s_k * (a - b)
-        direction = -q
-        slope = g.dot(direction)
-        if slope >= 0:
-            direction, slope = -g, -g.dot(g)
-            s_hist.clear()
-            y_hist.clear()
-        step = 1.0
-        while True:
-            x_new = x + step * direction
-            f_new, g_new, exact_new = fun(x_new, mu)
-            if f_new <= f + 1e-4 * step * slope or step < 1e-10:
-                break
-            step *= 0.5
-        s_k, y_k = x_new - x, g_new - g
-        if y_k.dot(s_k) > 1e-12:
-            s_hist.append(s_k)
-            y_hist.append(y_k)
-            if len(s_hist) > m:
-                s_hist.pop(0)
-                y_hist.pop(0)
-        done = abs(f - f_new) <= tol * max(1.0, abs(f))
-        x, f, g, exact = x_new, f_new, g_new, exact_new
-        if done or step < 1e-10:
-            break
-    return x, exact
+    width = s.dimension + 1
+    examples, objectives, bounds = np.zeros(s.bags, int), np.full(s.bags, np.nan), np.zeros(s.bags)
+    active = list(range(s.bags))
+    while active:
+        def derivatives(bag, x, y):
+            residual = y - x @ weights[bag]
+            a, bend = _multipliers(residual, s, mu[bag])
+            bent = np.sqrt(bend)[:, None] * x
+            return np.concatenate([[len(y), _loss(residual, s)], a @ x, (bent.T @ bent)[upper]])
+
+        upper = np.triu_indices(width)
+        directions, decrements = {}, {}
+        for bag, sums in _sums(rows.where(F.col("bag").isin(active)), width, derivatives).items():
+            examples[bag] = int(sums[0])
+            if not (keep and objectives[bag] >= 0):
+                objectives[bag] = weights[bag] @ weights[bag] / 2 + sums[1]
+            second = np.zeros((width, width))
+            second[upper] = sums[2 + width:]
+            second += np.triu(second, 1).T + np.eye(width)
+            gradient = weights[bag] - sums[2:2 + width]
+            directions[bag] = _newton_direction(gradient, second)
+            decrements[bag] = -gradient @ directions[bag]
+
+        def steps(bag, x, y):
+            residual, change = y - x @ weights[bag], x @ directions[bag]
+            a, bend = _multipliers(residual, s, mu[bag])
+            a = np.clip(a - bend * change, -s.c, s.c)  # the multipliers after a full step
+            tried = residual[:, None] - np.outer(change, STEPS)
+            losses = sum(_smooth(side * tried - s.epsilon, s.c, mu[bag])[0].sum(axis=0) for side in (1, -1))
+            return np.concatenate([losses, [a @ y, np.abs(a).sum()], a @ x])
+
+        active, n = [], len(STEPS)
+        for bag, sums in _sums(rows.where(F.col("bag").isin(list(directions))), width, steps).items():
+            bounds[bag] = max(bounds[bag], _lower_bound(sums[n], sums[n + 1], sums[n + 2:], s.epsilon))
+            if _relative_gap(objectives[bag], bounds[bag]) <= s.target_gap or mu[bag] <= s.c * NARROWEST:
+                continue
+            active.append(bag)
+            points = weights[bag] + STEPS[:, None] * directions[bag]
+            best = int(np.argmin((points ** 2).sum(axis=1) / 2 + sums[:n]))
+            weights[bag] = points[best]
+            if STEPS[best] == 0 or STEPS[best] >= 0.5 or decrements[bag] <= mu[bag]:
+                mu[bag] /= 2
+    return examples, np.nan_to_num(objectives), bounds
 
 
 def train_ensemble(bagged: DataFrame, settings: SvrSettings | None = None) -> tuple[DataFrame, SvrSettings]:
     """Fit one SVR per bag. Returns ``(bag, feature, weight)`` for non-zero weights.
 
-    ``bagged`` holds ``(bag, label, features)`` rows. ``settings.objectives``
-    receives each bag's final (unsmoothed) objective value.
+    ``bagged`` holds ``(bag, label, features)`` rows. ``settings`` receives each bag's
+    objective and proven gap; a bag without examples has zero weights.
     """
     s = settings or SvrSettings()
-    rows = prepare_training_rows(bagged, s.dimension)
-    transform = preconditioner(rows, s.dimension)
-    fun = _Objective(rows, transform, s)
-    v = np.zeros(s.bags * (s.dimension + 1))
-    exact = None
-    for mu in s.smoothing:
-        v, exact = _lbfgs(fun, v, mu, s.max_iter, s.tol, s.history)
-    weights = v.reshape(s.bags, s.dimension + 1) @ transform.T
-    s.objectives = [float(x) for x in exact]
-    out = [(b, f, float(weights[b, f])) for b in range(s.bags)
-           for f in np.nonzero(weights[b])[0].tolist() if f >= 1]
-    spark = bagged.sparkSession
-    return spark.createDataFrame(out, "bag int, feature int, weight double"), s
-
-
-def svr_objectives(bagged: DataFrame, weights: DataFrame, c: float = 1.0,
-                   epsilon: float = 0.1) -> DataFrame:
-    """Each bag's objective value for the given weights: ``(bag, objective)``."""
-    ex = (bagged.withColumn("_r", F.monotonically_increasing_id())
-          .select("bag", "label", "_r", F.explode_outer("features").alias("feature", "x")))
-    scored = (ex.join(weights, ["bag", "feature"], "left")
-              .groupBy("bag", "_r", "label")
-              .agg(F.coalesce(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))
-                                 * F.coalesce(F.col("x"), F.lit(0.0))), F.lit(0.0)).alias("p")))
-    loss = scored.groupBy("bag").agg(
-        F.sum(F.greatest(F.abs(F.col("label") - F.col("p")) - epsilon, F.lit(0.0))).alias("loss"))
-    reg = weights.groupBy("bag").agg((0.5 * F.sum(F.col("weight") ** 2)).alias("reg"))
-    return (loss.join(reg, "bag", "full_outer")
-            .select("bag", (F.coalesce("reg", F.lit(0.0)) + c * F.coalesce("loss", F.lit(0.0)))
-                    .alias("objective")))
+    weights, mu = np.zeros((s.bags, s.dimension + 1)), np.full(s.bags, s.c * WIDEST)
+    _, objectives, bounds = _minimise(prepare_training_rows(bagged, s.dimension), s, weights, mu)
+    s.objectives, s.smoothing = objectives.tolist(), mu.tolist()
+    s.gaps = [_relative_gap(*pair) for pair in zip(s.objectives, bounds.tolist())]
+    s.zero_models = [bag for bag in range(s.bags) if not weights[bag].any()]
+    out = [(bag, feature, float(weights[bag, feature])) for bag in range(s.bags)
+           for feature in np.nonzero(weights[bag])[0].tolist()]
+    return bagged.sparkSession.createDataFrame(out, "bag int, feature int, weight double"), s
+
+
+def training_gaps(bagged: DataFrame, weights: DataFrame, settings: SvrSettings) -> DataFrame:
+    """How far each bag's weights are from the best possible fit, with a proven bound.
+
+    One row per bag, empty ones included: ``bag``, ``examples``, ``objective`` of the
+    given weights, ``lower_bound`` (no weights whatever reach less) and ``gap`` =
+    (objective - lower_bound) / objective. ``settings.smoothing`` of the training, if
+    there, lets the proof start where the training ended.
+    """
+    s = settings
+    dense = np.zeros((s.bags, s.dimension + 1))
+    for r in weights.collect():
+        dense[r["bag"], r["feature"]] = r["weight"]
+    mu = np.array(s.smoothing or [s.c * WIDEST] * s.bags)
+    examples, objectives, bounds = _minimise(prepare_training_rows(bagged, s.dimension), s, dense, mu, keep=True)
+    out = [(bag, int(examples[bag]), float(objectives[bag]), float(bounds[bag]),
+            float(_relative_gap(objectives[bag], bounds[bag]))) for bag in range(s.bags)]
+    return bagged.sparkSession.createDataFrame(
+        out, "bag int, examples bigint, objective double, lower_bound double, gap double")
 
 
 def mean_weights(weights: DataFrame, models: int) -> dict[int, float]:
@@ -294,12 +260,9 @@ def dot_with(features: Column, coefficients: dict[int, float]) -> Column:
     """``sum over entries of coefficient[key] * value`` for a ``map<int,double>`` column."""
     if not coefficients:
         return F.lit(0.0)
-    keys = sorted(coefficients)
-    table = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                              F.array(*[F.lit(coefficients[k]) for k in keys]))
+    table = F.array(*[F.lit(coefficients.get(k, 0.0)) for k in range(max(coefficients) + 1)])
     return F.aggregate(F.map_entries(features), F.lit(0.0),
-                       lambda acc, e: acc + F.coalesce(F.element_at(table, e["key"]), F.lit(0.0))
-                       * e["value"])
+                       lambda acc, e: acc + F.coalesce(F.get(table, e["key"]), F.lit(0.0)) * e["value"])
 
 
 def score_ensemble(examples: DataFrame, weights: DataFrame, models: int) -> DataFrame:

@@ -73,6 +73,15 @@ def train_presence_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights
 
 
+def presence_training_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bag's stored model is from the best possible fit, with a proven bound."""
+    cleaned, path = _trained(spark, data_dir)
+    weights, stored = load_ensemble(spark, path)
+    settings = E.SvrSettings(**{name: stored[name] for name in (
+        "c", "epsilon", "dimension", "bags", "target_gap", "smoothing")})
+    return E.training_gaps(_bagged(cleaned, settings.bags), weights, settings)
+
+
 def score_test_rows(cleaned: DataFrame, ensemble_path: str) -> DataFrame:
     weights, settings = load_ensemble(cleaned.sparkSession, ensemble_path)
     test = cleaned.where(F.col("split") == "TEST")
@@ -120,9 +129,9 @@ def align_lines(lines: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def write_aligned(aligned: DataFrame, out: str) -> None:
-    """``event_id,prediction`` CSV with a header, in input order, as one file."""
+    """``event_id,prediction`` CSV with a header, in files whose sequence is the input order."""
     (aligned.orderBy("row_id").select("event_id", "prediction")
-     .coalesce(1).write.mode("overwrite").option("header", "true").csv(out))
+     .write.mode("overwrite").option("header", "true").csv(out))
 
 
 def predict_presence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,15 @@ def save_ensemble(weights: DataFrame, path: str, settings: dict) -> None:
 
 
 def load_ensemble(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
-    """Load weights and settings; fails if any of the ``bags`` models is missing."""
+    """Load weights and settings; fails if any of the ``bags`` models is missing.
+
+    Models that the settings list under ``zero_models`` have no weights to store.
+    """
     settings = json.loads(spark.read.json(f"{path}/settings").first()["settings"])
     weights = spark.read.parquet(f"{path}/weights")
     present = {r["bag"] for r in weights.select("bag").distinct().collect()}
     expected = set(range(int(settings["bags"])))
-    missing = expected - present
+    missing = expected - present - set(settings.get("zero_models", []))
     if missing:
         raise ValueError(f"ensemble at {path} is missing models for bags {sorted(missing)}")
     return weights.where(F.col("bag").isin(sorted(expected))), settings
