@@ -152,3 +152,20 @@ def test_page_store_does_not_depend_on_order_or_repeats(spark, scratch):
         assert {(r.page, tuple(r.links), r.dump_file, r.line_id, r.versions) for r in store.pages().collect()} == expected
         assert {(r.dump_file, r["lines"], r.kept) for r in store.merged_files().collect()} == {
             ("a", 3, 3), ("b", 1, 1), ("c", 2, 0)}
+
+
+def test_related_vertices_match_set_comparison(spark, odd):
+    links = plans.page_links_of(spark.read.parquet(f"{odd}/page_dump.parquet"))
+    citing = {}
+    for page, targets in links.collect():
+        for target in targets:
+            citing.setdefault(target, set()).add(page)
+    want = {}
+    for page, own in citing.items():
+        scored = [(-len(own & other) / len(own | other), name, len(own & other))
+                  for name, other in citing.items() if name != page and own & other]
+        for position, (score, name, common) in enumerate(sorted(scored)[:3], 1):
+            want[page, position] = (name, common, pytest.approx(-score))
+    got = {(r.page, r.position): (r.related, r.common, r.similarity)
+           for r in G.related_vertices(links, 3).collect()}
+    assert got == want

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tidemark.operators.linalg import matvec
+from tidemark.operators.linalg import matmul, matvec
 from tidemark.operators.ordering import number_rows
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, cut_lineage
 
 ALPHA = 0.15
 
@@ -56,6 +56,32 @@ def uncrawled_targets(page_links: DataFrame, dropped: DataFrame) -> DataFrame:
         "id", F.coalesce("status", F.lit("missing")).alias("status"), "citing_pages", "links")
 
 
+def related_vertices(page_links: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` vertices most often linked together with each vertex.
+
+    Two vertices are related if a page links to both; ``similarity`` is the share of
+    such pages among all that link to either. The counts are the product of the
+    link matrix with itself, keyed by dense ids in name order: pages with very many
+    links are split over tasks there, and ties by id are ties by name.
+    """
+    edges = cut_lineage(edges_of(page_links).distinct())
+    names = cut_lineage(assign_vertex_ids(vertex_set(page_links)))
+    cites = cut_lineage(
+        edges.join(names.select(F.col("name").alias("src"), F.col("id").alias("i")), "src")
+        .join(names.select(F.col("name").alias("dst"), F.col("id").alias("j")), "dst")
+        .select("i", "j", F.lit(1).alias("v")))
+    together = matmul(cites.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), cites).where("i <> j")
+    cited = cites.groupBy("j").agg(F.count(F.lit(1)).alias("n"))
+    scored = (together.join(cited.select(F.col("j").alias("i"), F.col("n").alias("n_i")), "i")
+              .join(cited.select("j", F.col("n").alias("n_j")), "j")
+              .withColumn("similarity", F.col("v") / (F.col("n_i") + F.col("n_j") - F.col("v"))))
+    best = Window.partitionBy("i").orderBy(F.desc("similarity"), "j")
+    return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .join(names.select(F.col("id").alias("i"), F.col("name").alias("page")), "i")
+            .join(names.select(F.col("id").alias("j"), F.col("name").alias("related")), "j")
+            .select("page", "position", "related", F.col("v").alias("common"), "similarity"))
+
+
 def adjacency_lists(page_links: DataFrame, vertices: DataFrame,
                     page: str = "page", links: str = "links") -> DataFrame:
     """``(id, links, out_degree)`` for every vertex; links sorted, repeats kept."""

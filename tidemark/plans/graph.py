@@ -125,6 +125,11 @@ def crawl_frontier(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     return G.uncrawled_targets(links, split_page_lines(lines).select("page")).join(ranks, "id")
 
 
+def related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every page, the pages most often linked together with it."""
+    return G.related_vertices(cut_lineage(_links(spark, data_dir)), k)
+
+
 # ---- resumable ranking -------------------------------------------------------
 
 def _last_saved_step(spark: SparkSession, state_dir: str) -> int:

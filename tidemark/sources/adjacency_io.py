@@ -10,21 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.formats import escaped, restored
 
 # Characters with a meaning in a snapshot line; "%" is escaped first and restored last.
 CODES = {"%": "%25", "\t": "%09", "\n": "%0A", "\r": "%0D", "~": "%7E"}
 
 
 def _escaped(name: Column) -> Column:
-    for char, code in CODES.items():
-        name = F.replace(name, F.lit(char), F.lit(code))
-    return name
+    return escaped(name, CODES)
 
 
 def _restored(name: Column) -> Column:
-    for char, code in reversed(CODES.items()):
-        name = F.replace(name, F.lit(code), F.lit(char))
-    return name
+    return restored(name, CODES)
 
 
 def format_adjacency(adj: DataFrame, id_col: str = "id", links_col: str = "links",
