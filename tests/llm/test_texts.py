@@ -134,6 +134,24 @@ def test_fingerprints_follow_shared_text():
     assert dict(zip(at + 100, inside)).items() <= dict(zip(places, hashes)).items()
 
 
+def test_fingerprints_of_long_texts_do_not_depend_on_stretches(monkeypatch):
+    text = " ".join(f"word{i * i % 9973}" for i in range(9000))
+    whole = fingerprints.fingerprint_of(text)
+    for stretch in (997, len(text) - fingerprints.K, len(text) - fingerprints.K + 1, 1 << 30):
+        monkeypatch.setattr(fingerprints, "STRETCH", stretch)
+        assert fingerprints.fingerprint_of(text) == whole
+
+
+def test_fingerprints_of_columns(spark):
+    rows = [(1, "one text", None), (2, None, "one text"), (3, "", "x" * 50), (3, "", "x" * 50)]
+    docs = spark.createDataFrame(rows, "fingerprint long, text string, other string")
+    found = fingerprints.with_fingerprints(docs.withColumnRenamed("fingerprint", "doc_id"), {"text": "a", "other": "b"})
+    of = fingerprints.fingerprint_of
+    assert sorted(map(tuple, found.collect())) == sorted((i, of(a), of(b)) for i, a, b in rows)
+    empty = fingerprints.with_fingerprints(docs, {"text": "fingerprint"})
+    assert empty.columns == ["other", "fingerprint"] and empty.limit(0).count() == 0
+
+
 def test_notices_are_found_and_ordinary_text_is_not(spark):
     prose = [(i, " ".join(PROSE[i % 5:] + [f"w{i}"]), "en", "s") for i in range(200)]
     rows = prose + [(500, "intro text here\nReleased under the MIT License.\n", "en", "s"), (501, None, None, None),

@@ -10,8 +10,12 @@ count as common if they moved by the same distance as most others did.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +26,8 @@ ship_by_value(__name__)
 
 K, S = 24, 12
 KEPT = 128
+STRETCH = 1 << 15  # windows of a text that are hashed at a time
+SLICE = 256        # rows whose texts are Python strings at a time
 
 
 def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +62,13 @@ def _runs(codes: np.ndarray, length: int) -> np.ndarray:
 
 def fingerprint_of(text: str | None) -> str:
     """Anchors as ``hash.place`` in hexadecimal, smallest hash first; empty for an empty text."""
-    hashes, places = syncmers(text or "")
-    hashes, first = np.unique(hashes, return_index=True)
-    return " ".join(f"{h:016x}.{p:x}" for h, p in zip(hashes[:KEPT].tolist(), places[first[:KEPT]].tolist()))
+    text = text or ""
+    hashes, places = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for start in range(0, max(len(text) - K + 1, 1), STRETCH):
+        found, at = syncmers(text[start:start + STRETCH + K - 1])
+        hashes, first = np.unique(np.concatenate([hashes, found]), return_index=True)
+        hashes, places = hashes[:KEPT], np.concatenate([places, at + start])[first[:KEPT]]
+    return " ".join(f"{h:016x}.{p:x}" for h, p in zip(hashes.tolist(), places.tolist()))
 
 
 def likeness_of(a: str, b: str) -> float:
@@ -79,10 +89,29 @@ def likeness_of(a: str, b: str) -> float:
     return sum(abs(move - middle) <= K for move in moves) / len(low)
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
-    """Fingerprint of each text; null counts as empty."""
-    return text.map(fingerprint_of, na_action=None)
+def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Replace text columns by their fingerprints; ``texts`` maps a column to its fingerprint's name.
+
+    Null counts as empty; all other columns stay. Texts become Python strings a few
+    rows at a time, and a text that comes again within these is hashed once.
+    """
+    others = [c for c in docs.columns if c not in texts and c not in texts.values()]
+    rows = docs.select(*others, *texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, SLICE):
+                batch, known = whole.slice(start, SLICE), {}
+                found = []
+                for column in batch.columns[len(others):]:
+                    values = column.to_pylist()
+                    for text in values:
+                        if text not in known:
+                            known[text] = fingerprint_of(text)
+                    found.append(pa.array([known[text] for text in values], pa.string()))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:len(others)], *found], [*others, *texts.values()])
+
+    return rows.mapInArrow(run, docs.select(*others, *(F.lit("").alias(name) for name in texts.values())).schema)
 
 
 @F.pandas_udf(T.DoubleType())
