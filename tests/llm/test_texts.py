@@ -162,7 +162,7 @@ def test_notices_are_found_and_ordinary_text_is_not(spark):
     assert found[501].n_paragraphs == 0 and len(found) == 204
 
 
-def test_urls_take_the_longest_rule_and_mined_verdicts(spark):
+def test_urls_take_the_longest_rule(spark):
     urls = {1: "HTTP://A.Example.ORG/es/1?x=1", 2: "http://example.org/en/12", 3: "http://b.org/", 4: "http://b.org",
             5: "http://notexample.org/es/1", 6: None, 7: "no scheme", 8: "http://x.com/fr/2#a", 9: "http://x.com/de/?q"}
     rows = [*urls.items(), *[(100 + i, f"http://s{i}.com/de/{i}") for i in range(50)],
@@ -172,5 +172,18 @@ def test_urls_take_the_longest_rule_and_mined_verdicts(spark):
     assert [found[i].rule for i in range(1, 10)] == [
         "example.org/es/", "example.org/en/1", "org/", None, "org/", None, None, "com/fr/", "com/de/"]
     assert (found[1].host, found[1].path, found[7].host, found[7].path) == ("a.example.org", "/es/1", "", "")
-    assert found[300].verdict == "block" and found[301].verdict == "allow" and found[6].verdict == "allow"
+    assert {found[i].verdict for i in (4, 6, 7, 300, 301)} == {"allow"}  # a host's rule says nothing about others
     assert url_filter.judge(docs.limit(0)).count() == 0
+
+
+def test_spam_is_blocked_wherever_it_shows_in_a_url(spark):
+    """Made-up addresses; ``lucky`` comes with a listed word and then without one."""
+    urls = [f"http://s{i}.net/en/of/the/lucky-casino/{i}" for i in range(40)] + [f"http://s{i}.net/es/{i}" for i in range(200)]
+    urls += ["http://x.net/en/of/the/lucky-wheel", "http://x.net/es/?a=1&b=2&Cheap-PILLS=1", "http://x.net/alphabets/spills"]
+    # Many parts that always come together must not multiply the rules.
+    steps = "/".join(f"p{k}" for k in range(40))
+    urls += [f"http://poker.net/{steps}/{i}" for i in range(20)] + [f"http://other.net/{steps}"]
+    docs = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge(docs).collect()}
+    assert {i for i, r in found.items() if r.verdict == "allow"} == {*range(40, 240), 242}
+    assert found[240].mined and found[241].mined is None

@@ -1,6 +1,7 @@
 """Judging URLs: fixed host rules first, mined association rules for the rest.
 
-FP-growth finds parts of URLs that go together with a verdict. Its rules are
+A URL that holds a listed spam word is unwanted. These URLs are the labels from
+which FP-growth finds parts of URLs that go together with spam. Its rules are
 pruned by support and confidence and matched through an index from URL part to
 rule: a rule fires if all its parts are found.
 """
@@ -21,7 +22,12 @@ HOST_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-LABEL = "verdict="
+LABEL = "verdict=block"
+
+# Words of gambling, drug, adult, advertising and spam sites. The first ones count
+# anywhere in a URL, the others, which ordinary words contain, only on their own.
+SPAM_STEMS = ["casino", "gambling", "jackpot", "porn", "viagra"]
+SPAM_WORDS = ["ads", "adult", "bets", "betting", "cialis", "escorts", "pills", "poker", "spam", "xxx"]
 
 
 def with_parts(urls: DataFrame) -> DataFrame:
@@ -44,54 +50,68 @@ def fixed_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def is_spam() -> Column:
+    """Whether a listed spam word stands anywhere in the URL."""
+    return F.coalesce(F.col("url"), F.lit("")).rlike(
+        f"(?i){'|'.join(SPAM_STEMS)}|(?<![a-z0-9])(?:{'|'.join(SPAM_WORDS)})(?![a-z0-9])")
+
+
 def url_items() -> Column:
-    """At most nine parts of a URL: ends of the host, first path steps, first query keys.
+    """All parts of a URL: host labels, path steps and query keys, split at ``-``, ``_`` and ``.``.
 
-    Numbers count as one part, whatever their value.
+    Letters count in lower case, and numbers as one part, whatever their value.
     """
-    labels = F.filter(F.split("host", r"\."), lambda x: x != "")
-    steps = F.filter(F.split("path", "/"), lambda x: x != "")
     query = F.regexp_extract(F.coalesce("url", F.lit("")), r"\?([^#]*)", 1)
-    keys = F.transform(F.filter(F.split(query, "&"), lambda x: x != ""), lambda x: F.regexp_extract(x, "^[^=]*", 0))
-    named = lambda kind, parts: F.transform(parts, lambda x: F.concat(
-        F.lit(kind), F.regexp_replace(x, "^[0-9]+$", "#")))
-    last = F.slice(F.reverse(labels), 1, 3)
-    return F.array_distinct(F.concat(named("first:", F.slice(labels, 1, 1)), named("host:", last),
-                                     named("path:", F.slice(steps, 1, 2)), named("query:", F.slice(keys, 1, 2))))
+    named = lambda kind, text, ends: F.transform(
+        F.filter(F.split(F.lower(text), ends), lambda x: x != ""),
+        lambda x: F.concat(F.lit(kind), F.regexp_replace(x, "^[0-9]+$", "#")))
+    return F.array_distinct(F.concat(
+        named("host:", F.col("host"), r"[-_.]"), named("path:", F.col("path"), r"[-_./]"),
+        named("query:", F.regexp_replace(query, "=[^&]*", ""), r"[-_.&]")))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> DataFrame:
-    """Rules ``parts`` -> ``verdict`` from ``items`` and ``verdict`` columns.
+    """Rules ``parts`` -> spam from ``items`` and ``spam`` (true or false) columns.
 
-    Sets of at most nine items with this support number 512 / ``min_support`` at
-    most, so the rules stay a small table on any input.
+    Only parts found often enough in spam can be in a rule. Of parts that always come
+    together one stands for all, and a part found in nothing but spam is a rule that no
+    further part improves. What is left for FP-growth are few parts a URL.
     """
-    baskets = labelled.select(F.concat("items", F.array(F.concat(F.lit(LABEL), "verdict"))).alias("items"))
+    least = min_support * labelled.count()
+    parts = labelled.select("spam", F.pmod(F.xxhash64("items"), F.lit(1 << 31)).alias("basket"),
+                            F.explode("items").alias("part")).groupBy("part").agg(
+        F.count("*").alias("n"), F.count_if("spam").alias("bad"), F.sum("basket").alias("baskets")).where(
+        F.col("bad") >= least).groupBy("n", "bad", "baskets").agg(F.min("part").alias("part")).collect()
+    mixed = F.array(*[F.lit(row["part"]) for row in parts if row["bad"] < row["n"]]).cast("array<string>")
+    baskets = labelled.select(F.concat(F.array_intersect("items", mixed), F.when(
+        F.col("spam"), F.array(F.lit(LABEL))).otherwise(F.array().cast("array<string>"))).alias("items"))
     found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-    return found.where(F.col("consequent")[0].startswith(LABEL)).select(
-        F.array_sort("antecedent").alias("parts"), F.substring(F.col("consequent")[0], len(LABEL) + 1, 99).alias("verdict"),
-        "confidence", "support")
+    sure = labelled.sparkSession.createDataFrame(
+        [([row["part"]], 1.0, row["bad"] * min_support / least) for row in parts if row["bad"] == row["n"]],
+        "parts array<string>, confidence double, support double")
+    return found.where(F.col("consequent")[0] == LABEL).select(
+        F.array_sort("antecedent").alias("parts"), "confidence", "support").union(sure)
 
 
 def judge(urls: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``mined`` (parts of the rule that decided).
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``mined`` (parts of the mined rule that fires).
 
-    URLs under a fixed rule take its verdict and are the labels for mining. Any
-    other URL takes that of the most confident mined rule (then the better
-    supported, longer, alphabetically first one) and is allowed if none fires.
+    URLs under a fixed rule take its verdict. Any other URL is blocked if it holds a
+    listed spam word or if a mined rule fires, and else allowed; ``mined`` names the
+    most confident rule (then the better supported, longer, alphabetically last one).
     Null URLs have empty parts and are allowed. Columns of these names are replaced.
     """
     added = ["host", "path", "rule", "verdict", "mined"]
     split = with_parts(urls.drop(*added))
     rule, verdict = fixed_rule(HOST_RULES if rules is None else rules)
-    known = split.withColumns({"rule": rule, "fixed": verdict, "items": url_items()})
-    mined = written(mine_rules(known.where("fixed is not null").withColumn("verdict", F.col("fixed"))), "url-rules")
+    known = split.withColumns({"rule": rule, "fixed": verdict, "items": url_items(), "spam": is_spam()})
+    mined = written(mine_rules(known.select("items", "spam")), "url-rules")
 
     words = [row[0] for row in mined.select(F.explode("parts")).distinct().collect()]
     useful = F.array_sort(F.array_intersect("items", F.array(*[F.lit(w) for w in sorted(words)]).cast("array<string>")))
     keyed = known.withColumn("_parts", useful)
     index = mined.select(F.explode("parts").alias("part"), F.struct(
-        "confidence", "support", F.size("parts").alias("size"), "parts", "verdict").alias("hit"))
+        "confidence", "support", F.size("parts").alias("size"), "parts").alias("hit"))
     fired = (keyed.where("rule is null").select("_parts").distinct()
              .select("_parts", F.explode("_parts").alias("part")).join(index, "part")
              .groupBy("_parts", "hit").agg(F.count("*").alias("n")).where("n = hit.size")
@@ -99,8 +119,8 @@ def judge(urls: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> D
     judged = keyed.join(fired, "_parts", "left")
     own = F.col("rule").isNull()
     return judged.withColumns({
-        "verdict": F.coalesce("fixed", "hit.verdict", F.lit("allow")),
-        "mined": F.when(own, F.array_join("hit.parts", " "))}).drop("_parts", "hit", "fixed", "items")
+        "verdict": F.coalesce("fixed", F.when(F.col("spam") | F.col("hit").isNotNull(), "block").otherwise("allow")),
+        "mined": F.when(own, F.array_join("hit.parts", " "))}).drop("_parts", "hit", "fixed", "items", "spam")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
