@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -162,6 +163,20 @@ def test_notices_are_found_and_ordinary_text_is_not(spark):
     assert found[501].n_paragraphs == 0 and len(found) == 204
 
 
+def test_wrapped_notices_are_found_whole(spark):
+    """Each known notice, wrapped as in a source file's header, between made-up lines."""
+    prose = [(i, " ".join(PROSE[i % 5:] + [f"w{i}"]), "en", "s") for i in range(200)]
+    notices = [(family, n) for family, all_ in licenses.NOTICES.items() for n in all_]
+    rows = [(1000 + i, "a file\n\nby someone\n" + textwrap.fill(n, 72) + "\nand more of it\n", "en", "s")
+            for i, (_, n) in enumerate(notices)]
+    two = "Released under the MIT License.\nLicensed under the MIT License.\nLicensed under CC BY 4.0."
+    found = {r.doc_id: r for r in licenses.scan(documents(spark, [*prose, *rows, (999, two, "en", "s")])).collect()}
+    assert [[(n.line, n.family) for n in found[1000 + i].notices] for i in range(len(notices))] == [
+        [(3, family)] for family, _ in notices]
+    assert [(n.line, n.family) for n in found[999].notices] == [(0, "mit"), (1, "mit"), (2, "cc")]
+    assert found[1000].n_paragraphs == 2 and not any(found[i].notices for i in range(200))
+
+
 def test_urls_take_the_longest_rule(spark):
     urls = {1: "HTTP://A.Example.ORG/es/1?x=1", 2: "http://example.org/en/12", 3: "http://b.org/", 4: "http://b.org",
             5: "http://notexample.org/es/1", 6: None, 7: "no scheme", 8: "http://x.com/fr/2#a", 9: "http://x.com/de/?q"}

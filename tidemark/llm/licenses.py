@@ -4,7 +4,7 @@ Multinomial logistic regression on hashed words and word pairs tells licence
 families from ordinary text. It learns from short notices, varied at random, and
 from a bounded sample of the corpus as the unknown class. The least probability
 that a family needs is set on held-out paragraphs of that class. A predicted
-family is then confirmed by comparing the paragraph with the family's notices.
+notice is then confirmed, placed and named by the known notice nearest to it.
 """
 
 from __future__ import annotations
@@ -26,25 +26,46 @@ from tidemark.llm.words import overlap, shingles, word_hashes
 ship_by_value(__name__)
 
 FEATURES = 1 << 14
+STRETCH = 40  # words in which a notice must lie
 UNKNOWN = "unknown"
 
 # Short notices by which works name their licence, by family.
 NOTICES = {
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the "
+             "GNU Affero General Public License as published by the Free Software Foundation."],
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
                "with the License."],
     "bsd": ["Released under the BSD License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met."],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
     "cc": ["Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
            "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc0": ["Licensed under CC0 1.0 Universal.",
+            "To the extent possible under law, the author has dedicated all copyright and related and neighboring "
+            "rights to this software to the public domain worldwide."],
+    "epl": ["Licensed under the Eclipse Public License, version 2.0.",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            "License 2.0 which is available at"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the "
             "GNU General Public License as published by the Free Software Foundation."],
+    "isc": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the "
+             "GNU Lesser General Public License as published by the Free Software Foundation."],
     "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the "
+             "authors be held liable for any damages arising from the use of this software."],
 }
 
 # Ordinary sentences that share words with notices.
@@ -111,41 +132,80 @@ def probabilities(found: np.ndarray, weights: np.ndarray, start: np.ndarray) ->
     return score / score.sum()
 
 
+def _confirmed(pairs: np.ndarray, stop: np.ndarray, near: np.ndarray, known: tuple, confirm: float) -> list[tuple]:
+    """First and last word pair, number and match of the known notices in a text, best first, without overlaps.
+
+    ``stop`` holds the end of each word's paragraph; only pairs marked in ``near`` count.
+    """
+    listed, member = known
+    code = np.minimum(np.searchsorted(listed, pairs), len(listed) - 1)
+    at = np.flatnonzero((listed[code] == pairs) & near[:len(pairs)] & (np.arange(len(pairs)) + 1 < stop[:len(pairs)]))
+    options = []
+    for number, size in enumerate(member.sum(axis=0)):
+        places = at[member[code[at], number]]
+        ends = np.searchsorted(places, np.minimum(places + STRETCH, stop[places]))
+        for i in np.flatnonzero(ends - np.arange(len(places)) >= confirm * size):
+            distinct, first = np.unique(code[places[i:ends[i]]], return_index=True)
+            if len(distinct) >= confirm * size:
+                last = places[i + first.max()]
+                options.append((-len(distinct) / size, -size, last - places[i], places[i], last, number))
+    taken, found = np.zeros(len(pairs), bool), []
+    for match, _, _, start, last, number in sorted(options):
+        if not taken[start:last + 1].any():
+            taken[start:last + 1] = True
+            found.append((start, last, number, -match))
+    return found
+
+
 def scan(docs: DataFrame, confirm: float = 0.6) -> DataFrame:
     """Licence notices in each document, paragraph by paragraph.
 
-    Returns ``doc_id``, ``n_paragraphs`` (lines with a word) and ``notices``: number
-    of the line (from 0), ``family``, ``probability`` and ``match``, the share of the
-    nearest notice's word pairs found in the paragraph (``confirm`` or more). A long
-    paragraph is judged by its best stretch of 40 words. Null and empty texts have
+    A paragraph is a run of lines with a word, so a notice may be wrapped. Returns
+    ``doc_id``, ``n_paragraphs`` and ``notices``: number of the line on which the
+    notice starts (from 0), ``family``, ``probability`` and ``match``, the share of the
+    nearest known notice's word pairs found there (``confirm`` or more). Paragraphs are
+    judged in overlapping stretches of 10, 20 and 40 words. Null and empty texts have
     none. One row per input row.
     """
     names, weights, start, least = train(docs)
     spec = docs.sparkSession.sparkContext.broadcast((np.ascontiguousarray(weights.T), start))
-    known = {family: [np.unique(shingles(word_hashes(n), 2)) for n in notices] for family, notices in NOTICES.items()}
+    family = [name for name, notices in NOTICES.items() for _ in notices]
+    sets = [np.unique(shingles(word_hashes(n), 2)) for notices in NOTICES.values() for n in notices]
+    listed = np.unique(np.concatenate(sets))
+    known = listed, np.stack([np.isin(listed, x) for x in sets], axis=1)
     kind = "doc_id long, n_paragraphs long, notices array<struct<line: int, family: string, probability: double, match: double>>"
 
     def notices_of(text: str) -> tuple[int, list[dict]]:
         weight, intercept = spec.value
-        lines = [(i, word_hashes(line)) for i, line in enumerate(text.encode("utf-8", "replace").split(b"\n"))]
-        lines = [(i, words) for i, words in lines if len(words)]
-        parts = [(i, words[k:k + 40]) for i, words in lines for k in range(0, max(1, len(words) - 20), 20)]
-        if not parts:
+        raw = text.encode("utf-8", "replace")
+        words = word_hashes(raw)
+        if not len(words):
             return 0, []
-        found = [np.concatenate([words, shingles(words, 2)]) for _, words in parts]
-        size = np.array([len(x) for x in found])
-        rows = weight[(np.concatenate(found) % np.uint64(FEATURES)).astype(np.int64)]
-        score = np.add.reduceat(rows, np.cumsum(size) - size) / np.sqrt(size)[:, None] + intercept
+        pairs = shingles(words, 2)[:len(words) - 1]
+        size = np.array([len(line.split()) for line in raw.split(b"\n")])
+        ends = np.cumsum(size)
+        last = np.flatnonzero((size > 0) & (np.append(size[1:], 0) == 0))  # last line of each paragraph
+        stop = np.repeat(ends[last], np.diff(ends[last], prepend=0))
+        lines = (ends - size)[size > 0]
+        begin, end = [lines], [np.minimum(ends[size > 0], lines + STRETCH)]
+        for width in (STRETCH // 4, STRETCH // 2, STRETCH):
+            begin.append(np.union1d(np.arange(0, len(words), width // 2), lines))
+            end.append(np.minimum(begin[-1] + width, stop[begin[-1]]))
+        begin, end = np.concatenate(begin), np.concatenate(end)
+        sums = [np.concatenate([np.zeros((1, len(intercept))), weight[(x % np.uint64(FEATURES)).astype(np.int64)].cumsum(axis=0)])
+                for x in (words, pairs)]
+        score = (sums[0][end] - sums[0][begin] + sums[1][end - 1] - sums[1][begin]) / np.sqrt(
+            2 * (end - begin) - 1)[:, None] + intercept
         score = np.exp(score - score.max(axis=1, keepdims=True))
-        score /= score.sum(axis=1, keepdims=True)
-        best = {}
-        for at in np.flatnonzero(1 - score[:, 0] >= least):
-            (line, words), family = parts[at], names[1 + int(score[at, 1:].argmax())]
-            pairs = np.unique(shingles(words, 2))
-            match = max(overlap(pairs, notice) / len(notice) for notice in known[family])
-            if match >= confirm and match > best.get(line, {"match": 0})["match"]:
-                best[line] = {"line": line, "family": family, "probability": float(1 - score[at, 0]), "match": match}
-        return len(lines), [best[line] for line in sorted(best)]
+        probability = 1 - score[:, 0] / score.sum(axis=1)
+        near = np.zeros(len(words), bool)
+        for at in np.flatnonzero(probability >= least):
+            near[max(0, begin[at] - STRETCH):end[at] + STRETCH] = True
+        found = _confirmed(pairs, stop, near, known, confirm) if near.any() else []
+        return len(last), [
+            {"line": int(np.searchsorted(ends, first, side="right")), "family": family[number],
+             "probability": float(probability[(begin <= final + 1) & (end > first)].max()), "match": float(match)}
+            for first, final, number, match in sorted(found)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
