@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tidemark.operators import words as W
 
 LINES = [("The eye, the 'EYE' of ma'am!",), ("A doubled-up 42 tot",), ("",), ("\t sí  ",)]
@@ -43,3 +45,13 @@ def test_bands_and_positions(spark):
 def test_approx_distinct_close(spark):
     est = W.approx_distinct_words(words(spark)).first()[0]
     assert abs(est - 8) <= 0.16
+
+
+def test_word_index_is_built_in_blocks(spark):
+    lines = spark.range(250_001).select(
+        F.lit("book").alias("source"), F.col("id").cast("int").alias("line_no"), F.lit("the end the").alias("text"))
+    blocks = {(r.word, r.block): (r.n, len(r.lines)) for r in W.word_index_blocks(lines).collect()}
+    sizes = [100_000, 100_000, 50_001]
+    assert blocks == {(w, b): (k * n, n) for w, k in (("the", 2), ("end", 1)) for b, n in enumerate(sizes)}
+    assert {r.word: (r.n, r.lines == list(range(250_001))) for r in W.word_index(lines).collect()} == {
+        "the": (500_002, True), "end": (250_001, True)}
