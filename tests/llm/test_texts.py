@@ -46,6 +46,18 @@ def test_symbols_go_and_prose_stays(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_short_texts_are_judged_by_their_characters(spark):
+    made_up = lambda i: [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}{chr(97 + i % 26)}" for k in range(100)]
+    prose = [(1, " ".join(PROSE[:12]), "en", "s"), (2, " ".join(PROSE[:12]) + " 555 010 4477 1999", "en", "s")]
+    prose += [(i, " ".join([*PROSE[i % 7:], *made_up(i)]), "en", "s") for i in range(10, 40)]
+    junk = [(50, "$$$ %%% the ### $$$$ cat &&& *** %%%% ||| <<<>>> ###", "en", "s"),
+            (51, " ".join(str(k * k) for k in range(100, 120)), "en", "s")]
+    kept = {r.doc_id for r in quality.keep_good(documents(spark, prose + junk)).collect()}
+    assert kept == {1, 2, *range(10, 40)}
+    only_short = [(i, " ".join(PROSE[i:i + 11]), "fr", "s") for i in range(8)]
+    assert {r.doc_id for r in quality.keep_good(documents(spark, only_short + junk)).collect()} >= set(range(8))
+
+
 def test_targets_share_what_full_sources_leave():
     assert mixing.targets([100, 100, 100]) == pytest.approx([187.5, 75, 37.5])
     found = mixing.targets([10, 1000, 1000, 0])

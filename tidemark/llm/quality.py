@@ -20,6 +20,9 @@ from tidemark.llm.steps import written
 
 SPACE = r"[\x20\x09-\x0D]+"
 
+# A text of so many words has characters enough for a histogram; shorter ones fail.
+FEW_WORDS = 10
+
 # The most common words of each language that has a reference of its own.
 COMMON_WORDS = {
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"],
@@ -109,21 +112,24 @@ def measure(docs: DataFrame) -> DataFrame:
         *names, *ADDED[:5], *HISTOGRAMS)
 
 
-def language_references(measured: DataFrame, min_words: int) -> list[tuple[str, list[float], list[float]]]:
-    """Mean histograms of each language over all documents of ``min_words`` or more.
+def language_references(measured: DataFrame, min_words: int) -> list[tuple[str, list[float], list[float | None]]]:
+    """Mean histograms of each language over all documents long enough for them.
 
-    At most one row per word list and one for all other languages.
+    Characters need ``FEW_WORDS`` words, common words ``min_words``; without such a
+    document their means are null. At most one row per word list and one for all
+    other languages.
     """
-    means = lambda column, size: F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)])
-    found = measured.where(F.col("n_words") >= min_words).groupBy("_language").agg(
-        means("_chars", 5), means("_common", 11)).collect()
+    means = lambda column, size, least: F.array(*[
+        F.avg(F.when(F.col("n_words") >= least, F.get(column, F.lit(i)))) for i in range(size)])
+    found = measured.where(F.col("n_words") >= FEW_WORDS).groupBy("_language").agg(
+        means("_chars", 5, FEW_WORDS), means("_common", 11, min_words)).collect()
     return [tuple(row) for row in found]
 
 
-def _distance(shares: str, reference: Column) -> Column:
+def _distance(shares: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (base 2) of two histograms of equal length."""
     part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
-    terms = F.zip_with(F.col(shares), reference, lambda a, b: (part(a, b) + part(b, a)) / 2)
+    terms = F.zip_with(shares, reference, lambda a, b: (part(a, b) + part(b, a)) / 2)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x), F.lit(0.0)))
 
 
@@ -131,25 +137,31 @@ def judge(measured: DataFrame, min_words: int = 100, max_char_distance: float =
           max_word_distance: float = 0.22) -> DataFrame:
     """Distances and verdict for documents that ``measure`` has described.
 
-    ``base_failed``: fewer than 10 words, or over 20 % of them in repeated
+    ``base_failed``: fewer than ``FEW_WORDS`` words, or over 20 % of them in repeated
     runs. ``char_distance`` and ``word_distance``: distance from the language's
-    references. ``kept``: false if ``base_failed``; texts under ``min_words``
-    words are too short for a histogram and then stay; longer ones stay unless
-    a distance exceeds its limit. Null and empty texts fail; a null language
+    references. ``kept``: false if ``base_failed`` or if a distance exceeds its
+    limit; texts under ``min_words`` words are too short for a histogram of
+    common words and are judged by their characters alone. One telephone number is
+    a large share of such a text, so digits count as letters there up to a half. Null and empty texts fail; a null language
     counts as unlisted. ``measured`` is read twice, so write it first.
     """
     references = language_references(measured, min_words)
     usual = {"_chars": F.col("_chars"), "_common": F.col("_common")}
     for language, chars, common in references:
         for name, values in (("_chars", chars), ("_common", common)):
+            if values[0] is None:
+                continue
             usual[name] = F.when(F.col("_language") == language,
                                  F.array(*[F.lit(float(v)) for v in values])).otherwise(usual[name])
+    merged = lambda x: F.array(x[0], F.lit(0.0), x[2], x[3], x[4] + x[1])
+    few_digits = (F.col("n_words") < min_words) & (F.get("_chars", F.lit(1)) < 0.5)
     out = measured.withColumns({
-        "char_distance": _distance("_chars", usual["_chars"]),
-        "word_distance": _distance("_common", usual["_common"]),
-        "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))})
-    near = (F.col("n_words") < min_words) | ((F.col("char_distance") <= max_char_distance) &
-                                             (F.col("word_distance") <= max_word_distance))
+        "char_distance": F.when(few_digits, _distance(merged(F.col("_chars")), merged(usual["_chars"]))).otherwise(
+            _distance(F.col("_chars"), usual["_chars"])),
+        "word_distance": _distance(F.col("_common"), usual["_common"]),
+        "base_failed": (F.col("n_words") < FEW_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))})
+    near = (F.col("char_distance") <= max_char_distance) & (
+        (F.col("n_words") < min_words) | (F.col("word_distance") <= max_word_distance))
     return out.withColumn("kept", ~F.col("base_failed") & near).drop(*HISTOGRAMS)
 
 
