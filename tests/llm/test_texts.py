@@ -147,6 +147,16 @@ def test_fingerprints_follow_shared_text():
     assert dict(zip(at + 100, inside)).items() <= dict(zip(places, hashes)).items()
 
 
+def test_insertions_leave_texts_alike():
+    words = [f"word{i * i % 977}" for i in range(900)]
+    one = [*words[:450], *"a whole new sentence stands in the middle of this text".split(), *words[450:]]
+    many = [w for i, word in enumerate(words) for w in ([word, "inserted"] if i % 90 == 0 else [word])]
+    moved = [*words[600:], *words[:600]]
+    of = lambda x: fingerprints.fingerprint_of(" ".join(x))
+    assert fingerprints.likeness_of(of(words), of(one)) > 0.9 and fingerprints.likeness_of(of(words), of(many)) > 0.8
+    assert 0.5 < fingerprints.likeness_of(of(words), of(moved)) < 0.8
+
+
 def test_fingerprints_of_long_texts_do_not_depend_on_stretches(monkeypatch):
     text = " ".join(f"word{i * i % 9973}" for i in range(9000))
     whole = fingerprints.fingerprint_of(text)

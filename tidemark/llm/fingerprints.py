@@ -5,11 +5,12 @@ A window of ``K`` characters is an anchor if the smallest of its inner runs of
 never on its surroundings, so two texts that share a passage share its anchors.
 A fingerprint keeps the anchors with the smallest hashes, each with its place.
 Comparing two fingerprints matches anchors by hash and then by place: anchors
-count as common if they moved by the same distance as most others did.
+count as common if they follow each other in the same order in both texts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,7 +73,7 @@ def fingerprint_of(text: str | None) -> str:
 
 
 def likeness_of(a: str, b: str) -> float:
-    """Estimated share of anchors that two texts have in common, in matching places (0 to 1).
+    """Estimated share of anchors that two texts have in common, in the same order (0 to 1).
 
     Equal fingerprints give 1, also two empty ones; an empty and a filled one 0.
     """
@@ -82,11 +83,11 @@ def likeness_of(a: str, b: str) -> float:
     if not x or not y:
         return 0.0
     low = sorted(x.keys() | y.keys())[:KEPT]
-    moves = [y[h] - x[h] for h in low if h in x and h in y]
-    if not moves:
-        return 0.0
-    middle = sorted(moves)[len(moves) // 2]
-    return sum(abs(move - middle) <= K for move in moves) / len(low)
+    ends = []  # least last place of an increasing run of 1, 2, ... anchors
+    for _, place in sorted((x[h], y[h]) for h in low if h in x and h in y):
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends) / len(low)
 
 
 def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
