@@ -84,9 +84,9 @@ def test_removed_lines_match_all_pairs(spark, made_up):
     rows = [(i, None if t is None else t.replace(" a", "\na")) for i, t in made_up]
     lines = sorted({(-2 ** 63 if i is None else i, k, frozenset(line.encode().lower().split()))
                     for i, t in rows for k, line in enumerate((t or "").split("\n"))}, key=lambda x: x[:2])
-    lines = [x for x in lines if len(x[2]) >= line_duplicates.MIN_WORDS]
+    lines = [x for x in lines if x[2]]
     expected = {(i, k) for i, k, x in lines if any(
-        100 * len(x & y) >= 90 * len(x | y) for j, m, y in lines if (j, m) < (i, k))}
+        100 * len(x & y) >= 80 * len(x | y) for j, m, y in lines if (j, m) < (i, k))}
     got = {(-2 ** 63 if r.doc_id is None else r.doc_id, r.line)
            for r in line_duplicates.repeated_lines(table(spark, rows)).collect()}
     assert got == expected

@@ -1,9 +1,9 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
 A line stands for the set of its words. It goes if an earlier line (smaller
-``doc_id``, or the same document and a smaller line number) has the same set or,
-from ``MIN_WORDS`` distinct words on, one that is at least ``percent`` % similar
-(Jaccard). Lines are judged on the input, not on what is left of it.
+``doc_id``, or the same document and a smaller line number) has the same set or
+one that is at least ``percent`` % similar (Jaccard). Lines are judged on the
+input, not on what is left of it. Lines without a word stay: they part paragraphs.
 
 Equal sets are grouped first, with partial counts in each task, so a line found
 in a third of all documents costs one row per task. Near matches come from an
@@ -28,14 +28,13 @@ from tidemark.llm.words import mix, overlap, word_hashes
 
 ship_by_value(__name__)
 
-MIN_WORDS = 5
-PERCENT = 90
+PERCENT = 80
 # A list of wanted lines is broadcast up to so many documents, a few megabytes.
 BROADCAST_ROWS = 100_000
 
 
 def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row and number of each line that has words enough; owner and hash of each distinct word, rarest first."""
+    """Row and number of each line that has a word; owner and hash of each distinct word, rarest first."""
     lines = [(row, number, line.split()) for row, text in enumerate(texts)
              for number, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n"))]
     sizes = np.array([len(words) for _, _, words in lines], np.int64)
@@ -49,7 +48,7 @@ def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray
     words.sort()
     words = words[np.diff(words, prepend=-1) != 0]
     owner = words >> 32
-    kept = np.bincount(owner, minlength=len(lines)) >= MIN_WORDS
+    kept = np.bincount(owner, minlength=len(lines)) > 0
     inside = kept[owner]
     places = np.array([line[:2] for line in lines], np.int64).reshape(-1, 2)[kept]
     return (places[:, 0], places[:, 1], (np.cumsum(kept) - 1)[owner[inside]],
@@ -57,7 +56,7 @@ def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray
 
 
 def described_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """One row per line of ``MIN_WORDS`` distinct words or more.
+    """One row per line that has a word.
 
     ``doc_id``, ``line`` (from 0), ``same`` (128 bits that stand for the word set),
     ``n`` (its size), ``sketch`` and ``prefix``.
@@ -86,8 +85,7 @@ def described_lines(docs: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that an earlier one matches.
 
-    Lines of fewer than ``MIN_WORDS`` distinct words are never removed. Null
-    texts have no lines. Rows with a null ``doc_id`` count as the earliest;
+    Lines without a word are never removed. Null texts have no lines. Rows with a null ``doc_id`` count as the earliest;
     repeated rows with one ``doc_id`` count as one document.
     """
     lines = written(described_lines(docs, percent), "lines")
@@ -95,10 +93,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = written(lines.groupBy("same", "n").agg(
         F.min(first).alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"),
         F.first("prefix").alias("prefix")), "line-classes")
+    # In shorter lines, a single other word makes a set too different.
+    longer = classes.where(F.col("n") * (100 - percent) >= percent)
     # Most variants of a line are near its most frequent form; only the rest is compared with all.
-    close = written(_confirmed(hub_candidates(classes, percent), docs, percent), "lines-near-hubs")
-    rest = classes.join(close, "id", "left_anti")
-    near = close.union(_confirmed(candidates(classes, percent, rest), docs, percent)).withColumn("near", F.lit(True))
+    close = written(_confirmed(hub_candidates(longer, percent), docs, percent), "lines-near-hubs")
+    rest = longer.join(close, "id", "left_anti")
+    near = close.union(_confirmed(candidates(longer, percent, rest), docs, percent)).withColumn("near", F.lit(True))
     gone = classes.drop("prefix", "sketch").join(near, "id", "left").where("copies > 1 or near")
     return lines.select("doc_id", "line", "same", "n").join(gone, ["same", "n"]).where(
         F.col("near").isNotNull() | (first != F.col("id"))).select("doc_id", "line")
