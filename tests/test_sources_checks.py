@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import checks
 from tidemark.operators.checks import check_balance, check_sorted
 from tidemark.sources.ensemble_io import load_ensemble, save_ensemble
 from tidemark.sources.lines import read_lines, write_lines
@@ -17,6 +18,33 @@ def test_check_sorted_counts_seams(spark):
         assert (got.rows, got.inversions) == (7, 2)
 
 
+def test_written_files_are_checked_without_moving_their_rows(spark, scratch, monkeypatch):
+    lines = spark.range(5000).select((F.col("id") % 7).cast("int").alias("part"), F.format_string(
+        "%06d", F.when(F.col("id") % 1000 == 6, 1).otherwise(F.col("id"))).alias("text"))
+    lines.orderBy("part", F.monotonically_increasing_id()).write.partitionBy("part").text(scratch + "/files")
+    monkeypatch.setattr(type(lines), "repartitionByRange", None)  # the way that moves rows is closed
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        files = spark.read.text(scratch + "/files").select(
+            "value", "part", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+        assert files.rdd.getNumPartitions() > 7
+        got = check_sorted(files, "value", "part", ["block", "row"]).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    texts = [r.text for r in lines.collect()]
+    joined = [text for part in range(7) for text in texts[part::7]]
+    assert (got.rows, got.inversions) == (5000, sum(b < a for a, b in zip(joined, joined[1:])))
+
+
+@pytest.mark.parametrize("most", [1, 1000])
+def test_mixed_rows_are_brought_into_order_first(spark, monkeypatch, most):
+    monkeypatch.setattr(checks, "MOST_STRETCHES", most)
+    rows = [("f", n, f"{n * 37 % 101:03d}") for n in range(500)]
+    df = spark.createDataFrame(sorted(rows, key=lambda r: r[1] * 7 % 500), "source string, line_no int, text string")
+    got = check_sorted(df, "text", "source", "line_no").first()
+    assert (got.rows, got.inversions) == (500, sum(b[2] < a[2] for a, b in zip(rows, rows[1:])))
+
+
 def test_check_sorted_empty(spark):
     df = spark.createDataFrame([], "source string, line_no int, text string")
     got = check_sorted(df, "text", "source", "line_no").first()
