@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import ensemble as E
 from tidemark.operators import features as M
@@ -142,3 +143,27 @@ def test_thresholds_match_counting(spark):
         assert r.percent == pytest.approx(100 * (r.hits + r.correct_absences) / 40)
     absent = E.threshold_table(spark.createDataFrame([(0.0, 0.5)], "label double, score double")).first()
     assert (absent.precision, absent.recall, absent.percent) == (0.0, None, 0.0)
+
+
+def test_masks_hold_the_same_bags_with_each_row_once(spark):
+    rows = spark.range(0, 3000).withColumnRenamed("id", "row_id")
+    bags = M.bag_samples(rows, bags=12, rate=0.3, seed=5).groupBy("row_id").agg(F.sort_array(F.collect_list("bag")).alias("b"))
+    want = {r.row_id: list(r.b) for r in bags.collect()}
+    masks = M.bag_masks(rows, bags=12, rate=0.3, seed=5).collect()
+    assert len(masks) == len(want)
+    assert {r.row_id: [b for b in range(12) if r.bags >> b & 1] for r in masks} == want
+    with pytest.raises(ValueError):
+        M.bag_masks(rows, bags=64)
+
+
+def test_training_stores_each_example_once_for_all_bags(spark):
+    draw = random.Random(6)
+    rows = [(i, float(draw.random() < 0.5), {1: 1.0, 2: draw.random(), 3 + i % 5: 1.0}) for i in range(400)]
+    examples = spark.createDataFrame(rows, "row_id long, label double, features map<int,double>")
+    shared, single = M.bag_masks(examples, bags=4), M.bag_samples(examples, bags=4)
+    assert E.prepare_training_rows(shared, 8).count() == shared.count() < single.count() / 2
+    weights, settings = E.train_ensemble(shared, E.SvrSettings(dimension=8, bags=4))
+    assert max(settings.gaps) <= 0.01
+    for bagged in (shared, single):
+        gaps = E.training_gaps(bagged, weights, settings).orderBy("bag").collect()
+        assert [r.objective for r in gaps] == pytest.approx(settings.objectives) and max(r.gap for r in gaps) <= 0.01

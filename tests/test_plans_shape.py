@@ -1,12 +1,16 @@
 """Plan-shape checks and cross-checks between equivalent paths on the real tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows
 from tidemark.operators import features as M
 from tidemark.operators import measures
+from tidemark.operators.graph import RankGraph
+from tidemark.operators.linalg import matvec
 from tidemark.operators.ordering import top_k
 from tidemark.plans import presence, weather
+from tidemark.sources.tables import stored_by_key
 
 
 def plan_text(df):
@@ -70,3 +74,34 @@ def test_sample_sort_balance_and_order(spark, sf01):
         sizes[r.part] = sizes.get(r.part, 0) + len(r.text.encode()) + 1
     mean = sum(sizes.values()) / 10
     assert len(sizes) == 10 and max(sizes.values()) <= 2 * mean
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as between tables that are too large to copy, planned at once."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_rank_steps_leave_the_links_where_they_lie(spark, no_broadcast):
+    rows = [(f"v{k}", [f"v{k * 7 % 50}", f"v{k * 3 % 50}"][:k % 3], min(k % 3, 2)) for k in range(50)]
+    graph = RankGraph(spark.createDataFrame(rows, "id string, links array<string>, out_degree int"))
+    plan = plan_text(graph.step(graph.stored(graph.start())))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1, plan
+    # What is moved are sums per task, not links or ranks.
+    below = plan[plan.index(moved[0]):].splitlines()[1]
+    assert "HashAggregate" in below and "partial_sum" in below
+
+
+def test_matrix_steps_leave_the_matrix_where_it_lies(spark, no_broadcast, scratch):
+    cells = spark.range(400).selectExpr("id % 40 as i", "id % 23 as j", "0.1D as v").repartition(8, "j")
+    matrix = stored_by_key(cells, "j", 8, scratch + "/matrix")
+    vector = stored_by_key(spark.range(40).selectExpr("id as k", "1.0D as x").repartition(8, "k"), "k", 8, scratch + "/x")
+    plan = plan_text(matvec(matrix, vector, "join", float("inf")))
+    assert plan.count("Exchange") == 1 and "partial_sum" in plan[plan.index("Exchange"):].splitlines()[1]

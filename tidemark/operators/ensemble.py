@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
 from tidemark.operators.ordering import running_totals
-from tidemark.session import checkpoint_root
+from tidemark.session import cut_lineage
 
 ship_by_value(__name__)
 
@@ -61,17 +61,20 @@ class SvrSettings:
 
 
 def prepare_training_rows(bagged: DataFrame, dimension: int = 963) -> DataFrame:
-    """``(bag, label, features map)`` to ``(bag, label, idx, val)`` arrays, stored reliably.
+    """Examples as ``(bags, label, idx, val)``, each stored once with a bit for every bag that holds it.
 
-    Rows of a bag lie together, so a task sends the sums of one or two bags only.
+    ``bagged`` has ``label``, a ``features`` map, and either such a ``bags`` mask or one
+    ``bag`` a row. A task's sums hold about ``dimension`` squared numbers a bag, so
+    the examples are dealt to files of at least ``dimension`` rows.
     """
-    checkpoint_root(bagged.sparkSession)
     entries = F.filter(F.map_entries("features"),
                        lambda e: (e["key"] >= 1) & (e["key"] <= dimension) & (e["value"] != 0))
-    rows = bagged.select(F.col("bag").cast("int"), F.col("label").cast("double"),
-                         F.transform(entries, lambda e: e["key"]).alias("idx"),
-                         F.transform(entries, lambda e: e["value"].cast("double")).alias("val"))
-    return rows.repartitionByRange("bag", F.xxhash64("label", "idx", "val")).checkpoint()
+    mask = F.col("bags") if "bags" in bagged.columns else F.expr("shiftleft(1L, cast(bag as int))")
+    rows = cut_lineage(bagged.select(mask.alias("bags"), F.col("label").cast("double"),
+                                     F.transform(entries, lambda e: e["key"]).alias("idx"),
+                                     F.transform(entries, lambda e: e["value"].cast("double")).alias("val")))
+    parallel = bagged.sparkSession.sparkContext.defaultParallelism
+    return cut_lineage(rows.repartition(min(parallel, rows.count() // max(dimension, 1) + 1)))
 
 
 def _blocks(totals: dict):
@@ -83,21 +86,23 @@ def _blocks(totals: dict):
              pa.array([values.tobytes()], pa.binary())], names=["bag", "block", "sums"])
 
 
-def _measured(batches, width: int, measure: Callable):
-    """One task's sums of ``measure(bag, x, y)`` over dense blocks ``x`` of its examples."""
+def _measured(batches, active: list[int], width: int, measure: Callable):
+    """One task's sums of ``measure(bag, x, y)``; all bags share the dense blocks ``x`` of its examples."""
     sums: dict[int, np.ndarray] = {}
     for whole in batches:
         for start in range(0, whole.num_rows, DENSE_ROWS):
             batch = whole.slice(start, DENSE_ROWS)
-            bags = batch.column("bag").to_numpy()
+            bags = batch.column("bags").to_numpy()
             labels = batch.column("label").to_numpy()
             idx, val = batch.column("idx"), batch.column("val")
             x = np.zeros((len(bags), width))
             row = np.repeat(np.arange(len(bags)), np.diff(idx.offsets.to_numpy()))
             x[row, idx.flatten().to_numpy()] = val.flatten().to_numpy()
-            for bag in np.unique(bags).tolist():
-                got = measure(bag, x[bags == bag], labels[bags == bag])
-                sums[bag] = sums[bag] + got if bag in sums else got
+            for bag in active:
+                inside = (bags >> bag & 1).astype(bool)
+                if inside.any():
+                    got = measure(bag, x[inside], labels[inside])
+                    sums[bag] = sums[bag] + got if bag in sums else got
     yield from _blocks({(bag, start): values[start:start + BLOCK] for bag, values in sums.items()
                         for start in range(0, len(values), BLOCK)})
 
@@ -112,10 +117,10 @@ def _added(batches):
     yield from _blocks(totals)
 
 
-def _sums(rows: DataFrame, width: int, measure: Callable) -> dict[int, np.ndarray]:
-    """Per bag, the sum of ``measure`` over all its examples; bags without examples are absent."""
+def _sums(rows: DataFrame, active: list[int], width: int, measure: Callable) -> dict[int, np.ndarray]:
+    """Per active bag, the sum of ``measure`` over all its examples; bags without examples are absent."""
     schema = "bag int, block int, sums binary"
-    got = (rows.mapInArrow(lambda batches: _measured(batches, width, measure), schema)
+    got = (rows.mapInArrow(lambda batches: _measured(batches, active, width, measure), schema)
            .repartition("bag", "block").mapInArrow(_added, schema).toArrow().sort_by("block"))
     parts: dict[int, list] = {}
     for bag, raw in zip(got["bag"].to_pylist(), got["sums"].to_pylist()):
@@ -176,7 +181,7 @@ def _minimise(rows: DataFrame, s: SvrSettings, weights: np.ndarray, mu: np.ndarr
 
         upper = np.triu_indices(width)
         directions, decrements = {}, {}
-        for bag, sums in _sums(rows.where(F.col("bag").isin(active)), width, derivatives).items():
+        for bag, sums in _sums(rows, active, width, derivatives).items():
             examples[bag] = int(sums[0])
             if not (keep and objectives[bag] >= 0):
                 objectives[bag] = weights[bag] @ weights[bag] / 2 + sums[1]
@@ -196,7 +201,7 @@ def _minimise(rows: DataFrame, s: SvrSettings, weights: np.ndarray, mu: np.ndarr
             return np.concatenate([losses, [a @ y, np.abs(a).sum()], a @ x])
 
         active, n = [], len(STEPS)
-        for bag, sums in _sums(rows.where(F.col("bag").isin(list(directions))), width, steps).items():
+        for bag, sums in _sums(rows, list(directions), width, steps).items():
             bounds[bag] = max(bounds[bag], _lower_bound(sums[n], sums[n + 1], sums[n + 2:], s.epsilon))
             if _relative_gap(objectives[bag], bounds[bag]) <= s.target_gap or mu[bag] <= s.c * NARROWEST:
                 continue
@@ -212,7 +217,7 @@ def _minimise(rows: DataFrame, s: SvrSettings, weights: np.ndarray, mu: np.ndarr
 def train_ensemble(bagged: DataFrame, settings: SvrSettings | None = None) -> tuple[DataFrame, SvrSettings]:
     """Fit one SVR per bag. Returns ``(bag, feature, weight)`` for non-zero weights.
 
-    ``bagged`` holds ``(bag, label, features)`` rows. ``settings`` receives each bag's
+    ``bagged`` holds ``(bags, label, features)`` rows, see :func:`prepare_training_rows`. ``settings`` receives each bag's
     objective and proven gap; a bag without examples has zero weights.
     """
     s = settings or SvrSettings()

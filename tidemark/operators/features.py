@@ -8,6 +8,8 @@ functions), so cleaning runs in the map tasks with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,6 +166,18 @@ def bag_samples(df: DataFrame, bags: int = 10, rate: float = 0.63, seed: int = 1
     return exploded.where(keyed_uniform(seed, "bag", key, "bag") < F.lit(rate))
 
 
+def bag_masks(df: DataFrame, bags: int = 10, rate: float = 0.63, seed: int = 17, key: str = "row_id") -> DataFrame:
+    """The same draws as :func:`bag_samples` with each row once: ``+bags``, where bit b stands for bag b.
+
+    Rows that no bag draws are left out. Up to 63 bags fit.
+    """
+    if bags > 63:
+        raise ValueError(f"{bags} bags don't fit in a mask of 63 bits")
+    drawn = [F.when(keyed_uniform(seed, "bag", key, F.lit(bag)) < F.lit(rate), F.lit(1 << bag)).otherwise(F.lit(0)).cast("long")
+             for bag in range(bags)]
+    return df.withColumn("bags", reduce(Column.bitwiseOR, drawn)).where("bags != 0")
+
+
 def species_by_month(lines: DataFrame, line: str = "line") -> DataFrame:
     """How often each species is reported, by month: one row per species field and month with complete lines.
 

@@ -8,24 +8,25 @@ vertices without out-links), one step is
 Repeated links and self-links all count, and every vertex keeps a row at every
 step, so the ranks sum to 1 after each step.
 
-Iteration layout: the weighted edge table is hash-partitioned by source once
-and kept; rank vectors are partitioned by vertex with the same partition
-count, so the per-step join of ranks to edges does not move the edges again.
-Each step's ranks are written out (checkpoint or a saved table), which keeps
-the plan from growing with the number of steps.
+Iteration layout: the link lists are stored once, dealt to buckets by vertex, and
+every rank vector is stored in the same buckets. A step joins the two where they
+lie and only shuffles the shares that vertices receive, summed up per task
+beforehand. Stored ranks also keep the plan from growing with the number of steps.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tidemark.operators.linalg import matmul, matvec
+from tidemark.operators.linalg import HOT_PRODUCTS, matmul, matvec
 from tidemark.operators.ordering import number_rows
-from tidemark.session import checkpoint_root, cut_lineage
+from tidemark.session import cut_lineage, work_dir
+from tidemark.sources.tables import stored_by_key
 
 ALPHA = 0.15
 
@@ -141,48 +142,39 @@ def _with_jump_and_dangling(ranks_ids: DataFrame, inflow: DataFrame, mass: DataF
             .select("id", scaled.alias("rank")))
 
 
-def pagerank_step(weights: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n: int,
-                  alpha: float = ALPHA) -> DataFrame:
+def rank_step(held: DataFrame, n: int, alpha: float = ALPHA, ids: DataFrame | None = None) -> DataFrame:
     """One update of every vertex's rank.
 
-    ``weights`` is ``(src, dst, weight)``, ``ranks`` is ``(id, rank)`` for every
-    vertex and ``dangling_ids`` lists the vertices without out-links.
+    ``held`` has ``id``, ``links``, ``out_degree`` and ``rank`` for each of the ``n``
+    vertices; ``ids`` are its ids, if they can be had without the ranks.
     """
-    spread = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
-              .groupBy(F.col("dst").alias("id"))
-              .agg(F.sum(F.col("rank") * F.col("weight")).alias("inflow")))
-    return _with_jump_and_dangling(ranks.select("id"), spread, dangling_mass(ranks, dangling_ids),
-                                   n, alpha)
+    received = (held.where("out_degree > 0")
+                .select(F.explode("links").alias("id"), (F.col("rank") / F.col("out_degree")).alias("share"))
+                .groupBy("id").agg(F.sum("share").alias("inflow")))
+    mass = held.where("out_degree = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"))
+    return _with_jump_and_dangling(held.select("id") if ids is None else ids, received, mass, n, alpha)
 
 
 class RankGraph:
-    """A graph prepared for repeated rank steps.
-
-    Holds the weighted edges partitioned by source, the vertex list
-    partitioned by id, the dangling vertices and N, each computed once.
-    """
+    """A graph prepared for repeated rank steps: link lists in buckets by vertex, and N."""
 
-    def __init__(self, adj: DataFrame, partitions: int | None = None, persist: bool = True):
+    def __init__(self, adj: DataFrame, partitions: int | None = None):
         spark = adj.sparkSession
-        checkpoint_root(spark)
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        adj = adj.select("id", "links", "out_degree")
-        if persist:
-            adj = adj.checkpoint()
-        self.vertices = adj.select("id").repartition(self.partitions, "id")
-        if persist:
-            self.vertices = self.vertices.checkpoint()
-        self.n = self.vertices.count()
-        self.dangling = adj.where(F.col("out_degree") == 0).select("id")
-        weights = transition_matrix(edges_of(adj, "id", "links"))
-        weights = weights.repartition(self.partitions, "src")
-        self.weights = weights.checkpoint() if persist else weights
+        self.folder = work_dir(spark, "rank-graph")
+        self.lists = stored_by_key(adj.select("id", "links", "out_degree").repartition(self.partitions, "id"),
+                                   "id", self.partitions, f"{self.folder}/links")
+        self.n = self.lists.count()
 
     def start(self) -> DataFrame:
-        return initial_ranks(self.vertices, self.n)
+        return initial_ranks(self.lists, self.n)
 
     def step(self, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:
-        return pagerank_step(self.weights, ranks, self.dangling, self.n, alpha)
+        return rank_step(self.lists.join(ranks, "id"), self.n, alpha, self.lists.select("id"))
+
+    def stored(self, ranks: DataFrame) -> DataFrame:
+        """``ranks`` written in the buckets of the link lists."""
+        return stored_by_key(ranks, "id", self.partitions, f"{self.folder}/ranks-{uuid.uuid4().hex}")
 
 
 def pagerank(adj: DataFrame, iterations: int = 10, alpha: float = ALPHA) -> DataFrame:
@@ -190,7 +182,7 @@ def pagerank(adj: DataFrame, iterations: int = 10, alpha: float = ALPHA) -> Data
     graph = RankGraph(adj)
     ranks = graph.start()
     for _ in range(iterations):
-        ranks = graph.step(ranks, alpha).checkpoint()
+        ranks = graph.stored(graph.step(ranks, alpha))
     return ranks
 
 
@@ -203,7 +195,7 @@ def settled_pagerank(adj: DataFrame, tolerance: float = 1e-6, alpha: float = ALP
     graph = RankGraph(adj)
     ranks, steps, change = graph.start(), 0, float("inf")
     while graph.n and change >= tolerance:
-        new = graph.step(ranks, alpha).checkpoint()
+        new = graph.stored(graph.step(ranks, alpha))
         change = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks, steps = new, steps + 1
@@ -212,14 +204,15 @@ def settled_pagerank(adj: DataFrame, tolerance: float = 1e-6, alpha: float = ALP
 
 
 def matrix_step(matrix: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n: int,
-                strategy: str = "row", alpha: float = ALPHA) -> DataFrame:
+                strategy: str = "row", alpha: float = ALPHA, hot_rows: float = HOT_PRODUCTS) -> DataFrame:
     """One rank update from a weighted matrix ``(i = dst id, j = src id, v = weight)``.
 
     ``row`` copies the rank vector to every task (broadcast, size-checked);
-    ``column`` joins matrix and vector on the shared index with a shuffle.
+    ``column`` joins matrix and vector on the shared index, which moves no cell of a
+    matrix stored in buckets by ``j``. Columns with more than ``hot_rows`` cells are split.
     """
     vector = ranks.select(F.col("id").alias("k"), F.col("rank").alias("x"))
-    product = matvec(matrix, vector, "replicate" if strategy == "row" else "join", x_size=n)
+    product = matvec(matrix, vector, "replicate" if strategy == "row" else "join", hot_rows, x_size=n)
     inflow = product.select(F.col("i").alias("id"), F.col("v").alias("inflow"))
     return _with_jump_and_dangling(ranks.select("id"), inflow, dangling_mass(ranks, dangling_ids),
                                    n, alpha)
@@ -228,9 +221,17 @@ def matrix_step(matrix: DataFrame, ranks: DataFrame, dangling_ids: DataFrame, n:
 def pagerank_matrix(matrix: DataFrame, dangling_ids: DataFrame, ranks: DataFrame,
                     iterations: int = 10, strategy: str = "row", alpha: float = ALPHA) -> DataFrame:
     """``iterations`` steps of :func:`matrix_step` from the given start vector."""
-    checkpoint_root(ranks.sparkSession)
-    n = ranks.count()
-    matrix = matrix.select("i", "j", "v").checkpoint()
-    for _ in range(iterations):
-        ranks = matrix_step(matrix, ranks, dangling_ids, n, strategy, alpha).checkpoint()
+    spark = ranks.sparkSession
+    n, hot_rows = ranks.count(), HOT_PRODUCTS
+    store = lambda df, key, name: cut_lineage(df)
+    if strategy == "column":
+        # In buckets by column the matrix meets the vector where it lies.
+        buckets, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), work_dir(spark, "rank-matrix")
+        store = lambda df, key, name: stored_by_key(df, key, buckets, f"{folder}/{name}")
+        matrix = matrix.repartition(buckets, "j")
+    matrix = store(matrix.select("i", "j", "v"), "j", "matrix")
+    if strategy == "column" and matrix.groupBy("j").count().where(F.col("count") > hot_rows).isEmpty():
+        hot_rows = float("inf")
+    for step in range(iterations):
+        ranks = store(matrix_step(matrix, ranks, dangling_ids, n, strategy, alpha, hot_rows), "id", f"ranks-{step + 1}")
     return ranks

@@ -10,7 +10,7 @@ from tidemark.operators import links as L
 from tidemark.operators.joins import top_with_names
 from tidemark.operators.ordering import top_k
 from tidemark.plans.tables import table
-from tidemark.session import checkpoint_root, cut_lineage, work_dir
+from tidemark.session import cut_lineage, work_dir
 from tidemark.sources import adjacency_io, matrix_io
 from tidemark.sources.pages import split_page_lines
 from tidemark.sources.tables import read_if_there
@@ -53,8 +53,7 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     # Links are read twice (pages and targets); keep them once instead of parsing twice.
-    checkpoint_root(spark)
-    pl = _links(spark, data_dir).checkpoint()
+    pl = cut_lineage(_links(spark, data_dir))
     return G.adjacency_lists(pl, G.vertex_set(pl))
 
 
@@ -182,7 +181,7 @@ def build_matrix_datasets(page_links_df: DataFrame, out: str) -> dict[str, str]:
     # Vertices and weights both read the links; pages are parsed once.
     page_links_df = cut_lineage(page_links_df)
     vertices = G.vertex_set(page_links_df)
-    names = G.assign_vertex_ids(vertices).checkpoint()
+    names = cut_lineage(G.assign_vertex_ids(vertices))
     n = names.count()
     (names.select(F.concat_ws("\t", "name", F.col("id").cast("string")).alias("value"))
      .write.mode("overwrite").text(f"{out}/names"))
@@ -242,10 +241,7 @@ def snapshot_step(spark: SparkSession, snapshot: str, out: str, n: int,
                   alpha: float = G.ALPHA) -> None:
     """Read one adjacency snapshot, apply one rank step, write the next snapshot."""
     adj = adjacency_io.read_adjacency(spark, snapshot)
-    ranks = adj.select("id", "rank")
-    dangling = adj.where(F.col("out_degree") == 0).select("id")
-    weights = G.transition_matrix(G.edges_of(adj, "id", "links"))
-    new = G.pagerank_step(weights, ranks, dangling, n, alpha)
+    new = G.rank_step(adj, n, alpha)
     adjacency_io.write_adjacency(adj.select("id", "links").join(new, "id"), out)
 
 

@@ -55,7 +55,7 @@ def bag_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bagged(cleaned: DataFrame, bags: int = 10) -> DataFrame:
     train = cleaned.where(F.col("split") == "TRAIN")
-    return M.bag_samples(train, bags=bags, seed=BAG_SEED).select("bag", "label", "features")
+    return M.bag_masks(train, bags=bags, seed=BAG_SEED).select("bags", "label", "features")
 
 
 def train_and_store(cleaned: DataFrame, path: str, settings: E.SvrSettings | None = None) -> E.SvrSettings:
@@ -150,7 +150,7 @@ def run_presence_job(labelled: DataFrame, unlabelled: DataFrame, out: str) -> Da
 
     Returns one summary row: TEST accuracy, model objectives and output counts.
     """
-    cleaned = M.train_test_split(examples_of(labelled), seed=SPLIT_SEED).checkpoint()
+    cleaned = cut_lineage(M.train_test_split(examples_of(labelled), seed=SPLIT_SEED))
     write_clean_outputs(cleaned, f"{out}/clean")
     settings = train_and_store(cleaned, f"{out}/ensemble")
     scores = score_test_rows(cleaned, f"{out}/ensemble")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -72,12 +72,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark-work/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` reliably and return a DataFrame with a short plan.
+def cut_lineage(df: DataFrame, job: str = "steps") -> DataFrame:
+    """Compute ``df`` once, keep it as a table in the shared folder, and return that table.
 
-    Uses a reliable checkpoint in the shared checkpoint folder so that a lost
-    executor does not force recomputation of the whole chain of steps.
+    A lost executor then costs its own tasks, not the whole chain of steps. A
+    checkpoint would do the same but computes its input twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,7 +1,8 @@
-"""Headed CSV tables read by field position, and Parquet tables that may not exist yet."""
+"""Headed CSV tables read by field position, and Parquet tables: by key, or not there yet."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -49,3 +50,19 @@ def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def stored_by_key(df: DataFrame, key: str, buckets: int, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` with its rows dealt to ``buckets`` by ``key``, and read it back.
+
+    Joins and groupings on ``key`` then start from the files as they lie: two
+    tables with the same number of buckets meet without a shuffle. Rows that come
+    partitioned by ``key`` give one file a bucket. The name that Spark needs for such a
+    table is dropped again at once; the files stay.
+    """
+    spark = df.sparkSession
+    name = f"tidemark_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
