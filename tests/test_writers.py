@@ -1,5 +1,7 @@
 """The text outputs the jobs write, read back."""
 
+import logging
+
 from pyspark.sql import functions as F
 
 from tidemark.operators import words as W
@@ -43,3 +45,23 @@ def test_dump_stats_counts_drops(spark):
         [("A:<p/>",), ("nocolon",), ("T~x:<p/>",), ("B:<p>",), (":<p/>",)], "line string")
     row = graph.dump_stats(lines).first()
     assert (row.lines, row.no_colon, row.bad_name, row.ill_formed) == (5, 1, 2, 1)
+
+
+def test_links_are_parsed_once_and_drops_are_logged(spark, caplog, odd):
+    lines = spark.read.parquet(f"{odd}/page_dump.parquet")
+    with caplog.at_level(logging.INFO, "tidemark.plans.graph"):
+        links = graph.page_links(spark, odd)
+    texts = [r.line for r in lines.collect()]
+    colon = [text for text in texts if text and ":" in text]
+    names = [text.split(":")[0].strip() for text in colon]
+    good = [name for name in names if name and not set(name) & set("~?|")]
+    message = caplog.messages[-1]
+    assert f"{len(texts)} lines" in message and f"{len(names) - len(good)} with a name" in message
+    assert f"{len(good) - links.count()} that are not well-formed" in message
+    # What comes back is the stored result, so nothing parses the pages again.
+    assert "MapInArrow" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_lines_drop_nothing(spark):
+    links, dropped = graph.stored_links(spark.createDataFrame([], "line string"))
+    assert links.count() == 0 and set(dropped.values()) <= {0}

@@ -14,7 +14,7 @@ import html.parser
 import xml.parsers.expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.formats import java_trim
@@ -28,11 +28,16 @@ FORBIDDEN_NAME_CHARS = "~?|"
 ARTICLE_LINK_PATTERN = r"^\..*/([^~]+)\.html$"
 
 
+def is_page_name(name: str = "page", forbidden: str = FORBIDDEN_NAME_CHARS) -> Column:
+    """Whether a name is neither empty nor holds a forbidden character."""
+    klass = "[" + "".join("\\" + ch for ch in forbidden) + "]"
+    return (F.col(name) != F.lit("")) & ~F.col(name).rlike(klass)
+
+
 def filter_page_names(pages: DataFrame, forbidden: str = FORBIDDEN_NAME_CHARS,
                       name: str = "page") -> DataFrame:
     """Drop pages whose name is empty or contains a forbidden character."""
-    klass = "[" + "".join("\\" + ch for ch in forbidden) + "]"
-    return pages.where((F.col(name) != F.lit("")) & ~F.col(name).rlike(klass))
+    return pages.where(is_page_name(name, forbidden))
 
 
 def scoped_hrefs(doc: str, tag: str = "div", attr: str = "id",

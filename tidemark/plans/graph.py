@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph as G
@@ -15,6 +17,8 @@ from tidemark.sources import adjacency_io, matrix_io
 from tidemark.sources.pages import split_page_lines
 from tidemark.sources.tables import read_if_there
 
+log = logging.getLogger(__name__)
+
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Dump lines (``line``) to ``(page, links)`` plus a ``well_formed`` check.
@@ -30,30 +34,35 @@ def page_links_of(lines: DataFrame) -> DataFrame:
     return L.page_links(parse_dump_lines(lines)).select("page", "links")
 
 
+def stored_links(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The links of all dump lines, parsed once and stored, and what was dropped on the way.
+
+    Counted in the same pass: ``lines``, ``no_colon``, ``bad_name`` and ``ill_formed``.
+    """
+    count_if = lambda name, condition: F.coalesce(F.count_if(condition), F.lit(0)).alias(name)
+    read, named, parsed = Observation(), Observation(), Observation()
+    seen = lines.observe(read, F.count(F.lit(1)).alias("lines"), count_if("no_colon", F.coalesce(F.instr("line", ":"), F.lit(0)) == 0))
+    pages = split_page_lines(seen, "line").drop("line").observe(named, count_if("bad_name", ~L.is_page_name("page")))
+    tried = L.extract_hrefs(L.filter_page_names(pages)).observe(parsed, count_if("ill_formed", ~F.col("well_formed")))
+    links = cut_lineage(L.page_links(tried).select("page", "links"), "page-links")
+    dropped = {**read.get, **named.get, **parsed.get}
+    log.info("page dump: %(lines)d lines; dropped %(no_colon)d without a colon, %(bad_name)d with a name that is "
+             "no article, %(ill_formed)d that are not well-formed", dropped)
+    return links, dropped
+
+
 def dump_stats(lines: DataFrame) -> DataFrame:
     """One row counting input lines, lines without a colon, rejected names and ill-formed pages."""
-    split = split_page_lines(lines, "line")
-    named = L.filter_page_names(split)
-    parsed = L.extract_hrefs(named.drop("line"))
-    one = F.lit(1)
-    total = lines.agg(F.count(one).alias("lines")).withColumn("_k", one)
-    with_colon = split.agg(F.count(one).alias("with_colon")).withColumn("_k", one)
-    good_name = named.agg(F.count(one).alias("good_name")).withColumn("_k", one)
-    bad_xml = (parsed.agg(F.count(F.when(~F.col("well_formed"), one)).alias("ill_formed"))
-               .withColumn("_k", one))
-    row = total.join(with_colon, "_k").join(good_name, "_k").join(bad_xml, "_k")
-    return row.select(
-        "lines", (F.col("lines") - F.col("with_colon")).alias("no_colon"),
-        (F.col("with_colon") - F.col("good_name")).alias("bad_name"), "ill_formed")
+    counts = stored_links(lines)[1]
+    return lines.sparkSession.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_links_of(table(spark, data_dir, "page_dump"))
+    return stored_links(table(spark, data_dir, "page_dump"))[0]
 
 
 def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Links are read twice (pages and targets); keep them once instead of parsing twice.
-    pl = cut_lineage(_links(spark, data_dir))
+    pl = _links(spark, data_dir)
     return G.adjacency_lists(pl, G.vertex_set(pl))
 
 
@@ -119,14 +128,14 @@ def pagerank_convergence(spark: SparkSession, data_dir: str, tolerance: float =
 def crawl_frontier(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """All link targets without a usable page, with their citations and rank."""
     lines = table(spark, data_dir, "page_dump")
-    links = cut_lineage(page_links_of(lines))
+    links = stored_links(lines)[0]
     ranks = G.pagerank(G.adjacency_lists(links, G.vertex_set(links)), iterations)
     return G.uncrawled_targets(links, split_page_lines(lines).select("page")).join(ranks, "id")
 
 
 def related_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every page, the pages most often linked together with it."""
-    return G.related_vertices(cut_lineage(_links(spark, data_dir)), k)
+    return G.related_vertices(_links(spark, data_dir), k)
 
 
 # ---- resumable ranking -------------------------------------------------------
@@ -176,10 +185,8 @@ def build_matrix_datasets(page_links_df: DataFrame, out: str) -> dict[str, str]:
     """Write the name, matrix, dangling and rank datasets keyed by dense ids.
 
     ``names``: ``name TAB id``; ``matrix``: ``src TAB (dst,weight)~...`` rows;
-    ``dangling``: ``id TAB 1/N``; ``ranks``: ``id TAB 1/N``.
+    ``dangling``: ``id TAB 1/N``; ``ranks``: ``id TAB 1/N``. The links are read several times.
     """
-    # Vertices and weights both read the links; pages are parsed once.
-    page_links_df = cut_lineage(page_links_df)
     vertices = G.vertex_set(page_links_df)
     names = cut_lineage(G.assign_vertex_ids(vertices))
     n = names.count()
@@ -249,7 +256,6 @@ def top_pages_by_snapshots(page_links_df: DataFrame, out: str, k: int = 100,
                            iterations: int = 10, alpha: float = G.ALPHA) -> DataFrame:
     """Raw links to the top ``k`` pages, writing an adjacency snapshot per step."""
     spark = page_links_df.sparkSession
-    page_links_df = cut_lineage(page_links_df)
     adj = G.adjacency_lists(page_links_df, G.vertex_set(page_links_df))
     adjacency_io.write_adjacency(adj, f"{out}/snapshot-0", rank_col=None)
     n = spark.read.text(f"{out}/snapshot-0").count()
