@@ -57,3 +57,14 @@ def same_rows(spark_rows, other_rows, rel=1e-9, abs_=1e-6):
         if not _close(x, y, rel, abs_):
             return f"first difference: {x} vs {y}"
     return None
+
+
+def moved_rows(df, metric="shuffleRecordsWritten"):
+    """Rows (or another ``metric``) that a query, just collected without adaptive execution, wrote to its shuffles."""
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+        todo += [node.children().apply(k) for k in range(node.children().size())]
+    return total

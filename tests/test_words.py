@@ -1,5 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import moved_rows
 from tidemark.operators import words as W
 
 LINES = [("The eye, the 'EYE' of ma'am!",), ("A doubled-up 42 tot",), ("",), ("\t sí  ",)]
@@ -55,3 +57,20 @@ def test_word_index_is_built_in_blocks(spark):
     assert blocks == {(w, b): (k * n, n) for w, k in (("the", 2), ("end", 1)) for b, n in enumerate(sizes)}
     assert {r.word: (r.n, r.lines == list(range(250_001))) for r in W.word_index(lines).collect()} == {
         "the": (500_002, True), "end": (250_001, True)}
+
+
+@pytest.mark.parametrize("most", [W.MOST_COUNTERS, 1])
+def test_sketch_keeps_all_frequent_words_and_moves_less(spark, monkeypatch, most):
+    """Mostly words that occur once, and some that occur up to 200 times."""
+    monkeypatch.setattr(W, "MOST_COUNTERS", most)
+    occurrences = spark.range(400_000, numPartitions=4).selectExpr(
+        "if(id % 20 = 0, concat('common', int(sqrt(id / 20)) ), concat('single', id)) as word")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plain, sketched = W.frequent_words(W.word_count(occurrences), 100), W.frequent_words_sketched(occurrences, 4e5, 100)
+        expected, got = sorted(plain.collect()), sorted(sketched.collect())
+        moved = [moved_rows(df, "shuffleBytesWritten") for df in (plain, sketched)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == expected and 50 < len(got) < 150
+    assert moved[1] < moved[0] / 3 if most > 1 else moved[1] == moved[0]

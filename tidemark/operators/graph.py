@@ -102,13 +102,12 @@ def assign_vertex_ids(vertices: DataFrame, col: str = "id") -> DataFrame:
 def transition_matrix(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with weight = (links src->dst) / outdeg(src).
 
-    The edges are shuffled once, by source: the per-pair count and the
-    per-source total both run on that partitioning.
+    Both counts are added up per task before they move, so a page with very many
+    links is spread over tasks by its targets. ``edges`` are read twice.
     """
-    pairs = (edges.repartition("src").groupBy("src", "dst")
-             .agg(F.count(F.lit(1)).alias("cnt")))
-    total = F.sum("cnt").over(Window.partitionBy("src"))
-    return pairs.select("src", "dst", (F.col("cnt") / total).alias("weight"))
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
+    totals = edges.groupBy("src").agg(F.count(F.lit(1)).alias("total"))
+    return pairs.join(totals, "src").select("src", "dst", (F.col("cnt") / F.col("total")).alias("weight"))
 
 
 def dangling_vertices(adj: DataFrame, n: int) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import words_of
 from tidemark.operators.ordering import number_rows, top_k
 
+# Counters in one row of a sketch; both rows take a few dozen megabytes at most.
+MOST_COUNTERS = 1 << 19
+
 
 def tokenize(lines: DataFrame, text: str = "text") -> DataFrame:
     """One row per word occurrence: ``(word)``."""
@@ -25,6 +28,28 @@ def frequent_words(counts: DataFrame, min_count: int = 100) -> DataFrame:
     return counts.where(F.col("n") >= min_count)
 
 
+def frequent_words_sketched(words: DataFrame, expected: float, min_count: int = 100) -> DataFrame:
+    """The same rows as counting all ``words`` and keeping :func:`frequent_words`, with a smaller shuffle.
+
+    A count-min sketch comes first: every word adds to one counter in each of two
+    rows, and a word can only be frequent if both of its counters are. The others
+    are dropped before their exact counts would move, which pays if most of the
+    vocabulary is rare. ``expected`` is about how many words there are; it sets the
+    size of the sketch. Where a useful sketch would be too large to copy to all
+    tasks, the words are counted without one.
+    """
+    width = int(2 * expected / min_count) + 1
+    if width > MOST_COUNTERS:
+        return frequent_words(word_count(words), min_count)
+    code = F.xxhash64("word")
+    counters = [F.pmod(code, F.lit(width)), F.pmod(F.shiftrightunsigned(code, 32), F.lit(width)) + width]
+    busy = words.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).select("counter")
+    for counter in counters:
+        words = words.withColumn("counter", counter).join(F.broadcast(busy), "counter", "left_semi").select("word")
+    return frequent_words(word_count(words), min_count)
+
+
 def words_by_frequency(counts: DataFrame) -> DataFrame:
     """The vocabulary with ``position`` 1.. by descending count, then word."""
     return number_rows(counts, [F.col("n").desc(), F.col("word")], out="position")

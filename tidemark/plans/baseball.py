@@ -28,12 +28,17 @@ def _inputs(spark: SparkSession, data_dir: str):
             table(spark, data_dir, "players"))
 
 
-def salary_per_home_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    salaries, batting, _ = _inputs(spark, data_dir)
+def stint_costs(salaries: DataFrame, batting: DataFrame) -> DataFrame:
+    """Salary per home run of every batting stint that has a matching salary row."""
     return joins.cost_per_unit(salaries, batting).select(
         "player_id", "year_id", "team_id", "stint", "salary", "hr", "ratio")
 
 
+def salary_per_home_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    salaries, batting, _ = _inputs(spark, data_dir)
+    return stint_costs(salaries, batting)
+
+
 def cheapest_home_run_seasons(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     salaries, batting, players = _inputs(spark, data_dir)
     ratios = joins.cost_per_unit(salaries, batting)

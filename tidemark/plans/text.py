@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import words as W
 from tidemark.plans.tables import table
-from tidemark.session import work_dir
+from tidemark.session import cut_lineage, work_dir
 
 
 def _words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.words_by_frequency(word_count(spark, data_dir)).select("word", "n", "position")
+    """The vocabulary in order of frequency, also written as a word list."""
+    ranked = cut_lineage(W.words_by_frequency(word_count(spark, data_dir)).select("word", "n", "position"))
+    write_word_list(ranked, work_dir(spark, "word_list"))
+    return ranked
 
 
 def write_word_list(ranked: DataFrame, out: str) -> None:
@@ -30,7 +33,10 @@ def write_word_list(ranked: DataFrame, out: str) -> None:
 
 
 def word_frequency_bands(spark: SparkSession, data_dir: str, cuts=(10,)) -> DataFrame:
-    return W.frequency_bands(word_count(spark, data_dir), cuts).select("band", "word", "n", "position")
+    """Rare and common words, each band ordered by count and also written to a folder of its own."""
+    banded = cut_lineage(W.frequency_bands(word_count(spark, data_dir), cuts).select("band", "word", "n", "position"))
+    write_bands(banded, work_dir(spark, "word_bands"))
+    return banded
 
 
 def write_bands(banded: DataFrame, out: str) -> None:
@@ -58,7 +64,10 @@ def distinctive_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 
 def frequent_words(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
-    return W.frequent_words(word_count(spark, data_dir), min_count)
+    """Words seen ``min_count`` times or more."""
+    # A word and the blank after it take about six bytes.
+    size = table(spark, data_dir, "text_lines").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return W.frequent_words_sketched(_words(spark, data_dir), size / 6, min_count)
 
 
 def longest_word_per_letter(spark: SparkSession, data_dir: str) -> DataFrame:

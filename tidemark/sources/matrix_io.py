@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,13 +30,15 @@ def write_matrix(cells: DataFrame, path: str) -> None:
      .write.mode("overwrite").csv(path))
 
 
-def format_rows(rows: DataFrame) -> DataFrame:
-    """``(i, cells)`` to ``i TAB (j,v)~(j,v)`` lines in column ``value``."""
+def format_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(i, cells)`` to ``i TAB (j,v)~(j,v)`` lines in column ``value``, next to the columns in ``keep``.
+
+    Missing numbers are written as nothing.
+    """
+    text = lambda number: F.coalesce(number.cast("string"), F.lit(""))
     cell_text = F.transform(
-        "cells", lambda c: F.concat(F.lit("("), c["j"].cast("string"), F.lit(","),
-                                    c["v"].cast("string"), F.lit(")")))
-    return rows.select(F.concat_ws("\t", F.col("i").cast("string"),
-                                   F.array_join(cell_text, "~")).alias("value"))
+        "cells", lambda c: F.concat(F.lit("("), text(c["j"]), F.lit(","), text(c["v"]), F.lit(")")))
+    return rows.select(F.concat_ws("\t", text(F.col("i")), F.array_join(cell_text, "~")).alias("value"), *keep)
 
 
 def write_matrix_rows(rows: DataFrame, path: str) -> None:
@@ -42,14 +46,14 @@ def write_matrix_rows(rows: DataFrame, path: str) -> None:
     format_rows(rows).write.mode("overwrite").text(path)
 
 
-def parse_rows(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Parse ``i TAB (j,v)~(j,v)`` lines back to ``(i, cells)``."""
+def parse_rows(lines: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Parse ``i TAB (j,v)~(j,v)`` lines back to ``(*keep, i, cells)``."""
     parts = F.split(F.col(col), "\t", 2)
     pairs = F.filter(F.split(F.get(parts, 1), "~"), lambda s: s != F.lit(""))
     cells = F.transform(pairs, lambda s: F.struct(
-        F.regexp_extract(s, r"^\((-?\d+),", 1).cast("long").alias("j"),
-        F.regexp_extract(s, r",([^,]*)\)$", 1).cast("double").alias("v")))
-    return lines.select(F.get(parts, 0).cast("long").alias("i"), cells.alias("cells"))
+        F.regexp_extract(s, r"^\((-?\d+),", 1).try_cast("long").alias("j"),
+        F.regexp_extract(s, r",([^,]*)\)$", 1).try_cast("double").alias("v")))
+    return lines.select(*keep, F.get(parts, 0).try_cast("long").alias("i"), cells.alias("cells"))
 
 
 def read_matrix_rows(spark: SparkSession, path: str) -> DataFrame:
