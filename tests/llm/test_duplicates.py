@@ -133,3 +133,14 @@ def test_empty_tables(spark):
     assert near_duplicates.keep_first(docs).count() == 0
     assert line_duplicates.without_repeated_lines(docs).count() == 0
     assert repeated_spans.without_repeats(docs).count() == 0
+
+
+def test_short_texts_at_the_limit_keep_their_links(spark):
+    """1,500 pairs of a text with five shingles and the same text without its last word: 4 of 5 shared."""
+    rows = []
+    for k in range(1500):
+        words = [f"w{k}-{n}" for n in range(8)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:-1]))]
+    got = near_duplicates.near_duplicates(table(spark, rows), 4).select("doc_id", "n_shingles", "component_id").collect()
+    assert {r.n_shingles for r in got} == {4, 5}
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []

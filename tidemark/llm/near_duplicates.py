@@ -2,7 +2,8 @@
 
 1. Every text gets one hash per word shingle. The hash range is cut into equal
    bins; the signature holds the smallest hash of each bin, and an empty bin
-   borrows from a bin that a fixed random sequence picks (densification).
+   borrows from the first bin that was filled at first in a random order of its
+   own (optimal densification), so that similar texts borrow alike.
 2. Runs of signature bins form bands. Texts that agree on a band share a bucket.
 3. In each bucket every text is paired with one centre only, the text that has
    most company over all its buckets, so a bucket of n texts gives n - 1 pairs.
@@ -110,11 +111,8 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         at = np.searchsorted(found, edges)
         filled = at[:-1] < at[1:]
         lowest = found[np.minimum(at[:-1], len(found) - 1)]
-        for turn in donors:
-            if filled.all():
-                break
-            take = ~filled & filled[turn]
-            lowest, filled = np.where(take, lowest[turn], lowest), filled | take
+        if not filled.all():
+            lowest = lowest[donors[np.arange(len(filled)), filled[donors].argmax(axis=1)]]
         band = np.arange(BANDS, dtype=np.uint64)
         for row in lowest.reshape(BANDS, BAND_ROWS).T:
             band = mix(band) + row
@@ -136,14 +134,17 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         sign, "doc_id long, text_key binary, n_shingles long, bands array<long>")
 
 
-def _bins(n: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Bounds of ``n`` equal hash ranges, and for each turn the bin that each bin asks."""
+def _bins(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of ``n`` equal hash ranges, and for each bin the bins it asks one after the other.
+
+    Every bin asks itself first and then all others in a random order of its own.
+    """
     edges = np.array([min(k * (2 ** 64 // n), 2 ** 64 - 1) for k in range(n)] + [2 ** 64 - 1],
                      dtype=np.uint64)
     rng = np.random.default_rng(n)
-    # The last turns walk round the circle, so even one filled bin reaches all.
-    return edges, [rng.integers(0, n, n) for _ in range(64)] + [
-        np.roll(np.arange(n), 1)] * n
+    own = np.arange(n)[:, None]
+    others = rng.permuted(np.broadcast_to(np.arange(1, n), (n, n - 1)), axis=1)
+    return edges, np.concatenate([own, (own + others) % n], axis=1)
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
