@@ -2,10 +2,13 @@
 
 import base64
 import hashlib
+import random
 import re
+import struct
 import textwrap
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,3 +227,61 @@ def test_spam_is_blocked_wherever_it_shows_in_a_url(spark):
     found = {r.page_id: r for r in url_filter.judge(docs).collect()}
     assert {i for i, r in found.items() if r.verdict == "allow"} == {*range(40, 240), 242}
     assert found[240].mined and found[241].mined is None
+
+
+def unigram_model(pieces_with_scores, byte_fallback):
+    """A small made-up unigram model as the fields of a SentencePiece file."""
+
+    def number(value):
+        out = b""
+        while value > 127:
+            out, value = out + bytes([value & 127 | 128]), value >> 7
+        return out + bytes([value])
+
+    field = lambda n, data: number(n << 3 | 2) + number(len(data)) + data
+    flag = lambda n, value: number(n << 3) + number(value)
+    listed = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    listed += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256)] if byte_fallback else []
+    listed += [(piece, score, 1) for piece, score in pieces_with_scores]
+    body = b"".join(field(1, field(1, piece.encode()) + number(2 << 3 | 5) + struct.pack("<f", score) + flag(3, kind))
+                    for piece, score, kind in listed)
+    trainer = flag(3, 1) + flag(35, byte_fallback) + flag(40, 0) + flag(41, 1) + flag(42, 2)
+    return body + field(2, trainer) + field(3, field(1, b"identity") + flag(3, 1) + flag(4, 0) + flag(5, 1))
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("spanning", [False, True])
+def test_unigram_models_match_the_original_library(spark, scratch, byte_fallback, spanning):
+    rng = random.Random(5)
+    letters = "abcdeé"
+    # Letters ascend within a piece, so no two ways to cut a text use the same pieces and tie.
+    known = {*letters, "▁"} | {"".join(sorted(rng.sample(letters, rng.randint(2, 4)))) for _ in range(40)}
+    known |= {"▁" + piece for piece in sorted(known)[::2] if piece != "▁"} | ({"a▁b", "e▁"} if spanning else set())
+    data = unigram_model([(piece, -1.0 - rng.random() * 9) for piece in sorted(known)], byte_fallback)
+    texts = [" ".join("".join(rng.choices(letters + "xß", [9] * 6 + [1] * 2, k=rng.randint(1, 9))) for _ in range(20))
+             for _ in range(200)] + ["", " a", "a  b ", "日本"]
+    assert pieces.differences(texts, data) == []
+    with open(scratch + "/unigram.model", "wb") as file:
+        file.write(data)
+    import sentencepiece
+    original = sentencepiece.SentencePieceProcessor(model_proto=data)
+    docs = documents(spark, [(i, text, "en", "s") for i, text in enumerate(texts)])
+    for row in pieces.encode(docs, scratch + "/unigram.model").collect():
+        ids = original.encode(texts[row.doc_id])
+        assert list(row.tokens) == ids
+        if byte_fallback:
+            assert row.restored == (original.decode(ids) == texts[row.doc_id])
+
+
+def test_words_are_the_same_after_the_table_starts_anew(monkeypatch):
+    tokenizer = pieces.build_tokenizer(pieces.model_bytes())
+    texts = ["The  cat sat ▁ on the mat.", "the cat, the hat", "", "x" * 300, "The  cat sat ▁ on the mat."]
+    monkeypatch.setattr(pieces, "MOST_CHARS", 10)
+    table = pieces.WordTable(tokenizer)
+    for text in texts:
+        ids, _ = table.encode([text])
+        assert np.frombuffer(ids[0], np.int32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_no_documents_have_no_tokens(spark):
+    assert pieces.encode(documents(spark, [])).count() == 0

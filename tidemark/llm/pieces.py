@@ -10,9 +10,12 @@ compares it with the original library.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ from tidemark.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 MARK = "▁"
+WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+# Letters of known words that a task keeps: some hundred thousand words.
+MOST_CHARS = 4_000_000
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
@@ -112,6 +118,37 @@ def differences(texts: list[str], data: bytes) -> list[str]:
     return [text for text, own, theirs in zip(texts, ours, original.encode(texts, num_threads=1)) if own.ids != theirs]
 
 
+class WordTable:
+    """Ids and text of every word met so far, for models whose pieces never span two words.
+
+    Words are encoded and decoded once each, on several threads, and texts are put
+    together from them. The table starts anew when it holds ``MOST_CHARS`` letters.
+    """
+
+    def __init__(self, tokenizer):
+        from tokenizers import Tokenizer, decoders
+
+        self.normalize = tokenizer.normalizer.normalize_str
+        self.coder = Tokenizer.from_str(tokenizer.to_str())
+        # Words come normalised, and keep the blank before them when they are decoded.
+        self.coder.normalizer = None
+        self.coder.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
+        self.ids, self.texts, self.chars = {}, {}, 0
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
+        """The ids of each text as 32-bit numbers, and the text that they give back."""
+        words = [WORD.findall(self.normalize(text)) if text else [] for text in texts]
+        if self.chars > MOST_CHARS:
+            self.ids, self.texts, self.chars = {}, {}, 0
+        new = list(set(chain.from_iterable(words)) - self.ids.keys())
+        found = [one.ids for one in self.coder.encode_batch_fast(new, add_special_tokens=False)]
+        self.ids.update(zip(new, (np.array(one, np.int32).tobytes() for one in found)))
+        self.texts.update(zip(new, self.coder.decode_batch(found, skip_special_tokens=False)))
+        self.chars += sum(map(len, new))
+        return ([b"".join(map(self.ids.__getitem__, one)) for one in words],
+                ["".join(map(self.texts.__getitem__, one)) for one in words])
+
+
 def encode(docs: DataFrame, path: str | None = None, threads: int = 2) -> DataFrame:
     """``docs`` with ``tokens`` (ids), ``n_tokens`` and ``restored``.
 
@@ -122,7 +159,9 @@ def encode(docs: DataFrame, path: str | None = None, threads: int = 2) -> DataFr
     """
     names = [c for c in docs.columns if c not in ("tokens", "n_tokens", "restored")]
     rows = docs.select(names)
-    spec = docs.sparkSession.sparkContext.broadcast(build_tokenizer(model_bytes(path)).to_str())
+    built = build_tokenizer(model_bytes(path))
+    spec = docs.sparkSession.sparkContext.broadcast(built.to_str())
+    by_word, prefix = built.pre_tokenizer is not None, built.normalizer.normalize_str("a").startswith(MARK)
     at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,15 +169,24 @@ def encode(docs: DataFrame, path: str | None = None, threads: int = 2) -> DataFr
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(spec.value)
+        table = WordTable(tokenizer) if by_word else None
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 texts = [text or "" for text in batch.column(at).to_pylist()]
-                ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                same = [a == b for a, b in zip(texts, tokenizer.decode_batch(ids, skip_special_tokens=False))]
+                if by_word:
+                    ids, back = table.encode(texts)
+                    back = [text[1:] if prefix and text.startswith(" ") else text for text in back]
+                else:
+                    found = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                    ids = [np.array(one, np.int32).tobytes() for one in found]
+                    back = tokenizer.decode_batch(found, skip_special_tokens=False)
+                sizes = np.array([len(one) // 4 for one in ids], np.int64)
+                tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
+                                                  pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),
-                     pa.array(same, pa.bool_())], [*names, "tokens", "n_tokens", "restored"])
+                    [*batch.columns, tokens, pa.array(sizes), pa.array([a == b for a, b in zip(texts, back)], pa.bool_())],
+                    [*names, "tokens", "n_tokens", "restored"])
 
     schema = rows.withColumns({"tokens": F.array().cast("array<int>"), "n_tokens": F.lit(0).cast("long"),
                                "restored": F.lit(True)}).schema
