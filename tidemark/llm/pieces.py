@@ -119,7 +119,7 @@ def differences(texts: list[str], data: bytes) -> list[str]:
 
 
 class WordTable:
-    """Ids and text of every word met so far, for models whose pieces never span two words.
+    """The ids of every word met so far, for models whose pieces never span two words.
 
     Words are encoded and decoded once each, on several threads, and texts are put
     together from them. The table starts anew when it holds ``MOST_CHARS`` letters.
@@ -133,20 +133,34 @@ class WordTable:
         # Words come normalised, and keep the blank before them when they are decoded.
         self.coder.normalizer = None
         self.coder.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
-        self.ids, self.texts, self.chars = {}, {}, 0
+        self.pieces = [self.coder.id_to_token(k) for k in range(self.coder.get_vocab_size())]
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        # Words that their pieces don't spell, for example with bytes, are kept with the text they decode to.
+        self.ids, self.unlike, self.chars = {}, {}, 0
+
+    def _learn(self, words: list[str]) -> None:
+        found = [one.ids for one in self.coder.encode_batch_fast(words, add_special_tokens=False)]
+        self.ids.update(zip(words, (np.array(one, np.int32).tobytes() for one in found)))
+        unlike = [(word, one) for word, one in zip(words, found)
+                  if "".join(map(self.pieces.__getitem__, one)) != word]
+        decoded = self.coder.decode_batch([one for _, one in unlike], skip_special_tokens=False)
+        self.unlike.update(zip((word for word, _ in unlike), decoded))
+        self.chars += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """The ids of each text as 32-bit numbers, and the text that they give back."""
-        words = [WORD.findall(self.normalize(text)) if text else [] for text in texts]
+        whole = [self.normalize(text) if text else "" for text in texts]
+        words = [WORD.findall(text) for text in whole]
         if self.chars > MOST_CHARS:
-            self.ids, self.texts, self.chars = {}, {}, 0
-        new = list(set(chain.from_iterable(words)) - self.ids.keys())
-        found = [one.ids for one in self.coder.encode_batch_fast(new, add_special_tokens=False)]
-        self.ids.update(zip(new, (np.array(one, np.int32).tobytes() for one in found)))
-        self.texts.update(zip(new, self.coder.decode_batch(found, skip_special_tokens=False)))
-        self.chars += sum(map(len, new))
+            self._start_anew()
+        self._learn(list(set(chain.from_iterable(words)) - self.ids.keys()))
+        spelled = lambda text: text.replace(MARK, " ")
         return ([b"".join(map(self.ids.__getitem__, one)) for one in words],
-                ["".join(map(self.texts.__getitem__, one)) for one in words])
+                [spelled(text) if self.unlike.keys().isdisjoint(one) else
+                 "".join(self.unlike[word] if word in self.unlike else spelled(word) for word in one)
+                 for text, one in zip(whole, words)])
 
 
 def encode(docs: DataFrame, path: str | None = None, threads: int = 2) -> DataFrame:
