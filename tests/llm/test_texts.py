@@ -97,6 +97,36 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.taken_words(docs.limit(0)).count() == 0 and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_nearest_sum_matches_all_choices():
+    rng = random.Random(2)
+    for _ in range(200):
+        sizes = [rng.choice([1, 2, 5, 40, 900, 5_000_000]) * rng.randint(1, 9) for _ in range(rng.randint(0, 9))]
+        wanted = rng.choice([0, 3.4, 77, 2500.5, 1_000_000, sum(sizes)])
+        chosen = mixing.nearest(sizes, wanted)
+        sums = [sum(size for k, size in enumerate(sizes) if mask >> k & 1) for mask in range(1 << len(sizes))]
+        best = min(abs(total - wanted) for total in sums)
+        assert chosen == sorted(set(chosen))
+        assert abs(sum(sizes[k] for k in chosen) - wanted) <= best + 1 + wanted / 50_000
+
+
+def test_long_documents_do_not_push_a_source_off_its_target(spark):
+    """Sources of a few documents each, one of them very long."""
+    rows = [(100 * s + k, "w " * (900 if k == 5 else 7 * k + s + 1), "en", f"s{s}") for s in range(9) for k in range(12)]
+    found = mixing.taken_words(documents(spark, rows)).collect()
+    for s in range(9):
+        own = [r for r in found if r.doc_id // 100 == s]
+        sizes, target = [r.size for r in own], own[0].target
+        passes = int(target // sum(sizes)) * sum(sizes)
+        sums = {0}
+        for size in sizes:
+            sums |= {total + size for total in sums}
+        best = min(abs(passes + total - target) for total in sums)
+        assert abs(sum(r.taken for r in own) - target) <= best + 1
+        assert all(r.taken <= 3 * r.size for r in own)
+    _, _, _, dealt = mixing.plan_mix(documents(spark, rows))
+    assert dealt.select("shard").distinct().count() > 1
+
+
 def test_tokens_match_the_original_library_and_decode_back(spark):
     odd = ["", "  two  blanks ", "<s> </s> <unk>", "\n\n", "▁▁a", "\t\0x", "日本語 😀 ñ", "a" * 5000, None, "same", "same"]
     data = pieces.model_bytes()

@@ -26,6 +26,9 @@ ship_by_value(__name__)
 
 WEIGHTS = (5.0, 2.0, 1.0)
 LEAST_BLOCKS = 1024
+LEAST_SHARDS = 16
+# Blocks around the end of a source's last pass among which the best are chosen.
+CHOICE = 64
 
 
 def word_count() -> Column:
@@ -55,11 +58,12 @@ def targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, most: float
 
 
 def plan_mix(docs: DataFrame, block_words: int = 1_000_000, shard_words: int = 100_000_000,
-             seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sized documents, sources with targets, and the blocks that each shard takes.
+             seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Sized documents, sources with targets, moved blocks, and the blocks that each shard takes.
 
     The source table has one row per distinct source and passes through the
-    driver, as a mix's list of sources does; everything else stays in Spark.
+    driver with up to ``CHOICE`` + 1 blocks each, as a mix's list of sources does;
+    everything else stays in Spark.
     """
     sized = written(docs.select(
         "doc_id", "source", word_count().alias("size"), _place(seed).alias("place")), "sizes")
@@ -76,16 +80,52 @@ def plan_mix(docs: DataFrame, block_words: int = 1_000_000, shard_words: int = 1
     blocks = _placed(sized, sources).groupBy(
         "number", "n_blocks", "source_size", "target", "block").agg(
         F.sum("size").alias("words"))
-    # A whole pass takes every block; the last pass stops where the target is nearest.
-    before = F.sum("words").over(Window.partitionBy("number").orderBy("block")) - F.col("words") / 2
+    # A whole pass takes every block. The last pass takes blocks in order up to a few before
+    # its end, and of the next ones those that bring it nearest to the target.
+    order = Window.partitionBy("number").orderBy("block")
     rest = F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")
-    last = blocks.where("source_size > 0").withColumn("taken", before <= rest).groupBy("number").agg(
-        F.max(F.when(F.col("taken"), F.col("block") + 1)).alias("n")).collect()
-    partial = {row["number"]: row["n"] or 0 for row in last}
+    counted = blocks.where("source_size > 0 and words > 0").withColumns({
+        "upto": F.sum("words").over(order), "n": F.row_number().over(order), "rest": rest})
+    end = F.count_if(F.col("upto") <= F.col("rest")).over(Window.partitionBy("number"))
+    around = counted.withColumn("at", F.col("n") - end).where(F.abs("at") <= CHOICE // 2).select(
+        "number", "block", "words", "upto", "rest").collect()
+    choice: dict[int, list] = {}
+    for row in sorted(around):
+        choice.setdefault(row["number"], []).append(row)
+    partial, moved = {}, []
+    for number, rows in choice.items():
+        ids = [row["block"] for row in rows]
+        chosen = nearest([row["words"] for row in rows], rows[0]["rest"] - rows[0]["upto"] + rows[0]["words"])
+        partial[number] = ids[len(chosen) - 1] + 1 if chosen else ids[0]
+        # The chosen blocks change places with those that come first, so a source's share stays one run.
+        left = [k for k in range(len(ids)) if k not in chosen]
+        moved += [(number, ids[k], slot) for k, slot in zip([*chosen, *left], ids)]
     quotas = [int(t // n) * b + partial.get(i, 0) if n else 0 for i, (t, n, b) in enumerate(
         zip(table["target"], table["source_size"], table["n_blocks"]))]
-    n_shards = max(1, round(sum(wanted) / shard_words))
-    return sized, sources, deal(docs.sparkSession, quotas, n_shards, seed)
+    slots = docs.sparkSession.createDataFrame(moved, "number long, block long, slot long")
+    n_shards = max(LEAST_SHARDS, round(sum(wanted) / shard_words))
+    return sized, sources, slots, deal(docs.sparkSession, quotas, n_shards, seed)
+
+
+def nearest(sizes: list[int], wanted: float) -> list[int]:
+    """Indexes of those ``sizes`` whose sum comes nearest to ``wanted``, in ascending order.
+
+    Sums are told apart to a millionth of what is wanted, exactly below a million.
+    """
+    unit = max(1, int(wanted) >> 20)
+    scaled = [size // unit for size in sizes]
+    goal = max(0, round(wanted / unit))
+    reached, useful = [1], (1 << 2 * goal + 1) - 1  # beyond twice the goal, nothing at all is nearer
+    for size in scaled:  # bit s of entry k: some of the first k sizes add up to s
+        reached.append(reached[-1] | (reached[-1] << size & useful if size <= 2 * goal else 0))
+    above, below = reached[-1] >> goal, reached[-1] & ((1 << goal) - 1)
+    sums = [goal + (above & -above).bit_length() - 1] * (above > 0) + [below.bit_length() - 1] * (below > 0)
+    left, chosen = min(sums, key=lambda s: abs(s * unit - wanted)), []
+    for k in reversed(range(len(scaled))):
+        if not reached[k] >> left & 1:
+            chosen.append(k)
+            left -= scaled[k]
+    return chosen[::-1]
 
 
 def deal(spark: SparkSession, quotas: list[int], n_shards: int, seed: int) -> DataFrame:
@@ -125,13 +165,15 @@ def _placed(rows: DataFrame, sources: DataFrame) -> DataFrame:
         "block", F.least(F.floor(F.col("place") * F.col("n_blocks")), F.col("n_blocks") - 1))
 
 
-def _with_shards(rows: DataFrame, sources: DataFrame, dealt: DataFrame) -> DataFrame:
+def _with_shards(rows: DataFrame, sources: DataFrame, slots: DataFrame, dealt: DataFrame) -> DataFrame:
     """``rows`` and the ``shards`` that take each, one entry for each time."""
     turns = dealt.select("number", "shard", F.explode(
         F.sequence("first", F.col("first") + F.col("n") - 1)).alias("turn"))
     taken = turns.join(F.broadcast(sources.select("number", "n_blocks")), "number").groupBy(
-        "number", (F.col("turn") % F.col("n_blocks")).alias("block")).agg(F.collect_list("shard").alias("shards"))
-    return _placed(rows, sources).join(taken, ["number", "block"], "left")
+        "number", (F.col("turn") % F.col("n_blocks")).alias("slot")).agg(F.collect_list("shard").alias("shards"))
+    placed = _placed(rows, sources).join(F.broadcast(slots), ["number", "block"], "left").withColumn(
+        "slot", F.coalesce("slot", "block"))
+    return placed.join(taken, ["number", "slot"], "left")
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
@@ -139,12 +181,12 @@ def taken_words(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of the
     source) and ``taken`` (words taken, repeats counted), one row per input row.
-    No document is taken more than three times. Sources come within half a block
-    or half a document of their target. Texts without words count nothing; a null
+    No document is taken more than three times. Sources come as near their target as
+    the documents around the end of their last pass allow. Texts without words count nothing; a null
     source is a source of its own. The same input gives the same mix.
     """
-    sized, sources, dealt = plan_mix(docs)
-    return _with_shards(sized, sources, dealt).select(
+    sized, sources, slots, dealt = plan_mix(docs)
+    return _with_shards(sized, sources, slots, dealt).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.coalesce(F.array_size("shards"), F.lit(0))).cast("long").alias("taken"))
 
@@ -152,11 +194,13 @@ def taken_words(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: ``docs`` rows as often as the mix takes them, shuffled by shard.
 
-    Columns are those of ``docs``. Each shard's rows lie together in random order.
+    Rows without a word, null texts included, are taken like any others of their
+    block; repeated rows are taken each; a null source is a source of its own. Columns
+    are those of ``docs``, whatever their names. Each shard's rows lie together in random order.
     """
-    _, sources, dealt = plan_mix(docs, seed=seed)
+    _, sources, slots, dealt = plan_mix(docs, seed=seed)
     rows = docs.select(F.struct(*docs.columns).alias("_row"), "source", _place(seed).alias("place"))
-    dealt_rows = _with_shards(rows, sources, dealt).select(
+    dealt_rows = _with_shards(rows, sources, slots, dealt).select(
         "_row", "place", F.posexplode("shards").alias("turn", "shard"))
     order = F.xxhash64(F.lit(seed), "shard", "turn", "place")
     return dealt_rows.withColumn("_order", order).repartition("shard", F.pmod("_order", F.lit(64))).sortWithinPartitions(
