@@ -7,6 +7,7 @@ import re
 import struct
 import textwrap
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -232,6 +233,22 @@ def test_wrapped_notices_are_found_whole(spark):
     assert found[1000].n_paragraphs == 2 and not any(found[i].notices for i in range(200))
 
 
+def test_notices_match_a_plain_scan_for_their_words(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    docs = docs.union(docs.limit(40)).union(docs.limit(1).withColumn("text", F.concat(
+        F.repeat(F.lit("plain words of a long text "), 100_000), F.lit("\n\nReleased under the BSD License."))))
+    words = lambda text: " " + " ".join((text or "").lower().split()) + " "
+    expected = sorted((r.doc_id, family) for r in docs.select("doc_id", "text").collect() for family, notices in
+                      licenses.NOTICES.items() if any(words(notice)[:-2] in words(r.text) for notice in notices))
+    found = licenses.scan(docs).collect()
+    assert sorted((r.doc_id, family) for r in found for family in {n.family for n in r.notices}) == expected
+    assert len(expected) > 5 and len(found) == docs.count()
+
+
+def test_no_documents_have_no_notices(spark):
+    assert licenses.scan(documents(spark, [])).count() == 0
+
+
 def test_urls_take_the_longest_rule(spark):
     urls = {1: "HTTP://A.Example.ORG/es/1?x=1", 2: "http://example.org/en/12", 3: "http://b.org/", 4: "http://b.org",
             5: "http://notexample.org/es/1", 6: None, 7: "no scheme", 8: "http://x.com/fr/2#a", 9: "http://x.com/de/?q"}
@@ -259,6 +276,29 @@ def test_spam_is_blocked_wherever_it_shows_in_a_url(spark):
     assert found[240].mined and found[241].mined is None
 
 
+def test_mined_rules_match_all_sets_of_parts(spark):
+    """Made-up addresses in which some parts, alone or in pairs, nearly always come with a listed word."""
+    rng = random.Random(9)
+    urls = []
+    for n in range(600):
+        host = rng.choice(["red", "blue", "green"]) + "." + rng.choice(["one", "two", "lucky"])
+        step = rng.choice(["a", "b", "c"])
+        bad = rng.random() < (0.97 if "lucky" in host and step == "a" else 0.02)
+        urls.append(f"http://{host}.net/{step}/{'casino' if bad else 'news'}/{n}")
+    known = url_filter.with_parts(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).select(
+        "page_id", url_filter.url_items().alias("items"), url_filter.is_spam().alias("spam"))
+    rows = [(set(r["items"]), r.spam) for r in known.collect()]
+    counts = Counter((parts, spam) for items, spam in rows for size in range(1, len(items) + 1)
+                     for parts in combinations(sorted(items), size))
+    rules = {parts for parts, spam in counts if spam and counts[parts, True] >= 0.01 * len(rows)
+             and counts[parts, True] >= 0.9 * (counts[parts, True] + counts[parts, False])}
+    fires = lambda rules, items: any(items.issuperset(parts) for parts in rules)
+    mined = [tuple(r.parts) for r in url_filter.mine_rules(known, 0.01).collect()]
+    assert ("host:lucky", "path:a") in mined and ("path:casino",) in mined
+    assert set(mined) <= rules and not any(set(a) < set(b) for a in mined for b in mined)
+    assert [fires(mined, items) for items, _ in rows] == [fires(rules, items) for items, _ in rows]
+
+
 def unigram_model(pieces_with_scores, byte_fallback):
     """A small made-up unigram model as the fields of a SentencePiece file."""
 

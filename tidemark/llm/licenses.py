@@ -3,8 +3,9 @@
 Multinomial logistic regression on hashed words and word pairs tells licence
 families from ordinary text. It learns from short notices, varied at random, and
 from a bounded sample of the corpus as the unknown class. The least probability
-that a family needs is set on held-out paragraphs of that class. A predicted
-notice is then confirmed, placed and named by the known notice nearest to it.
+that a family needs is set on held-out text of that class, so that one stretch in
+a hundred passes by mistake. A known notice of the predicted family must then
+confirm and place it.
 """
 
 from __future__ import annotations
@@ -96,15 +97,22 @@ def _varied(notice: str, filler: list[str], rng: random.Random) -> str:
 def train(docs: DataFrame, sample: int = 2000, seed: int = 7) -> tuple[list[str], np.ndarray, np.ndarray, float]:
     """Class names, weights, intercepts and the least probability of a family.
 
-    ``sample`` bounds the documents that stand for ordinary text; those that
-    contain a word pair typical of notices are left out of it.
+    ``sample`` bounds the stretches of ``STRETCH`` words that stand for ordinary text.
+    They come from anywhere in about twice as many documents; those that contain
+    three words in a row of a notice are left out.
     """
     rng = random.Random(seed)
     notice_pairs = np.unique(np.concatenate([shingles(word_hashes(n), 3) for all_ in NOTICES.values() for n in all_]))
-    rows = docs.select(F.substring("text", 1, 4000).alias("text"), F.xxhash64(F.lit(seed), "doc_id").alias("at")).where(
-        "text is not null").orderBy("at", "text").limit(sample).collect()
-    plain = [line for row in rows for line in row["text"].split("\n")[:3]
-             if line.strip() and not overlap(np.unique(shingles(word_hashes(line), 3)), notice_pairs)]
+    place = lambda *columns: F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 32))
+    # First a bound on the hash, so that no task sorts or sends more than its few rows.
+    few = docs.where(place("doc_id", "text") < int(2 ** 33 * sample / max(docs.count(), 1)))
+    words = few.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
+        "doc_id", F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda word: word != "").alias("words")).where("size(words) > 0")
+    stretches = words.select("doc_id", "words", F.explode(F.expr(f"sequence(1, size(words), {STRETCH})")).alias("start")).select(
+        "doc_id", F.array_join(F.slice("words", F.col("start"), STRETCH), " ").alias("text"))
+    rows = stretches.orderBy(place("doc_id", "text"), "text").limit(sample).collect()
+    plain = [row["text"] for row in rows
+             if not overlap(np.unique(shingles(word_hashes(row["text"]), 3)), notice_pairs)]
     filler = [word for line in plain[:200] for word in line.split()]
     held, plain = plain[::3], [line for i, line in enumerate(plain) if i % 3] + LOOKALIKES * 5
     names = [UNKNOWN, *sorted(NOTICES)]
@@ -121,8 +129,8 @@ def train(docs: DataFrame, sample: int = 2000, seed: int = 7) -> tuple[list[str]
         T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])).coalesce(2)
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, standardization=False).fit(table)
     weights, start = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-    worst = max((1 - probabilities(features(line), weights, start)[0] for line in held), default=0.0)
-    return names, weights, start, float(min(0.9, max(0.5, worst)))
+    mistaken = [1 - probabilities(features(line), weights, start)[0] for line in held]
+    return names, weights, start, float(np.quantile(mistaken, 0.99)) if mistaken else 0.5
 
 
 def probabilities(found: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -135,14 +143,14 @@ def probabilities(found: np.ndarray, weights: np.ndarray, start: np.ndarray) ->
 def _confirmed(pairs: np.ndarray, stop: np.ndarray, near: np.ndarray, known: tuple, confirm: float) -> list[tuple]:
     """First and last word pair, number and match of the known notices in a text, best first, without overlaps.
 
-    ``stop`` holds the end of each word's paragraph; only pairs marked in ``near`` count.
+    ``stop`` holds the end of each word's paragraph; a notice only counts pairs marked in its row of ``near``.
     """
     listed, member = known
     code = np.minimum(np.searchsorted(listed, pairs), len(listed) - 1)
-    at = np.flatnonzero((listed[code] == pairs) & near[:len(pairs)] & (np.arange(len(pairs)) + 1 < stop[:len(pairs)]))
+    at = np.flatnonzero((listed[code] == pairs) & near.any(axis=0)[:len(pairs)] & (np.arange(len(pairs)) + 1 < stop[:len(pairs)]))
     options = []
     for number, size in enumerate(member.sum(axis=0)):
-        places = at[member[code[at], number]]
+        places = at[member[code[at], number] & near[number, at]]
         ends = np.searchsorted(places, np.minimum(places + STRETCH, stop[places]))
         for i in np.flatnonzero(ends - np.arange(len(places)) >= confirm * size):
             distinct, first = np.unique(code[places[i:ends[i]]], return_index=True)
@@ -163,13 +171,14 @@ def scan(docs: DataFrame, confirm: float = 0.6) -> DataFrame:
     A paragraph is a run of lines with a word, so a notice may be wrapped. Returns
     ``doc_id``, ``n_paragraphs`` and ``notices``: number of the line on which the
     notice starts (from 0), ``family``, ``probability`` and ``match``, the share of the
-    nearest known notice's word pairs found there (``confirm`` or more). Paragraphs are
-    judged in overlapping stretches of 10, 20 and 40 words. Null and empty texts have
+    nearest known notice's word pairs found there (``confirm`` or more); the classifier
+    must predict the family of that notice nearby. Paragraphs are judged in overlapping stretches of 10, 20 and 40 words. Null and empty texts have
     none. One row per input row.
     """
     names, weights, start, least = train(docs)
     spec = docs.sparkSession.sparkContext.broadcast((np.ascontiguousarray(weights.T), start))
     family = [name for name, notices in NOTICES.items() for _ in notices]
+    class_of = np.array([names.index(name) for name in family])
     sets = [np.unique(shingles(word_hashes(n), 2)) for notices in NOTICES.values() for n in notices]
     listed = np.unique(np.concatenate(sets))
     known = listed, np.stack([np.isin(listed, x) for x in sets], axis=1)
@@ -198,10 +207,11 @@ def scan(docs: DataFrame, confirm: float = 0.6) -> DataFrame:
             2 * (end - begin) - 1)[:, None] + intercept
         score = np.exp(score - score.max(axis=1, keepdims=True))
         probability = 1 - score[:, 0] / score.sum(axis=1)
-        near = np.zeros(len(words), bool)
-        for at in np.flatnonzero(probability >= least):
-            near[max(0, begin[at] - STRETCH):end[at] + STRETCH] = True
-        found = _confirmed(pairs, stop, near, known, confirm) if near.any() else []
+        likely = np.flatnonzero(probability >= least)
+        near = np.zeros((len(family), len(words)), bool)
+        for at, predicted in zip(likely, 1 + score[likely, 1:].argmax(axis=1)):
+            near[class_of == predicted, max(0, begin[at] - STRETCH):end[at] + STRETCH] = True
+        found = _confirmed(pairs, stop, near, known, confirm) if len(likely) else []
         return len(last), [
             {"line": int(np.searchsorted(ends, first, side="right")), "family": family[number],
              "probability": float(probability[(begin <= final + 1) & (end > first)].max()), "match": float(match)}

@@ -1,9 +1,9 @@
 """Judging URLs: fixed host rules first, mined association rules for the rest.
 
-A URL that holds a listed spam word is unwanted. These URLs are the labels from
-which FP-growth finds parts of URLs that go together with spam. Its rules are
-pruned by support and confidence and matched through an index from URL part to
-rule: a rule fires if all its parts are found.
+URLs that hold a listed spam word are the labels from which FP-growth finds parts
+of URLs that go together with spam. Its rules are pruned by support and confidence
+and matched through an index from URL part to rule: a rule fires if all its parts
+are found. Listed words that are too rare for a rule of their own still count.
 """
 
 from __future__ import annotations
@@ -70,27 +70,31 @@ def url_items() -> Column:
         named("query:", F.regexp_replace(query, "=[^&]*", ""), r"[-_.&]")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.9) -> DataFrame:
     """Rules ``parts`` -> spam from ``items`` and ``spam`` (true or false) columns.
 
-    Only parts found often enough in spam can be in a rule. Of parts that always come
-    together one stands for all, and a part found in nothing but spam is a rule that no
-    further part improves. What is left for FP-growth are few parts a URL.
+    FP-growth gets every part that is found often enough in spam; of parts that always
+    come together one stands for all. ``min_support`` is the share of all URLs that are
+    spam and hold the parts, two URLs at least. A rule that holds all parts of another one says nothing
+    new and is left out.
     """
-    least = min_support * labelled.count()
-    parts = labelled.select("spam", F.pmod(F.xxhash64("items"), F.lit(1 << 31)).alias("basket"),
-                            F.explode("items").alias("part")).groupBy("part").agg(
-        F.count("*").alias("n"), F.count_if("spam").alias("bad"), F.sum("basket").alias("baskets")).where(
-        F.col("bad") >= least).groupBy("n", "bad", "baskets").agg(F.min("part").alias("part")).collect()
-    mixed = F.array(*[F.lit(row["part"]) for row in parts if row["bad"] < row["n"]]).cast("array<string>")
-    baskets = labelled.select(F.concat(F.array_intersect("items", mixed), F.when(
+    n_urls = labelled.count()
+    min_support = max(min_support, 1.5 / max(n_urls, 2))
+    least = min_support * n_urls
+    parts = [row["part"] for row in labelled.select(
+        "spam", F.pmod(F.xxhash64("items"), F.lit(1 << 31)).alias("basket"), F.explode("items").alias("part")).groupBy(
+        "part").agg(F.count("*").alias("n"), F.count_if("spam").alias("bad"), F.sum("basket").alias("baskets")).where(
+        F.col("bad") >= least).groupBy("n", "bad", "baskets").agg(F.min("part").alias("part")).collect()]
+    known = F.array(*[F.lit(part) for part in sorted(parts)]).cast("array<string>")
+    baskets = labelled.select(F.concat(F.array_intersect("items", known), F.when(
         F.col("spam"), F.array(F.lit(LABEL))).otherwise(F.array().cast("array<string>"))).alias("items"))
     found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-    sure = labelled.sparkSession.createDataFrame(
-        [([row["part"]], 1.0, row["bad"] * min_support / least) for row in parts if row["bad"] == row["n"]],
-        "parts array<string>, confidence double, support double")
-    return found.where(F.col("consequent")[0] == LABEL).select(
-        F.array_sort("antecedent").alias("parts"), "confidence", "support").union(sure)
+    rules = written(found.where(F.col("consequent")[0] == LABEL).select(
+        F.array_sort("antecedent").alias("parts"), "confidence", "support"), "url-rules")
+    by_part = lambda name: rules.select(F.col("parts").alias(name), F.explode("parts").alias("part"))
+    longer = by_part("parts").join(by_part("inner"), "part").groupBy("parts", "inner").agg(F.count("*").alias("n")).where(
+        (F.col("n") == F.size("inner")) & (F.col("n") < F.size("parts"))).select("parts").distinct()
+    return rules.join(longer, "parts", "left_anti")
 
 
 def judge(urls: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
