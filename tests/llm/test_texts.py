@@ -62,6 +62,18 @@ def test_short_texts_are_judged_by_their_characters(spark):
     assert {r.doc_id for r in quality.keep_good(documents(spark, only_short + junk)).collect()} >= set(range(8))
 
 
+def test_digits_are_judged_alike_at_every_length(spark):
+    """The same share of made-up numbers just below and just above a hundred words."""
+    prose = [(i, " ".join(PROSE[(i + k) % len(PROSE)] for k in range(150 + i)), "en", "s") for i in range(60)]
+    mixed = lambda n: " ".join(f"{k * 7919 % 99991:05d}" if k % 2 else f"{PROSE[k % len(PROSE)]}{chr(97 + k % 26)}" for k in range(n))
+    rows = prose + [(900, mixed(98), "xx", "s"), (901, mixed(102), "xx", "s"),
+                    (902, " ".join(PROSE[:12]) + " +1 (555) 555-0100", "en", "s")]
+    docs = spark.createDataFrame([row[:3] for row in rows], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality.judge(quality.measure(docs)).collect()}
+    assert abs(found[900].char_distance - found[901].char_distance) < 0.02
+    assert found[902].kept
+
+
 def test_targets_share_what_full_sources_leave():
     assert mixing.targets([100, 100, 100]) == pytest.approx([187.5, 75, 37.5])
     found = mixing.targets([10, 1000, 1000, 0])

@@ -22,6 +22,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 # A text of so many words has characters enough for a histogram; shorter ones fail.
 FEW_WORDS = 10
+# The first digits of a text count as letters: a few telephone, card or account numbers say nothing about its prose.
+USUAL_DIGITS = 40
 
 # The most common words of each language that has a reference of its own.
 COMMON_WORDS = {
@@ -86,7 +88,7 @@ def with_histograms(counted: DataFrame) -> DataFrame:
     listed = sorted({word for words in COMMON_WORDS.values() for word in words})
     out = counted.withColumns({
         "_language": _language(),
-        "_upper": without(r"\p{Lu}+"), "_digits": without(r"[0-9]+"),
+        "_upper": without(r"\p{Lu}+"), "_digits": F.greatest(without(r"[0-9]+") - USUAL_DIGITS, F.lit(0)),
         "_found": F.filter("_words", lambda word: word.isin(listed))})
     vocabulary = F.array(*[F.lit("")] * 10)
     for language, words in COMMON_WORDS.items():
@@ -141,8 +143,7 @@ def judge(measured: DataFrame, min_words: int = 100, max_char_distance: float =
     runs. ``char_distance`` and ``word_distance``: distance from the language's
     references. ``kept``: false if ``base_failed`` or if a distance exceeds its
     limit; texts under ``min_words`` words are too short for a histogram of
-    common words and are judged by their characters alone. One telephone number is
-    a large share of such a text, so digits count as letters there up to a half. Null and empty texts fail; a null language
+    common words and are judged by their characters alone. Null and empty texts fail; a null language
     counts as unlisted. ``measured`` is read twice, so write it first.
     """
     references = language_references(measured, min_words)
@@ -153,11 +154,8 @@ def judge(measured: DataFrame, min_words: int = 100, max_char_distance: float =
                 continue
             usual[name] = F.when(F.col("_language") == language,
                                  F.array(*[F.lit(float(v)) for v in values])).otherwise(usual[name])
-    merged = lambda x: F.array(x[0], F.lit(0.0), x[2], x[3], x[4] + x[1])
-    few_digits = (F.col("n_words") < min_words) & (F.get("_chars", F.lit(1)) < 0.5)
     out = measured.withColumns({
-        "char_distance": F.when(few_digits, _distance(merged(F.col("_chars")), merged(usual["_chars"]))).otherwise(
-            _distance(F.col("_chars"), usual["_chars"])),
+        "char_distance": _distance(F.col("_chars"), usual["_chars"]),
         "word_distance": _distance(F.col("_common"), usual["_common"]),
         "base_failed": (F.col("n_words") < FEW_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))})
     near = (F.col("char_distance") <= max_char_distance) & (
