@@ -144,3 +144,12 @@ def test_short_texts_at_the_limit_keep_their_links(spark):
     got = near_duplicates.near_duplicates(table(spark, rows), 4).select("doc_id", "n_shingles", "component_id").collect()
     assert {r.n_shingles for r in got} == {4, 5}
     assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_a_text_with_very_many_removed_lines(spark):
+    lines = [f"line number {k // 2 if k % 4 < 2 else k} of a long list" for k in range(60_000)]
+    docs = table(spark, [(1, "\n".join(lines))])
+    gone = {r.line for r in line_duplicates.repeated_lines(docs, 100).collect()}
+    assert len(gone) > 10_000
+    cleaned = line_duplicates.without_repeated_lines(docs, 100).first()
+    assert cleaned.text == "\n".join(line for k, line in enumerate(lines) if k not in gone)

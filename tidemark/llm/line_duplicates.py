@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
-from tidemark.llm.set_join import candidates, described, hub_candidates, rarest_first, rarity
+from tidemark.llm.set_join import Places, described, rarest_first, rarity
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, word_hashes
 
@@ -90,16 +90,15 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     lines = written(described_lines(docs, percent), "lines")
     first = F.struct(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_id"), "line")
-    classes = written(lines.groupBy("same", "n").agg(
-        F.min(first).alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"),
-        F.first("prefix").alias("prefix")), "line-classes")
+    counts = [F.min(first).alias("id"), F.count("*").alias("copies")]
     # In shorter lines, a single other word makes a set too different.
-    longer = classes.where(F.col("n") * (100 - percent) >= percent)
+    longer = lines.where(F.col("n") * (100 - percent) >= percent).groupBy("same", "n").agg(
+        *counts, F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
+    places = Places(longer.select("id.*", "n", "sketch", "copies", "prefix"), ["doc_id", "line"], percent)
     # Most variants of a line are near its most frequent form; only the rest is compared with all.
-    close = written(_confirmed(hub_candidates(longer, percent), docs, percent), "lines-near-hubs")
-    rest = longer.join(close, "id", "left_anti")
-    near = close.union(_confirmed(candidates(longer, percent, rest), docs, percent)).withColumn("near", F.lit(True))
-    gone = classes.drop("prefix", "sketch").join(near, "id", "left").where("copies > 1 or near")
+    close = written(_confirmed(places.hub_pairs(), docs, percent), "lines-near-hubs")
+    near = close.union(_confirmed(places.other_pairs(close.select("id.*")), docs, percent)).withColumn("near", F.lit(True))
+    gone = lines.groupBy("same", "n").agg(*counts).join(near, "id", "left").where("copies > 1 or near")
     return lines.select("doc_id", "line", "same", "n").join(gone, ["same", "n"]).where(
         F.col("near").isNotNull() | (first != F.col("id"))).select("doc_id", "line")
 
@@ -131,16 +130,19 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
         check, "a struct<doc_id: long, line: int>").select(F.col("a").alias("id")).distinct()
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; a document left empty stays, empty.
 
     ``n_chars``, if there is one, follows the new text. Other columns stay.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     gone = gone.select(F.col("doc_id").alias("_id"), "_gone")
     rows = docs.withColumn("_lines", F.split("text", "\n", -1))
     joined = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    text = F.array_join(F.filter("_lines", lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    # What lies between two removed lines stays, so a text with very many lines takes one pass.
+    joined = joined.withColumn("_ends", F.sort_array(F.concat(F.array(F.lit(-1)), "_gone", F.array(F.size("_lines")))))
+    text = F.array_join(F.flatten(F.transform(F.slice("_ends", 1, F.size("_ends") - 1), lambda end, i: F.slice(
+        "_lines", end + 2, F.get("_ends", i + 1) - end - 1))), "\n")
     cleaned = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(

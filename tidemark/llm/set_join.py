@@ -12,7 +12,7 @@ whatever the input; items that share a slot still have one common order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
+from tidemark.session import work_dir
+from tidemark.sources.tables import stored_by_key
 
 ship_by_value(__name__)
 
@@ -103,15 +105,36 @@ def candidates(sets: DataFrame, percent: int, of: DataFrame | None = None) -> Da
                      ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
 
 
-def hub_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Like ``candidates``, but each item only pairs with its most frequent set.
+class Places:
+    """The prefixes of many sets, stored once in buckets by item, for several joins on them.
 
-    ``sets`` also has ``copies``. One pair per place in a prefix at most, so a
-    large group of variants of one set stays linear.
+    ``sets`` has the columns of ``id_columns`` (unique together, comparable), ``n``,
+    ``sketch``, ``prefix`` and ``copies``. Both joins then find equal items where they lie.
     """
-    places = _places(sets)
-    hubs = sets.select("id", "n", "sketch", "copies", F.posexplode("prefix").alias("place", "item")).groupBy(
-        "item").agg(F.max(F.struct("copies", "id", "n", "sketch", "place")).alias("hub"), F.count("*").alias("sets")
-                    ).where("sets > 1").select("item", "hub.*")
-    return places.alias("l").join(hubs.alias("r"), (F.col("l.item") == F.col("r.item")) & (
-        F.col("l.id") > F.col("r.id")) & _fits(percent)).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+
+    def __init__(self, sets: DataFrame, id_columns: Sequence[str], percent: int):
+        spark = sets.sparkSession
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        places = sets.select(*id_columns, "n", "sketch", "copies", F.posexplode("prefix").alias("place", "item"))
+        self.rows = stored_by_key(places.repartition(buckets, "item"), "item", buckets, work_dir(spark, "set-places"))
+        self.id_columns, self.percent = list(id_columns), percent
+
+    def _joined(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        one, other = (F.struct(*[F.col(f"{side}.{c}").alias(c) for c in self.id_columns]) for side in "lr")
+        return left.alias("l").join(right.alias("r"), (F.col("l.item") == F.col("r.item")) & (one > other) & _fits(
+            self.percent)).select(one.alias("a"), other.alias("b"))
+
+    def hub_pairs(self) -> DataFrame:
+        """Pairs that may be similar, each item only pairing its most frequent set with later ones.
+
+        One pair per place in a prefix at most, so a large group of variants of one
+        set stays linear. ``a`` is the larger id.
+        """
+        fields = ["copies", *self.id_columns, "n", "sketch", "place"]
+        hubs = self.rows.groupBy("item").agg(F.max(F.struct(*fields)).alias("hub"), F.count("*").alias("sets")).where(
+            "sets > 1").select("item", "hub.*")
+        return self._joined(self.rows, hubs)
+
+    def other_pairs(self, done: DataFrame) -> DataFrame:
+        """All pairs that may be similar whose larger id ``a`` is not in ``done``."""
+        return self._joined(self.rows.join(done, self.id_columns, "left_anti"), self.rows)
