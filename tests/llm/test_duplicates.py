@@ -153,3 +153,12 @@ def test_a_text_with_very_many_removed_lines(spark):
     assert len(gone) > 10_000
     cleaned = line_duplicates.without_repeated_lines(docs, 100).first()
     assert cleaned.text == "\n".join(line for k, line in enumerate(lines) if k not in gone)
+
+
+def test_lines_are_the_same_if_their_list_is_too_long_to_copy(spark, made_up, monkeypatch):
+    rows = [(i, None if t is None else t.replace(" a", "\na")) for i, t in made_up]
+    found = []
+    for most in (line_duplicates.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(line_duplicates, "BROADCAST_BYTES", most)
+        found.append(sorted(map(str, line_duplicates.repeated_lines(table(spark, rows)).collect())))
+    assert found[0] == found[1] and found[0]

@@ -29,8 +29,8 @@ from tidemark.llm.words import mix, overlap, word_hashes
 ship_by_value(__name__)
 
 PERCENT = 80
-# A list of wanted lines is broadcast up to so many documents, a few megabytes.
-BROADCAST_ROWS = 100_000
+# The list of lines to be compared goes to all tasks up to this size; beyond it the texts are joined with it.
+BROADCAST_BYTES = 64 << 20
 
 
 def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -108,7 +108,8 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
     pairs = written(candidate_pairs.distinct(), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = written(ends.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines")), "wanted-lines")
-    if wanted.count() <= BROADCAST_ROWS:
+    size = wanted.agg(F.sum(4 * F.size("lines") + 48)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
         wanted = F.broadcast(wanted)
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("doc_id"), "text")
     found = keyed.join(wanted, "doc_id").withColumn("_all", F.split("text", "\n", -1)).select(
