@@ -88,16 +88,19 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Lines without a word are never removed. Null texts have no lines. Rows with a null ``doc_id`` count as the earliest;
     repeated rows with one ``doc_id`` count as one document.
     """
-    lines = written(described_lines(docs, percent), "lines")
+    # In shorter lines, a single other word makes a set too different.
+    is_longer = F.col("n") * (100 - percent) >= percent
+    lines = written(described_lines(docs, percent).withColumn("prefix", F.when(is_longer, F.col("prefix"))), "lines")
     first = F.struct(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_id"), "line")
     counts = [F.min(first).alias("id"), F.count("*").alias("copies")]
-    # In shorter lines, a single other word makes a set too different.
-    longer = lines.where(F.col("n") * (100 - percent) >= percent).groupBy("same", "n").agg(
+    longer = lines.where(is_longer).groupBy("same", "n").agg(
         *counts, F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
     places = Places(longer.select("id.*", "n", "sketch", "copies", "prefix"), ["doc_id", "line"], percent)
-    # Most variants of a line are near its most frequent form; only the rest is compared with all.
-    close = written(_confirmed(places.hub_pairs(), docs, percent), "lines-near-hubs")
-    near = close.union(_confirmed(places.other_pairs(close.select("id.*")), docs, percent)).withColumn("near", F.lit(True))
+    # Most variants of a line are near its most frequent form, so each line first tries one such
+    # form, the earliest; only lines for which that fails are compared with all.
+    tried = places.hub_pairs().groupBy("a").agg(F.min("b").alias("b"))
+    close = written(_confirmed(tried, docs, percent), "lines-near-hubs")
+    near = close.union(_confirmed(places.other_pairs(close.select("id.*")).distinct(), docs, percent)).withColumn("near", F.lit(True))
     gone = lines.groupBy("same", "n").agg(*counts).join(near, "id", "left").where("copies > 1 or near")
     return lines.select("doc_id", "line", "same", "n").join(gone, ["same", "n"]).where(
         F.col("near").isNotNull() | (first != F.col("id"))).select("doc_id", "line")
@@ -105,7 +108,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``id`` of the later lines of those pairs that are similar on their full word sets."""
-    pairs = written(candidate_pairs.distinct(), "line-pairs")
+    pairs = written(candidate_pairs, "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = written(ends.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines")), "wanted-lines")
     size = wanted.agg(F.sum(4 * F.size("lines") + 48)).first()[0] or 0

@@ -14,5 +14,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     computed twice, and a lost executor costs only its own tasks.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
