@@ -62,7 +62,7 @@ def stored_by_key(df: DataFrame, key: str, buckets: int, path: str) -> DataFrame
     """
     spark = df.sparkSession
     name = f"tidemark_{uuid.uuid4().hex}"
-    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    df.write.format("parquet").bucketBy(buckets, key).options(path=path, compression="zstd").saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
