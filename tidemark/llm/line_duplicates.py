@@ -31,6 +31,7 @@ ship_by_value(__name__)
 PERCENT = 80
 # The list of lines to be compared goes to all tasks up to this size; beyond it the texts are joined with it.
 BROADCAST_BYTES = 64 << 20
+SKETCH = [f"bits{k}" for k in range(8)]
 
 
 def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -118,7 +119,7 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
     found = keyed.join(wanted, "doc_id").withColumn("_all", F.split("text", "\n", -1)).select(
         "doc_id", "_all", F.explode("lines").alias("line")).select(
         F.struct("doc_id", "line").alias("id"), F.get("_all", F.col("line")).alias("text"))
-    texts = written(found, "line-texts")
+    texts = written(_sketched(found), "line-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,11 +130,37 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a"]).filter(pa.array(keep, pa.bool_()))
 
+    # Most pairs that the join lets through differ in too many bits of a longer sketch.
+    bits = lambda name: texts.select(F.col("id").alias(name), F.struct("n", *SKETCH).alias(f"{name}_bits"))
+    apart = sum((F.bit_count(F.col(f"a_bits.{c}").bitwiseXOR(F.col(f"b_bits.{c}"))) for c in SKETCH[1:]),
+                F.bit_count(F.col(f"a_bits.{SKETCH[0]}").bitwiseXOR(F.col(f"b_bits.{SKETCH[0]}"))))
+    both = F.col("a_bits.n") + F.col("b_bits.n")
+    near = written(pairs.join(bits("a"), "a").join(bits("b"), "b").where(
+        apart <= both - 2 * F.ceil(percent * both / F.lit(100 + percent))).select("a", "b"), "line-pairs")
     end = lambda name, text: texts.select(F.col("id").alias(name), F.col("text").alias(text))
-    return pairs.join(end("a", "x"), "a").join(end("b", "y"), "b").select("a", "x", "y").mapInArrow(
+    return near.join(end("a", "x"), "a").join(end("b", "y"), "b").select("a", "x", "y").mapInArrow(
         check, "a struct<doc_id: long, line: int>").select(F.col("a").alias("id")).distinct()
 
 
+def _sketched(lines: DataFrame) -> DataFrame:
+    """``lines`` (``id``, ``text``) with ``n`` (distinct words) and 512 parity bits; one other word changes one bit at most."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, bits = [], []
+            for text in batch["text"]:
+                words = np.unique(word_hashes(text.as_py()))
+                sizes.append(len(words))
+                bits.append(np.packbits(np.bincount(words.view(np.int64) & 511, minlength=512).astype(np.uint8) & 1))
+            table = np.concatenate([*bits, np.empty(0, np.uint8)]).view(np.int64).reshape(-1, 8)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(sizes, pa.int32()), *(pa.array(column) for column in table.T.copy())],
+                [*batch.schema.names, "n", *SKETCH])
+
+    return lines.mapInArrow(sketch, "id struct<doc_id: long, line: int>, text string, n int, " + ", ".join(
+        f"{name} long" for name in SKETCH))
+
+
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; a document left empty stays, empty.
 

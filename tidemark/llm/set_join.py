@@ -87,10 +87,12 @@ def _places(sets: DataFrame) -> DataFrame:
 def _fits(percent: int) -> Column:
     """Whether the sets ``l`` and ``r``, which meet on an item, can be similar enough."""
     both = F.col("l.n") + F.col("r.n")
-    need = F.ceil(percent * both / F.lit(100 + percent))
-    return ((F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= need)
-            & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-            & (F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= both - 2 * need))
+    # Whole numbers only: very many pairs are tested. ``share`` is 100 + percent times the words they must share.
+    share = percent * both
+    return ((100 * F.col("l.n") >= percent * F.col("r.n")) & (100 * F.col("r.n") >= percent * F.col("l.n"))
+            & ((100 + percent) * F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= (100 + percent) * both - 2 * share)
+            & ((100 + percent) * (F.col("l.n") - F.col("l.place")) >= share)
+            & ((100 + percent) * (F.col("r.n") - F.col("r.place")) >= share))
 
 
 def candidates(sets: DataFrame, percent: int, of: DataFrame | None = None) -> DataFrame:
@@ -121,8 +123,11 @@ class Places:
 
     def _joined(self, left: DataFrame, right: DataFrame) -> DataFrame:
         one, other = (F.struct(*[F.col(f"{side}.{c}").alias(c) for c in self.id_columns]) for side in "lr")
-        return left.alias("l").join(right.alias("r"), (F.col("l.item") == F.col("r.item")) & (one > other) & _fits(
-            self.percent)).select(one.alias("a"), other.alias("b"))
+        later = F.lit(False)
+        for c in reversed(self.id_columns):
+            later = (F.col(f"l.{c}") > F.col(f"r.{c}")) | ((F.col(f"l.{c}") == F.col(f"r.{c}")) & later)
+        return left.alias("l").join(right.alias("r"), (F.col("l.item") == F.col("r.item")) & _fits(
+            self.percent) & later).select(one.alias("a"), other.alias("b"))
 
     def hub_pairs(self) -> DataFrame:
         """Pairs that may be similar, each item only pairing its most frequent set with later ones.
