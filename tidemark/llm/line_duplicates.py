@@ -112,9 +112,7 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
     pairs = written(candidate_pairs, "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = written(ends.groupBy("id.doc_id").agg(F.collect_set("id.line").alias("lines")), "wanted-lines")
-    size = wanted.agg(F.sum(4 * F.size("lines") + 48)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
+    wanted = _copied_if_small(wanted, "lines")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("doc_id"), "text")
     found = keyed.join(wanted, "doc_id").withColumn("_all", F.split("text", "\n", -1)).select(
         "doc_id", "_all", F.explode("lines").alias("line")).select(
@@ -142,6 +140,12 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
         check, "a struct<doc_id: long, line: int>").select(F.col("a").alias("id")).distinct()
 
 
+def _copied_if_small(lists: DataFrame, numbers: str) -> DataFrame:
+    """``lists`` of line ``numbers`` by document, marked to go to all tasks if they are small enough."""
+    size = lists.agg(F.sum(4 * F.size(numbers) + 48)).first()[0] or 0
+    return F.broadcast(lists) if size <= BROADCAST_BYTES else lists
+
+
 def _sketched(lines: DataFrame) -> DataFrame:
     """``lines`` (``id``, ``text``) with ``n`` (distinct words) and 512 parity bits; one other word changes one bit at most."""
 
@@ -167,7 +171,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame
     ``n_chars``, if there is one, follows the new text. Other columns stay.
     """
     gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    gone = gone.select(F.col("doc_id").alias("_id"), "_gone")
+    gone = _copied_if_small(written(gone.select(F.col("doc_id").alias("_id"), "_gone"), "removed-lines"), "_gone")
     rows = docs.withColumn("_lines", F.split("text", "\n", -1))
     joined = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     # What lies between two removed lines stays, so a text with very many lines takes one pass.
