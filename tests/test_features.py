@@ -167,3 +167,19 @@ def test_training_stores_each_example_once_for_all_bags(spark):
     for bagged in (shared, single):
         gaps = E.training_gaps(bagged, weights, settings).orderBy("bag").collect()
         assert [r.objective for r in gaps] == pytest.approx(settings.objectives) and max(r.gap for r in gaps) <= 0.01
+
+
+def test_training_sends_only_vectors_to_the_driver(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = [(bag, float(draw.random() < 0.5), {1: 1.0, 2 + i % 150: 1.0}) for i in range(300) for bag in range(2)]
+    bagged = spark.createDataFrame(rows, "bag int, label double, features map<int,double>")
+    received, collect = [], type(bagged).toArrow
+
+    def noted(df):
+        received.append(collect(df))
+        return received[-1]
+
+    monkeypatch.setattr(type(bagged), "toArrow", noted)
+    _, settings = E.train_ensemble(bagged, E.SvrSettings(dimension=200, bags=2))
+    assert max(settings.gaps) <= 0.01
+    assert received and max(table.nbytes for table in received) < 2 * 8 * 2 * 200

@@ -15,8 +15,9 @@ shrinks, until the bound shows that a bag is close enough to its minimum. Newton
 steps don't depend on the features' scales, so a year and a 0/1 flag fit equally well.
 
 The examples never leave the executors. A step is two Spark jobs for all bags
-together: one adds up gradients and second derivatives, one tries step lengths.
-The driver holds (dimension + 1)^2 numbers a bag, whatever the number of examples.
+together: one adds up gradients and second derivatives and solves for the step's
+direction, one tries step lengths. A task holds (dimension + 1)^2 numbers a bag, the
+driver gets a few vectors a bag, whatever the number of examples.
 """
 
 from __future__ import annotations
@@ -107,25 +108,28 @@ def _measured(batches, active: list[int], width: int, measure: Callable):
                         for start in range(0, len(values), BLOCK)})
 
 
-def _added(batches):
-    """Add up equal blocks of different tasks."""
+def _added(batches, finish: Callable):
+    """Add up each bag's blocks of different tasks; what ``finish(bag, sums)`` makes of them is one row."""
     totals: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
         for bag, block, raw in zip(*(column.to_pylist() for column in batch.columns)):
             values = np.frombuffer(raw)
             totals[bag, block] = totals[bag, block] + values if (bag, block) in totals else values
-    yield from _blocks(totals)
+    for bag in sorted({bag for bag, _ in totals}):
+        sums = np.concatenate([totals.pop(key) for key in sorted(totals) if key[0] == bag])
+        yield from _blocks({(bag, 0): finish(bag, sums)})
 
 
-def _sums(rows: DataFrame, active: list[int], width: int, measure: Callable) -> dict[int, np.ndarray]:
-    """Per active bag, the sum of ``measure`` over all its examples; bags without examples are absent."""
+def _sums(rows: DataFrame, active: list[int], width: int, measure: Callable,
+          finish: Callable = lambda bag, sums: sums) -> dict[int, np.ndarray]:
+    """Per active bag, the sum of ``measure`` over all its examples; bags without examples are absent.
+
+    ``finish`` turns a bag's sums into what the driver needs of them, in a task.
+    """
     schema = "bag int, block int, sums binary"
     got = (rows.mapInArrow(lambda batches: _measured(batches, active, width, measure), schema)
-           .repartition("bag", "block").mapInArrow(_added, schema).toArrow().sort_by("block"))
-    parts: dict[int, list] = {}
-    for bag, raw in zip(got["bag"].to_pylist(), got["sums"].to_pylist()):
-        parts.setdefault(bag, []).append(np.frombuffer(raw))
-    return {bag: np.concatenate(blocks) for bag, blocks in parts.items()}
+           .repartition("bag").mapInArrow(lambda batches: _added(batches, finish), schema).toArrow().sort_by("bag"))
+    return {bag: np.frombuffer(raw) for bag, raw in zip(got["bag"].to_pylist(), got["sums"].to_pylist())}
 
 
 def _smooth(z: np.ndarray, c: float, mu: float):
@@ -179,18 +183,21 @@ def _minimise(rows: DataFrame, s: SvrSettings, weights: np.ndarray, mu: np.ndarr
             bent = np.sqrt(bend)[:, None] * x
             return np.concatenate([[len(y), _loss(residual, s)], a @ x, (bent.T @ bent)[upper]])
 
-        upper = np.triu_indices(width)
-        directions, decrements = {}, {}
-        for bag, sums in _sums(rows, active, width, derivatives).items():
-            examples[bag] = int(sums[0])
-            if not (keep and objectives[bag] >= 0):
-                objectives[bag] = weights[bag] @ weights[bag] / 2 + sums[1]
+        def direction(bag, sums):
             second = np.zeros((width, width))
             second[upper] = sums[2 + width:]
             second += np.triu(second, 1).T + np.eye(width)
             gradient = weights[bag] - sums[2:2 + width]
-            directions[bag] = _newton_direction(gradient, second)
-            decrements[bag] = -gradient @ directions[bag]
+            found = _newton_direction(gradient, second)
+            return np.concatenate([sums[:2], [-gradient @ found], found])
+
+        upper = np.triu_indices(width)
+        directions, decrements = {}, {}
+        for bag, found in _sums(rows, active, width, derivatives, direction).items():
+            examples[bag] = int(found[0])
+            if not (keep and objectives[bag] >= 0):
+                objectives[bag] = weights[bag] @ weights[bag] / 2 + found[1]
+            decrements[bag], directions[bag] = found[2], found[3:]
 
         def steps(bag, x, y):
             residual, change = y - x @ weights[bag], x @ directions[bag]
