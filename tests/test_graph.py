@@ -1,8 +1,10 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows
 from tidemark.operators import graph as G
+from tidemark.operators import links as L
 from tidemark.operators.linalg import matvec
 from tidemark.plans import graph as plans
 from tidemark.plans.page_store import PageStore
@@ -169,3 +171,13 @@ def test_related_vertices_match_set_comparison(spark, odd):
     got = {(r.page, r.position): (r.related, r.common, r.similarity)
            for r in G.related_vertices(links, 3).collect()}
     assert got == want
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    page = '<div id="bodyContent"><a href="../a/x.html"/></div>'
+    whole = pa.record_batch({"page": [str(n) for n in range(1000)], "html": [page] * 999 + [None]})
+    got = list(L._parse_batches([whole], ["page"], "html", ("div", "id", "bodyContent"), True))
+    assert max(batch.num_rows for batch in got) <= L.PARSED_PAGES < 1000
+    rows = pa.Table.from_batches(got).to_pylist()
+    assert [r["page"] for r in rows] == [str(n) for n in range(1000)]
+    assert [r["hrefs"] for r in rows] == [["../a/x.html"]] * 999 + [[]] and not rows[-1]["well_formed"]
