@@ -181,3 +181,13 @@ def test_pages_are_parsed_a_few_at_a_time():
     rows = pa.Table.from_batches(got).to_pylist()
     assert [r["page"] for r in rows] == [str(n) for n in range(1000)]
     assert [r["hrefs"] for r in rows] == [["../a/x.html"]] * 999 + [[]] and not rows[-1]["well_formed"]
+
+
+def test_a_rank_step_copies_no_ranks_to_all_tasks(spark):
+    pages = spark.createDataFrame([(str(n), [str(n * 7 % 50), "x"]) for n in range(40)], "page string, links array<string>")
+    graph = G.RankGraph(G.adjacency_lists(pages, G.vertex_set(pages)), 4)
+    step = graph.step(graph.stored(graph.start()))
+    assert step.agg({"rank": "sum"}).first()[0] == pytest.approx(1)
+    plan = step._jdf.queryExecution().sparkPlan().toString()
+    # Only the one row with the rank of pages without links is copied.
+    assert plan.count("SortMergeJoin") >= 2 and plan.count("BroadcastHashJoin") + plan.count("BroadcastNestedLoopJoin") <= 1
