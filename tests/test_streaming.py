@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tests.helpers import same_rows
 from tidemark.operators import measures, words
 from tidemark.streaming import station_means, word_counts
@@ -25,3 +27,10 @@ def test_word_stream_matches_batch(spark, scratch):
     lines.where("line_id >= 20").coalesce(1).write.mode("append").parquet(scratch + "/in")
     final = word_counts.run(spark, scratch + "/in", scratch + "/ck", scratch + "/out")
     assert same_rows(final.collect(), words.word_count(words.tokenize(lines)).collect()) is None
+
+
+def test_lines_of_one_file_are_split_by_many_tasks(spark, scratch, monkeypatch):
+    spark.range(0, 1000, 1, 1).selectExpr("id line_id", "'s' source", "int(id) line_no", "'a b' text").write.parquet(scratch + "/in")
+    monkeypatch.setattr(word_counts, "tokenize", lambda lines: lines.select(F.spark_partition_id().alias("word")))
+    tasks = word_counts.run(spark, scratch + "/in", scratch + "/ck", scratch + "/out")
+    assert tasks.count() == spark.sparkContext.defaultParallelism

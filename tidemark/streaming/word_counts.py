@@ -20,14 +20,17 @@ def run(spark: SparkSession, source: str, checkpoint: str, out: str, fmt: str =
         files_per_batch: int = 1) -> DataFrame | None:
     """Count words of every file now in ``source``, then stop; return the published counts.
 
-    With ``fmt="text"`` each file is plain text and every line counts.
+    With ``fmt="text"`` each file is plain text and every line counts. The lines of a
+    batch are dealt to all cores first: few large files may arrive at a time, and
+    splitting lines into words is most of the work.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "text":
         lines = reader.text(source).withColumnRenamed("value", "text")
     else:
         lines = reader.schema(LINE_SCHEMA).format(fmt).load(source)
-    query = (word_count(tokenize(lines)).writeStream
+    dealt = lines.select("text").repartition(spark.sparkContext.defaultParallelism)
+    query = (word_count(tokenize(dealt)).writeStream
              .outputMode("complete")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(publisher(out))
