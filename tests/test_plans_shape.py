@@ -29,6 +29,14 @@ def test_station_means_single_exchange_and_pushdown(spark, sf01):
     assert "partial_avg" in plan
 
 
+def test_repeated_observations_are_looked_for_after_the_rows_are_dealt(spark, sf01):
+    df = spark.read.parquet(f"{sf01}/observations.parquet")
+    found = measures.distinct_observations(df.union(df))
+    assert sorted(found.collect(), key=str) == sorted(df.distinct().collect(), key=str)
+    plan = plan_text(measures.distinct_observations(df))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_top_k_has_no_full_sort(spark, sf01):
     df = spark.read.parquet(f"{sf01}/observations.parquet")
     plan = plan_text(top_k(df, [F.col("value").desc(), F.col("station_id")], 10, position=None))
