@@ -162,3 +162,18 @@ def test_lines_are_the_same_if_their_list_is_too_long_to_copy(spark, made_up, mo
         monkeypatch.setattr(line_duplicates, "BROADCAST_BYTES", most)
         found.append(sorted(map(str, line_duplicates.repeated_lines(table(spark, rows)).collect())))
     assert found[0] == found[1] and found[0]
+
+
+def test_long_lines_that_share_a_few_rare_words_are_not_compared(spark, monkeypatch):
+    draw, words, pairs, write = random.Random(4), [f"w{k}" for k in range(500)], [], line_duplicates.written
+    docs = table(spark, [(k, " ".join(draw.sample(words, 150))) for k in range(200)])
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "line-pairs":
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(line_duplicates, "written", counted)
+    assert line_duplicates.repeated_lines(docs).count() == 0
+    assert pairs and sum(pairs) < 10

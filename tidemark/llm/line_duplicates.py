@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_by_value
-from tidemark.llm.set_join import Places, described, rarest_first, rarity
+from tidemark.llm.set_join import BITS, Places, described, more_bits, rarest_first, rarity
 from tidemark.llm.steps import written
 from tidemark.llm.words import mix, overlap, word_hashes
 
@@ -31,7 +31,6 @@ ship_by_value(__name__)
 PERCENT = 80
 # The list of lines to be compared goes to all tasks up to this size; beyond it the texts are joined with it.
 BROADCAST_BYTES = 64 << 20
-SKETCH = [f"bits{k}" for k in range(8)]
 
 
 def _line_words(texts: list[str | None], counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -60,7 +59,8 @@ def described_lines(docs: DataFrame, percent: int) -> DataFrame:
     """One row per line that has a word.
 
     ``doc_id``, ``line`` (from 0), ``same`` (128 bits that stand for the word set),
-    ``n`` (its size), ``sketch`` and ``prefix``.
+    ``n`` (its size), ``sketch``, ``bits_1``, ``bits_2`` and ``prefix``, which holds half of each hash: there are
+    far fewer words than lines.
     """
     counts = docs.sparkSession.sparkContext.broadcast(rarity(docs, lambda texts: word_hashes("\n".join(text or "" for text in texts))))
 
@@ -73,14 +73,16 @@ def described_lines(docs: DataFrame, percent: int) -> DataFrame:
                 sums = [np.add.reduceat(mix(words ^ np.uint64(salt)), begin) if len(begin) else words
                         for salt in (0, 77)]
                 same = np.stack(sums, axis=1).tobytes()
+                n, sketch, prefix = described(owner, words, len(row), percent)
+                halves = pa.array((prefix.values.to_numpy() >> 32).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(row)), pa.array(line.astype(np.int32)),
                      pa.array([same[k:k + 16] for k in range(0, len(same), 16)], pa.binary()),
-                     *described(owner, words, len(row), percent)],
-                    ["doc_id", "line", "same", "n", "sketch", "prefix"])
+                     n, sketch, *more_bits(owner, words, len(row)), pa.ListArray.from_arrays(prefix.offsets, halves)],
+                    ["doc_id", "line", "same", "n", *BITS, "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, line int, same binary, n int, sketch long, prefix array<long>")
+        describe, "doc_id long, line int, same binary, n int, sketch long, bits_1 long, bits_2 long, prefix array<int>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -95,8 +97,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = F.struct(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("doc_id"), "line")
     counts = [F.min(first).alias("id"), F.count("*").alias("copies")]
     longer = lines.where(is_longer).groupBy("same", "n").agg(
-        *counts, F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
-    places = Places(longer.select("id.*", "n", "sketch", "copies", "prefix"), ["doc_id", "line"], percent)
+        *counts, *[F.first(c).alias(c) for c in (*BITS, "prefix")])
+    places = Places(longer.select("id.*", "n", *BITS, "copies", "prefix"), ["doc_id", "line"], percent)
     # Most variants of a line are near its most frequent form, so each line first tries one such
     # form, the earliest; only lines for which that fails are compared with all.
     tried = places.hub_pairs().groupBy("a").agg(F.min("b").alias("b"))
@@ -117,7 +119,7 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
     found = keyed.join(wanted, "doc_id").withColumn("_all", F.split("text", "\n", -1)).select(
         "doc_id", "_all", F.explode("lines").alias("line")).select(
         F.struct("doc_id", "line").alias("id"), F.get("_all", F.col("line")).alias("text"))
-    texts = written(_sketched(found), "line-texts")
+    texts = written(found, "line-texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,15 +130,8 @@ def _confirmed(candidate_pairs: DataFrame, docs: DataFrame, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a"]).filter(pa.array(keep, pa.bool_()))
 
-    # Most pairs that the join lets through differ in too many bits of a longer sketch.
-    bits = lambda name: texts.select(F.col("id").alias(name), F.struct("n", *SKETCH).alias(f"{name}_bits"))
-    apart = sum((F.bit_count(F.col(f"a_bits.{c}").bitwiseXOR(F.col(f"b_bits.{c}"))) for c in SKETCH[1:]),
-                F.bit_count(F.col(f"a_bits.{SKETCH[0]}").bitwiseXOR(F.col(f"b_bits.{SKETCH[0]}"))))
-    both = F.col("a_bits.n") + F.col("b_bits.n")
-    near = written(pairs.join(bits("a"), "a").join(bits("b"), "b").where(
-        apart <= both - 2 * F.ceil(percent * both / F.lit(100 + percent))).select("a", "b"), "line-pairs")
     end = lambda name, text: texts.select(F.col("id").alias(name), F.col("text").alias(text))
-    return near.join(end("a", "x"), "a").join(end("b", "y"), "b").select("a", "x", "y").mapInArrow(
+    return pairs.join(end("a", "x"), "a").join(end("b", "y"), "b").select("a", "x", "y").mapInArrow(
         check, "a struct<doc_id: long, line: int>").select(F.col("a").alias("id")).distinct()
 
 
@@ -146,25 +141,6 @@ def _copied_if_small(lists: DataFrame, numbers: str) -> DataFrame:
     return F.broadcast(lists) if size <= BROADCAST_BYTES else lists
 
 
-def _sketched(lines: DataFrame) -> DataFrame:
-    """``lines`` (``id``, ``text``) with ``n`` (distinct words) and 512 parity bits; one other word changes one bit at most."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, bits = [], []
-            for text in batch["text"]:
-                words = np.unique(word_hashes(text.as_py()))
-                sizes.append(len(words))
-                bits.append(np.packbits(np.bincount(words.view(np.int64) & 511, minlength=512).astype(np.uint8) & 1))
-            table = np.concatenate([*bits, np.empty(0, np.uint8)]).view(np.int64).reshape(-1, 8)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(sizes, pa.int32()), *(pa.array(column) for column in table.T.copy())],
-                [*batch.schema.names, "n", *SKETCH])
-
-    return lines.mapInArrow(sketch, "id struct<doc_id: long, line: int>, text string, n int, " + ", ".join(
-        f"{name} long" for name in SKETCH))
-
-
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; a document left empty stays, empty.
 

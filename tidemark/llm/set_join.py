@@ -3,7 +3,7 @@
 Items of a set are ordered by rarity over all sets. Two sets that are similar
 enough share an item among their first, rarest ones (the prefix). Sets that meet
 on such an item must also fit in size, must have enough items left behind the
-shared place, and may differ in few bits of a 64-bit parity sketch. All four
+shared place, and may differ in few bits of a parity sketch. All four
 tests are exact bounds: a similar pair always passes.
 
 Rarity comes from counters in a fixed number of slots, so its table has one size
@@ -26,6 +26,9 @@ from tidemark.sources.tables import stored_by_key
 ship_by_value(__name__)
 
 SLOTS = 1 << 18
+# From so many items on, 64 bits say little about a set, and it gets 128 more.
+LONG_SET = 96
+BITS = ("sketch", "bits_1", "bits_2")
 
 
 def rarity(rows: DataFrame, items_of: Callable) -> np.ndarray:
@@ -80,6 +83,22 @@ def described(owner: np.ndarray, items: np.ndarray, n_sets: int, percent: int) -
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(items[taken].view(np.int64))))
 
 
+def more_bits(owner: np.ndarray, items: np.ndarray, n_sets: int) -> list[pa.Array]:
+    """``bits_1`` and ``bits_2`` of many sets, given as in :func:`described`; null for sets below ``LONG_SET``.
+
+    They split the bits of ``sketch`` in three: what it holds beyond these two is the third part.
+    """
+    size = np.bincount(owner, minlength=n_sets)
+    begin = (np.cumsum(size) - size)[size > 0]
+    bits, part = np.left_shift(np.uint64(1), (items >> np.uint64(20)) & np.uint64(63)), (items >> np.uint64(26)) % np.uint64(3)
+    found = []
+    for k in (1, 2):
+        sketches = np.zeros(n_sets, np.uint64)
+        sketches[size > 0] = np.bitwise_xor.reduceat(np.where(part == k, bits, np.uint64(0)), begin) if len(items) else 0
+        found.append(pa.array(sketches.view(np.int64), mask=size < LONG_SET))
+    return found
+
+
 def _places(sets: DataFrame) -> DataFrame:
     return sets.select("id", "n", "sketch", F.posexplode("prefix").alias("place", "item"))
 
@@ -95,6 +114,15 @@ def _fits(percent: int) -> Column:
             & ((100 + percent) * (F.col("r.n") - F.col("r.place")) >= share))
 
 
+def _long_sets_fit(percent: int) -> Column:
+    """Whether ``l`` and ``r`` differ in few enough of all 192 bits; true if one of them has 64 only."""
+    apart = [F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}")) for c in ("bits_1", "bits_2", "sketch")]
+    apart[2] = apart[2].bitwiseXOR(apart[0]).bitwiseXOR(apart[1])
+    both = F.col("l.n") + F.col("r.n")
+    return F.coalesce((100 + percent) * (F.bit_count(apart[0]) + F.bit_count(apart[1]) + F.bit_count(apart[2]))
+                      <= (100 - percent) * both, F.lit(True))
+
+
 def candidates(sets: DataFrame, percent: int, of: DataFrame | None = None) -> DataFrame:
     """Pairs of ``sets`` rows that may be similar, as columns ``a`` and ``b``.
 
@@ -111,14 +139,14 @@ class Places:
     """The prefixes of many sets, stored once in buckets by item, for several joins on them.
 
     ``sets`` has the columns of ``id_columns`` (unique together, comparable), ``n``,
-    ``sketch``, ``prefix`` and ``copies``. Both joins then find equal items where they lie.
+    ``sketch``, ``bits_1``, ``bits_2``, ``prefix`` and ``copies``. Both joins then find equal items where they lie.
     """
 
     def __init__(self, sets: DataFrame, id_columns: Sequence[str], percent: int):
         spark = sets.sparkSession
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        places = sets.select(*id_columns, "n", "sketch", "copies", F.posexplode("prefix").alias("place", "item"))
-        self.rows = stored_by_key(places.repartition(buckets, "item"), "item", buckets, work_dir(spark, "set-places"))
+        places = sets.select(*id_columns, "n", *BITS, "copies", F.posexplode("prefix").alias("place", "item"))
+        self.rows = stored_by_key(places.repartition(buckets, "item"), "item", buckets, work_dir(spark, "set-places"), in_order=True)
         self.id_columns, self.percent = list(id_columns), percent
 
     def _joined(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -127,7 +155,7 @@ class Places:
         for c in reversed(self.id_columns):
             later = (F.col(f"l.{c}") > F.col(f"r.{c}")) | ((F.col(f"l.{c}") == F.col(f"r.{c}")) & later)
         return left.alias("l").join(right.alias("r"), (F.col("l.item") == F.col("r.item")) & _fits(
-            self.percent) & later).select(one.alias("a"), other.alias("b"))
+            self.percent) & _long_sets_fit(self.percent) & later).select(one.alias("a"), other.alias("b"))
 
     def hub_pairs(self) -> DataFrame:
         """Pairs that may be similar, each item only pairing its most frequent set with later ones.
@@ -135,7 +163,7 @@ class Places:
         One pair per place in a prefix at most, so a large group of variants of one
         set stays linear. ``a`` is the larger id.
         """
-        fields = ["copies", *self.id_columns, "n", "sketch", "place"]
+        fields = ["copies", *self.id_columns, "n", *BITS, "place"]
         hubs = self.rows.groupBy("item").agg(F.max(F.struct(*fields)).alias("hub"), F.count("*").alias("sets")).where(
             "sets > 1").select("item", "hub.*")
         return self._joined(self.rows, hubs)
