@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tidemark.llm import line_duplicates, near_duplicates, repeated_spans
+from tidemark.llm import line_duplicates, near_duplicates, repeated_spans, set_join
 from tidemark.llm.components import components
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, bucket string, id string"
@@ -177,3 +177,22 @@ def test_long_lines_that_share_a_few_rare_words_are_not_compared(spark, monkeypa
     monkeypatch.setattr(line_duplicates, "written", counted)
     assert line_duplicates.repeated_lines(docs).count() == 0
     assert pairs and sum(pairs) < 10
+
+
+def test_only_places_that_fit_another_are_stored(spark, monkeypatch):
+    """Invented lines that share single words with the next ones; only the last two are similar."""
+    made, places = [], set_join.Places
+    monkeypatch.setattr(line_duplicates, "Places", lambda *args: made.append(places(*args)) or made[-1])
+    lines = [" ".join(f"w{k * 7 + j}" for j in range(9)) for k in range(200)]
+    docs = table(spark, list(enumerate([*lines, lines[-1] + " more"])))
+    assert [tuple(r) for r in line_duplicates.repeated_lines(docs).collect()] == [(200, 0)]
+    assert {r.doc_id for r in made[0].rows.collect()} == {199, 200}
+
+
+@pytest.mark.parametrize("few", [0, 3])
+def test_lines_are_the_same_if_many_share_a_word(spark, made_up, monkeypatch, few):
+    docs = table(spark, made_up + [(300 + k, f"a line that many documents hold with number {k}") for k in range(30)])
+    found = lambda: sorted(map(str, line_duplicates.repeated_lines(docs).collect()))
+    expected = found()
+    monkeypatch.setattr(set_join, "FEW", few)
+    assert found() == expected

@@ -13,6 +13,7 @@ whatever the input; items that share a slot still have one common order.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ SLOTS = 1 << 18
 # From so many items on, 64 bits say little about a set, and it gets 128 more.
 LONG_SET = 96
 BITS = ("sketch", "bits_1", "bits_2")
+# Sets that share an item with no more than so many are tested against each other before they are stored.
+FEW = 1000
 
 
 def rarity(rows: DataFrame, items_of: Callable) -> np.ndarray:
@@ -135,18 +138,78 @@ def candidates(sets: DataFrame, percent: int, of: DataFrame | None = None) -> Da
                      ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
 
 
+def _fits_another(rows: pa.RecordBatch, percent: int) -> np.ndarray:
+    """Which of ``rows`` meet another on their item and pass the tests of :func:`_fits` and :func:`_long_sets_fit` with it."""
+    item, n, place = (rows[c].to_numpy().astype(np.int64) for c in ("item", "n", "place"))
+    # By item and size, the sets that a set can be similar to follow it without a gap.
+    key = (item << 32) | n
+    order = np.argsort(key)
+    key, n, left = key[order], n[order], (100 + percent) * (n - place)[order]
+    follow = np.searchsorted(key, key - n + 100 * n // percent, "right") - np.arange(len(key)) - 1
+    long_set = rows["bits_1"].is_valid().to_numpy(zero_copy_only=False)[order]
+    bits = [rows[c].fill_null(0).to_numpy().view(np.uint64)[order] for c in ("bits_1", "bits_2", "sketch")]
+    found = np.zeros(len(key), bool)
+    for start in range(0, len(key), 1000):
+        many = follow[start:start + 1000]
+        one = np.repeat(np.arange(start, start + len(many)), many)
+        other = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(many) - many, many)
+        fits = np.minimum(left[one], left[other]) >= percent * (n[one] + n[other])
+        one, other = one[fits], other[fits]
+        first, second, whole = (b[one] ^ b[other] for b in bits)
+        both_long = long_set[one] & long_set[other]
+        first[~both_long], second[~both_long] = 0, 0
+        apart = sum(np.bitwise_count(x).astype(np.int64) for x in (first, second, whole ^ first ^ second))
+        fits = (100 + percent) * apart <= (100 - percent) * (n[one] + n[other])
+        found[one[fits]] = found[other[fits]] = True
+    out = np.empty(len(key), bool)
+    out[order] = found
+    return out
+
+
+def _without_lone(places: DataFrame, percent: int) -> DataFrame:
+    """``places``, which come sorted by ``item``, without those that fit no other on their item.
+
+    Items of more than ``FEW`` sets keep all their places, so a task holds few rows at a time.
+    """
+    few = FEW
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, passed_on = [], None
+        for batch in chain(batches, [None]):
+            parts = waiting + ([] if batch is None else [batch])
+            if not sum(part.num_rows for part in parts):
+                continue
+            rows = pa.concat_batches(parts)
+            item = rows["item"].to_numpy()
+            begin = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]]))
+            size = np.diff(begin, append=len(item))
+            many = (size > few) | (item[begin] == passed_on)
+            # The last item may go on in the next batch. If it has many sets already, its rows need not wait.
+            end = len(item) if many[-1] or batch is None else begin[-1]
+            waiting, passed_on = [rows.slice(end)], item[-1] if many[-1] else None
+            rows, keep = rows.slice(0, end), np.repeat(many, size)[:end]
+            tested = np.flatnonzero(~keep & (np.repeat(size, size)[:end] > 1))
+            keep[tested] = _fits_another(rows.take(pa.array(tested)), percent)
+            yield rows.filter(pa.array(keep))
+
+    return places.mapInArrow(sift, places.schema)
+
+
 class Places:
     """The prefixes of many sets, stored once in buckets by item, for several joins on them.
 
     ``sets`` has the columns of ``id_columns`` (unique together, comparable), ``n``,
     ``sketch``, ``bits_1``, ``bits_2``, ``prefix`` and ``copies``. Both joins then find equal items where they lie.
+    Most places fit no other and are dropped before they are stored.
     """
 
     def __init__(self, sets: DataFrame, id_columns: Sequence[str], percent: int):
         spark = sets.sparkSession
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         places = sets.select(*id_columns, "n", *BITS, "copies", F.posexplode("prefix").alias("place", "item"))
-        self.rows = stored_by_key(places.repartition(buckets, "item"), "item", buckets, work_dir(spark, "set-places"), in_order=True)
+        met = _without_lone(places.repartition(buckets, "item").sortWithinPartitions("item"), percent)
+        # The rows lie in the right partitions already, but Spark cannot tell after a Python step.
+        self.rows = stored_by_key(met, "item", buckets, work_dir(spark, "set-places"), in_order=True)
         self.id_columns, self.percent = list(id_columns), percent
 
     def _joined(self, left: DataFrame, right: DataFrame) -> DataFrame:
