@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import moved_rows
 from tidemark.operators import words as W
+from tidemark.plans import text
 
 LINES = [("The eye, the 'EYE' of ma'am!",), ("A doubled-up 42 tot",), ("",), ("\t sí  ",)]
 
@@ -59,6 +60,30 @@ def test_word_index_is_built_in_blocks(spark):
         "the": (500_002, True), "end": (250_001, True)}
 
 
+def test_word_index_takes_two_shuffles(spark, sf01):
+    """One brings the occurrences of a block together, one the finished blocks of neighbouring words."""
+    index = W.word_index(spark.read.parquet(f"{sf01}/text_lines.parquet"))
+    assert index._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+
+
+def test_word_index_of_repeated_and_missing_values(spark):
+    rows = [("a", 2, "to be"), ("a", 2, "to be"), ("a", 1, "be"), ("a", None, "be"), (None, 7, "to to"), ("b", 3, None), ("b", 4, "")]
+    lines = spark.createDataFrame(rows, "source string, line_no int, text string")
+    assert {(r.word, r.source): (r.n, r.lines) for r in W.word_index(lines).collect()} == {
+        ("to", "a"): (2, [2]), ("be", "a"): (4, [1, 2]), ("to", None): (2, [7])}
+
+
+def test_stored_word_index_is_clustered_by_word(spark, sf01):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        files = text.word_index(spark, sf01).groupBy(F.input_file_name()).agg(
+            F.min(F.struct("word", "source")).alias("first"), F.max(F.struct("word", "source")).alias("last"))
+        ranges = sorted((tuple(r.first), tuple(r.last)) for r in files.select("first", "last").collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 @pytest.mark.parametrize("most", [W.MOST_COUNTERS, 1])
 def test_sketch_keeps_all_frequent_words_and_moves_less(spark, monkeypatch, most):
     """Mostly words that occur once, and some that occur up to 200 times."""

word_index: build and store the index with two shuffles, not four

Symptom: word_index moved about ten times the size of its table through shuffles.
Evidence: Words were counted per line, gathered into blocks, joined to entries and sorted by range, each with a shuffle of its own; 4.9 million of 5.2 million occurrences were still there after the count per line.
Fix: Occurrences are dealt out by block once; finished blocks are dealt out by ranges of words, which serves both joining them to entries and storing these.
Effect: at 1 GB of input CPU 1084 -> 737 s, shuffle 2.41 -> 0.92 GB, spill 0.00 -> 0.02 GB, read 0.29 -> 0.29 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 4477 -> 2877 s, shuffle 15.17 -> 5.57 GB, spill 2.62 -> 2.46 GB, read 1.77 -> 1.77 GB, longest task 114 -> 50 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 1058 -> 734 s, shuffle 2.41 -> 0.92 GB, spill 0.00 -> 0.02 GB, read 0.29 -> 0.29 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -98,22 +98,23 @@ def approx_distinct_words(words: DataFrame, rsd: float = 0.005) -> DataFrame:
 def word_index_blocks(lines: DataFrame, size: int = 100_000) -> DataFrame:
     """``(word, source, block, n, lines)``: the word index, cut after every ``size`` line numbers.
 
-    Occurrences are counted per line first, so a frequent word moves one row per line at most,
-    and its blocks are spread over tasks.
+    Occurrences are dealt out by block, so those of a frequent word are spread over tasks. Nearly every
+    word stands once on its line: counting per line first would cost a shuffle and save few rows.
     """
-    per_line = (lines.select("source", "line_no", F.explode(words_of(F.col("text"))).alias("word"))
-                .groupBy("word", "source", "line_no").agg(F.count(F.lit(1)).alias("n")))
-    return per_line.groupBy("word", "source", F.floor(F.col("line_no") / size).alias("block")).agg(
-        F.sum("n").alias("n"), F.sort_array(F.collect_set("line_no")).alias("lines"))
+    found = lines.select("source", "line_no", F.floor(F.col("line_no") / size).alias("block"),
+                         F.explode(words_of(F.col("text"))).alias("word"))
+    return found.repartition("word", "source", "block").groupBy("word", "source", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("line_no")).alias("lines"))
 
 
 def word_index(lines: DataFrame) -> DataFrame:
     """``(word, source, n, lines)``: occurrences and distinct line numbers of each word in each source.
 
-    Finished blocks are only strung together, so an entry takes the few bytes of its numbers.
+    Each partition holds a range of words, ready to be stored. Finished blocks are dealt out by
+    these ranges and then only strung together, so an entry takes the few bytes of its numbers.
     """
     blocks = F.array_sort(F.collect_list(F.struct("block", "lines")))
-    return word_index_blocks(lines).groupBy("word", "source").agg(
+    return word_index_blocks(lines).repartitionByRange("word", "source").groupBy("word", "source").agg(
         F.sum("n").alias("n"), F.flatten(F.transform(blocks, lambda x: x["lines"])).alias("lines"))
 
 

@@ -49,12 +49,13 @@ def write_bands(banded: DataFrame, out: str) -> None:
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word and book: how often it occurs and on which lines.
 
-    The index is stored in files clustered by word, so a lookup reads few of them.
+    The index is stored in files clustered by word, so a lookup reads few of them;
+    the operator hands it on in ranges of words.
     """
     lines = table(spark, data_dir, "text_lines")
     found = W.word_index(lines)
     out = work_dir(spark, "word_index")
-    found.repartitionByRange("word", "source").sortWithinPartitions("word", "source").write.parquet(out)
+    found.sortWithinPartitions("word", "source").write.parquet(out)
     return spark.read.parquet(out)
 
 
