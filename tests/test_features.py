@@ -183,3 +183,18 @@ def test_training_sends_only_vectors_to_the_driver(spark, monkeypatch):
     _, settings = E.train_ensemble(bagged, E.SvrSettings(dimension=200, bags=2))
     assert max(settings.gaps) <= 0.01
     assert received and max(table.nbytes for table in received) < 2 * 8 * 2 * 200
+
+
+def test_species_by_month_of_odd_lines(spark):
+    """Made-up lines: months that are no number, an event id that comes back early, two headers, no text."""
+    def changed(at, value):
+        fields = survey_line().split(",")
+        return ",".join(fields[:at] + [value] + fields[at + 1:])
+
+    headers = [",".join(["SAMPLING_EVENT_ID"] + [f"{bird}{k}" for k in range(1, 953)]) for bird in ("wren", "auk")]
+    months = [changed(5, month) for month in ("05", "7", "x", "", "-1", "99999999999", "?")]
+    lines = [survey_line(), survey_line(), *months, changed(3, "S1"), changed(1, " "), *headers, None, "", "S2,L"]
+    found = M.species_by_month(spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "row_id long, line string"))
+    got = {(r.species, r.month): (r.name, r.checklists, r.reported, r.frequency) for r in found.collect()}
+    assert got == {(k, month): (f"auk{k}", n, n * (k in (19, 26)), float(k in (19, 26)))
+                   for k in range(19, 953) for month, n in ((5, 3), (7, 1))}

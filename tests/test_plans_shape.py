@@ -52,6 +52,14 @@ def test_raw_line_filter_equals_block_filter(spark, sf01, odd):
             assert same_rows(fast.collect(), slow.collect()) is None
 
 
+def test_survey_lines_are_cut_up_once(spark, sf01):
+    lines = spark.read.parquet(f"{sf01}/checklists.parquet")
+    plan = plan_text(M.split_blocks(lines.where(M.line_is_complete())))
+    assert plan.count("split(line#") == 1
+    # The counts come from a stored table; only the names of the species are still read from the lines.
+    assert plan_text(presence.species_by_month(spark, sf01)).count("checklists.parquet") == 1
+
+
 def test_cleaned_split_counts(spark, sf01):
     cleaned = presence.clean_checklists(spark, sf01)
     n = cleaned.count()

species_by_month: cut each survey line up once instead of some twenty times

Symptom: species_by_month took 3,989 CPU seconds a GB to count which species each line reports.
Evidence: The plan repeated the split of the whole line throughout its filters on month and header, and did all of it twice, once for the checklists of a month and once for the species.
Fix: Filters on raw lines look only at the first seven fields, lines without a month are left out after the split, and the counts are stored once and read for both uses.
Effect: at 1 GB of input CPU 680 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2986 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.47 GB, longest task 93 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 667 -> 173 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.draws import keyed_uniform
+from tidemark.session import cut_lineage
 
 HEADER_FIRST_FIELD = "SAMPLING_EVENT_ID"
 TARGET_SPECIES = 26              # checklist field holding the label species
 SPECIES_FIRST, SPECIES_LAST = 19, 952
+MONTH_FIELD = 5
 # Feature index -> (block, field) for the climate/terrain and water covariates.
 CORE_COVARIATES = {953: 6, 954: 7, 955: 10, 956: 13, 957: 14}
 EXTENDED_COVARIATES = {958: 74, 959: 75, 960: 76, 961: 77, 962: 78, 963: 79}
@@ -27,14 +29,17 @@ PROTOCOL_FIELD, PROTOCOL_FEATURE, PROTOCOL_MAX = 11, 6, 7
 DIMENSION = 963
 
 
+def _is_header(line: str) -> Column:
+    return F.substring_index(line, ",", 1) == HEADER_FIRST_FIELD
+
+
 def split_blocks(lines: DataFrame, line: str = "line", keep=("row_id",)) -> DataFrame:
     """Cut each non-header line into ``checklist``, ``core`` and ``extended`` arrays.
 
     Blocks start where a field equals the event id (field 0) as a whole field.
     """
     fields = F.split(F.col(line), ",", -1)
-    with_fields = lines.select(*keep, fields.alias("_f"))
-    with_fields = with_fields.where(F.get("_f", 0) != F.lit(HEADER_FIRST_FIELD))
+    with_fields = lines.where(~_is_header(line)).select(*keep, fields.alias("_f"))
     f, event, n = F.col("_f"), F.get(F.col("_f"), 0), F.size("_f")
     # 1-based starts of the second and third blocks (array_position is 0 when absent).
     after2 = F.array_position(F.slice(f, 2, F.greatest(n - 1, F.lit(1))), event)
@@ -72,11 +77,11 @@ def is_complete(checklist: str = "checklist") -> Column:
 def line_is_complete(line: str = "line") -> Column:
     """:func:`is_complete` evaluated on the raw line.
 
-    ``split_part`` stops at the wanted field, so this is cheap enough to run
+    Only the first seven fields are cut up, so this is cheap enough to run
     as a pushed-down filter before the line is cut into blocks.
     """
     def part(pos: int) -> Column:
-        return F.split_part(F.col(line), F.lit(","), F.lit(pos + 1))
+        return F.split_part(F.substring_index(line, ",", 7), F.lit(","), F.lit(pos + 1))
     known = (part(4) != F.lit("?")) & (part(5) != F.lit("?")) & (part(6) != F.lit("?"))
     return known & (F.trim(part(1)) != F.lit(""))
 
@@ -183,26 +188,24 @@ def species_by_month(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Columns: ``species`` (field number), ``month``, ``name`` (from the header
     lines, the smallest if they differ), ``checklists``, ``reported`` (neither
-    '0' nor '?') and ``frequency``. Each line sends only the species it reports.
+    '0' nor '?') and ``frequency``. The counts are stored first, so lines are cut
+    up once; their month field counts the checklists.
     """
     everywhere = F.sequence(F.lit(SPECIES_FIRST), F.lit(SPECIES_LAST))
-
-    def species_fields(fields: Column) -> Column:
-        return F.slice(fields, SPECIES_FIRST + 1, SPECIES_LAST - SPECIES_FIRST + 1)
-
-    month = F.when(_field("checklist", 5).rlike("^[0-9]+$"), _field("checklist", 5).try_cast("int"))
-    reported = F.filter(F.transform(species_fields(F.col("checklist")), lambda value, i: F.when(
-        ~value.isin("0", "?"), i + SPECIES_FIRST)), lambda species: species.isNotNull())
-    # Each line also counts once under field -1, which gives the checklists of its month.
-    counts = split_blocks(lines.where(line_is_complete(line)), line).select(
-        month.alias("month"), F.explode(F.concat(F.array(F.lit(-1)), reported)).alias("species")).where(
-        "month is not null").groupBy("month", "species").agg(F.count("*").alias("reported"))
-    months = counts.where("species = -1").select(
+    month = F.when(_field("checklist", MONTH_FIELD).rlike("^[0-9]+$"), _field("checklist", MONTH_FIELD).try_cast("int"))
+    dated = split_blocks(lines.where(line_is_complete(line)), line).select(month.alias("month"), "checklist")
+    # Lines without a month have no fields here: a filter on the month would cut each line up once more.
+    known = F.when(F.col("month").isNotNull(), F.col("checklist"))
+    counts = cut_lineage(dated.select("month", F.posexplode(known).alias("species", "value")).where(
+        (F.col("species") == MONTH_FIELD)
+        | F.col("species").between(SPECIES_FIRST, SPECIES_LAST) & ~F.col("value").isin("0", "?")).groupBy(
+        "month", "species").agg(F.count("*").alias("reported")), "species_counts")
+    months = counts.where(F.col("species") == MONTH_FIELD).select(
         "month", F.col("reported").alias("checklists"), F.explode(everywhere).alias("species"))
 
     fields = F.split(F.col(line), ",", -1)
-    names = lines.where(F.get(fields, 0) == HEADER_FIRST_FIELD).select(
-        F.posexplode(species_fields(fields)).alias("at", "name")).groupBy(
+    names = lines.where(_is_header(line)).select(
+        F.posexplode(F.slice(fields, SPECIES_FIRST + 1, SPECIES_LAST - SPECIES_FIRST + 1)).alias("at", "name")).groupBy(
         (F.col("at") + SPECIES_FIRST).alias("species")).agg(F.min("name").alias("name"))
     filled = F.coalesce("reported", F.lit(0))
     return months.join(counts, ["month", "species"], "left").join(names, "species", "left").select(
