@@ -65,3 +65,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     found = spelling.spelling_variants(docs)
     assert found.columns == ["word", "form", "root", "n", "n_near", "form_n"] and found.count() == 0
+
+
+def test_only_letters_of_equally_long_words_are_tried(spark):
+    long = "é" * spelling.LONGEST
+    words = spark.createDataFrame([("abcab", 3), ("abcaé", 4), ("zzzzzz", 5), (long, 3), (long + "ÿ", 3)], "word string, n long")
+    letters = {size: {chr(letter) for letter in found} for size, found in spelling._letters_by_length(words).items()}
+    assert letters == {5: set("abcé"), 6: {"z"}, spelling.LONGEST: set("éÿ")}
+    assert {(r.word, r.other) for r in spelling.near_words(words).collect()} == {
+        ("abcab", "abcaé"), ("abcaé", "abcab"), (long, long + "ÿ"), (long + "ÿ", long)}

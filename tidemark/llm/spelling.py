@@ -3,9 +3,10 @@
 1. Words are counted inside the tasks first, so a frequent word costs a row per task.
 2. The vocabulary goes into Bloom filters, one for each word length. A filter is
    cut into blocks of 64 bits and every word sets its bits in one block.
-3. Every word probes the filters with its one-letter edits. A letter's share in
-   the hash of a word depends only on its place, so an edit costs one step however
-   long the word is, and no edited word is spelled out unless a filter holds it.
+3. Every word probes the filters with its one-letter edits, trying only letters
+   that words of its length hold. A letter's share in the hash of a word depends
+   only on its place, so an edit costs one step however long the word is, and no
+   edited word is spelled out unless a filter holds it.
    Insertions need no probes: they are another word's deletions.
 4. Only positive probes are shuffled. An exact join with the vocabulary removes
    the false ones.
@@ -34,7 +35,6 @@ ship_by_value(__name__)
 
 MIN_LETTERS, MIN_COUNT = 5, 3
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
-LETTERS = [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]
 BITS_PER_WORD = 24
 MAX_BLOCKS = 1 << 21  # 16 MB
 # Words of this length and longer ones share a filter.
@@ -128,8 +128,21 @@ def _filled(words: DataFrame, filters: Filters) -> DataFrame:
         F.bit_or("bits").alias("bits"))
 
 
-def _probed(words: DataFrame, filters: Filters, first: int, table, shortest: int) -> DataFrame:
-    """``word``, ``n`` and each ``edited`` word that the blocks from ``first`` on seem to hold."""
+def _letters_by_length(words: DataFrame) -> dict[int, list[int]]:
+    """The letters that occur in words of each length; words of ``LONGEST`` letters and more count as one length."""
+    found = words.select(F.least(F.length("word"), F.lit(LONGEST)).alias("size"),
+                         F.explode(F.split("word", "")).alias("letter")).where("letter != ''").distinct().collect()
+    letters = {}
+    for size, letter in found:
+        letters.setdefault(size, []).append(ord(letter))
+    return letters
+
+
+def _probed(words: DataFrame, filters: Filters, first: int, table, shortest: int, used: dict[int, list[int]]) -> DataFrame:
+    """``word``, ``n`` and each ``edited`` word that the blocks from ``first`` on seem to hold.
+
+    ``used`` has the letters that can replace another in a word of each length.
+    """
 
     def held(values: np.ndarray, size: int) -> np.ndarray:
         """Places in ``values`` of the hashes that the filter holds."""
@@ -155,7 +168,7 @@ def _probed(words: DataFrame, filters: Filters, first: int, table, shortest: int
             # Of equal neighbours only the first is deleted.
             new = (place == 0) | (letters[row, place] != letters[row, place - 1])
             yield row[new], place[new], ""
-        for letter in LETTERS:
+        for letter in used[min(size, LONGEST)]:
             # The other direction is found from the other word.
             row, place = np.nonzero(letters < letter)
             found = held(whole[row, 0] + (np.uint64(letter) - letters[row, place]) * weights[place], size)
@@ -186,6 +199,7 @@ def near_words(words: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min(F.length("word")).alias("shortest")).collect()
     filters = Filters({row["size"]: row["n"] for row in lengths})
     shortest = min((row["shortest"] for row in lengths), default=0)
+    used = _letters_by_length(words)
     blocks = written(_filled(words, filters), "spelling-filters")
     tasks = max(spark.sparkContext.defaultParallelism, sum(row["n"] for row in lengths) // 20_000)
     spread = words.repartition(tasks, "word")
@@ -197,7 +211,7 @@ def near_words(words: DataFrame) -> DataFrame:
         table = np.zeros(end - first, np.uint64)
         table[part["block"].to_numpy(np.int64) - first] = part["bits"].to_numpy(np.int64).view(np.uint64)
         shared = spark.sparkContext.broadcast(table)
-        probed = _probed(spread, filters, first, shared, shortest)
+        probed = _probed(spread, filters, first, shared, shortest, used)
         passes.append(written(probed.join(known, F.col("edited") == F.col("other")).drop("edited"), "near-words"))
         shared.unpersist()
     pairs = reduce(DataFrame.union, passes)
